@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from petrolake.operators import cleaning as clean
+from petrolake.operators import logistics as logi
 from petrolake.operators import production as prod
 from petrolake.sources.tables import read_table
 
@@ -83,3 +85,91 @@ def plan_vs_actual(spark: SparkSession, source_dir: str) -> DataFrame:
     return prod.plan_vs_actual(
         _t(spark, source_dir, "well_targets"), _t(spark, source_dir, "production")
     )
+
+
+# --- logistics --------------------------------------------------------------
+
+
+
+def logistics_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+    return logi.logistics_enriched(
+        _t(spark, source_dir, "deliveries"),
+        _t(spark, source_dir, "drivers"),
+        _t(spark, source_dir, "vehicles"),
+    )
+
+
+def delay_by_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    return logi.delay_by_weather(_t(spark, source_dir, "deliveries"))
+
+
+def delay_by_driver(spark: SparkSession, source_dir: str) -> DataFrame:
+    return logi.delay_by_driver(_t(spark, source_dir, "deliveries"), _t(spark, source_dir, "drivers"))
+
+
+def driver_kpi(spark: SparkSession, source_dir: str) -> DataFrame:
+    return logi.driver_kpi(_t(spark, source_dir, "deliveries"), _t(spark, source_dir, "drivers"))
+
+
+def distance_delay_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return logi.distance_delay_correlation(_t(spark, source_dir, "deliveries"))
+
+
+def cost_per_km_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return logi.cost_per_km_summary(_t(spark, source_dir, "deliveries"))
+
+
+def delay_boxplot(spark: SparkSession, source_dir: str) -> DataFrame:
+    return logi.delay_boxplot(_t(spark, source_dir, "deliveries"))
+
+
+def best_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return logi.best_routes(_t(spark, source_dir, "deliveries"))
+
+
+def cost_distance_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    return logi.cost_distance_points(_t(spark, source_dir, "deliveries"))
+
+
+def approx_delay_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return logi.approx_delay_quartiles(_t(spark, source_dir, "deliveries"))
+
+
+# --- cleaning ---------------------------------------------------------------
+
+
+
+def clean_production(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clean.clean_production(_t(spark, source_dir, "production"))
+
+
+def daily_production(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clean.daily_production(clean.clean_production(_t(spark, source_dir, "production")))
+
+
+def trim_production(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clean.trim_production(_t(spark, source_dir, "production"), _t(spark, source_dir, "wells"))
+
+
+def daily_production_trimmed(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clean.daily_production_trimmed(trim_production(spark, source_dir))
+
+
+def first_trimmed_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clean.first_days(daily_production_trimmed(spark, source_dir))
+
+
+def well_kpi_trimmed(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clean.well_kpi_trimmed(trim_production(spark, source_dir))
+
+
+def active_medians(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clean.active_medians(_t(spark, source_dir, "production"))
+
+
+def oil_iqr_fences(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clean.oil_iqr_fences(_t(spark, source_dir, "production"))
+
+
+def approx_oil_fences(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clean.approx_oil_fences(_t(spark, source_dir, "production"))
