@@ -31,3 +31,76 @@ def quartile_fences(c: Column, k: float = 1.5) -> dict[str, Column]:
 def fences(q1: Column, q3: Column, k: float = 1.5) -> tuple[Column, Column]:
     iqr = q3 - q1
     return q1 - F.lit(k) * iqr, q3 + F.lit(k) * iqr
+
+
+def value_at_rank(
+    df: DataFrame,
+    column: str,
+    rank: int,
+    buckets: int = 4096,
+    collect_limit: int = 100_000,
+) -> object:
+    """Exact value at 0-based ``rank`` among the sorted non-NULL values of a column.
+
+    Distributed selection by range refinement: each pass counts the rows of
+    the current value range in ``buckets`` equal-width buckets (a grouped
+    count, so at most ``buckets`` rows come back), then narrows the range to
+    the bucket holding the rank. When the range holds at most
+    ``collect_limit`` rows they are collected and sorted. Memory on the
+    driver is bounded by those two limits whatever the table size; each pass
+    scans the input, so callers pass a checkpointed frame.
+    """
+    cur = df.select(F.col(column).alias("_v")).filter(F.col("_v").isNotNull())
+    first = cur.agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.col("_v").cast("double")).alias("lo"),
+        F.max(F.col("_v").cast("double")).alias("hi"),
+    ).first()
+    n, lo, hi = first["n"], first["lo"], first["hi"]
+    if rank < 0 or rank >= n:
+        raise ValueError(f"rank {rank} outside 0..{n - 1}")
+    below = 0
+    count = n
+    vd = F.col("_v").cast("double")
+    while True:
+        if count <= collect_limit:
+            values = sorted(r["_v"] for r in cur.collect())
+            return values[rank - below]
+        if lo == hi:
+            return cur.first()["_v"]
+        width = (hi - lo) / buckets
+        bucket = F.least(
+            F.floor((vd - F.lit(lo)) / F.lit(width)).cast("int"), F.lit(buckets - 1)
+        )
+        counts = sorted(
+            (r["b"], r["c"], r["lo"], r["hi"])
+            for r in cur.groupBy(bucket.alias("b"))
+            .agg(F.count(F.lit(1)).alias("c"), F.min(vd).alias("lo"), F.max(vd).alias("hi"))
+            .collect()
+        )
+        for b, c, blo, bhi in counts:
+            if below + c > rank:
+                cur = cur.filter(bucket == F.lit(b))
+                lo, hi, count = blo, bhi, c
+                break
+            below += c
+    # unreachable: the loop returns once the range is small enough
+
+
+def exact_quantile(df: DataFrame, column: str, p: float, **kw) -> float | None:
+    """Exact interpolated quantile (position p * (n - 1)) without a central sort.
+
+    Uses ``value_at_rank`` for the one or two ranks around the position, so
+    it works for high-cardinality doubles where a per-value counter map
+    would not fit in one task.
+    """
+    n = df.filter(F.col(column).isNotNull()).count()
+    if n == 0:
+        return None
+    pos = p * (n - 1)
+    lower = int(pos)
+    frac = pos - lower
+    v0 = float(value_at_rank(df, column, lower, **kw))
+    if frac == 0 or lower + 1 >= n:
+        return v0
+    v1 = float(value_at_rank(df, column, lower + 1, **kw))
+    return (lower + 1 - pos) * v0 + (pos - lower) * v1

@@ -12,9 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petrolake.operators import cleaning as clean
+from petrolake.operators import flow_model as fm
 from petrolake.operators import logistics as logi
 from petrolake.operators import production as prod
-from petrolake.sources.tables import read_table
+from petrolake.operators import reliability as rel
+from petrolake.operators import quality
+from petrolake.plans import flow, refresh
+from petrolake.schemas import SOURCE_TABLES
+from petrolake.session import flow_model_dir, lake_root, materialize
+from petrolake.sources.tables import read_table, read_tables
 
 
 def _t(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -173,3 +179,142 @@ def oil_iqr_fences(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_oil_fences(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean.approx_oil_fences(_t(spark, source_dir, "production"))
+
+
+# --- pump reliability -------------------------------------------------------
+
+
+def standardized_sensors(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rel.standardized_sensors(_t(spark, source_dir, "pump_sensors"))
+
+
+def sensor_zscore_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rel.sensor_zscore_flags(_t(spark, source_dir, "pump_sensors"))
+
+
+def isolation_forest_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rel.scored_readings(_t(spark, source_dir, "pump_sensors")).select("record_id", "iso_anomaly")
+
+
+def _flags_and_risk(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    flags = rel.scored_readings(_t(spark, source_dir, "pump_sensors"))
+    return flags, rel.pump_risk(flags)
+
+
+def pump_anomaly_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    flags, risk = _flags_and_risk(spark, source_dir)
+    return rel.attach_risk(flags, risk)
+
+
+def pump_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _flags_and_risk(spark, source_dir)[1]
+
+
+def pump_risk_simple(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rel.pump_risk_simple(rel.scored_readings(_t(spark, source_dir, "pump_sensors")))
+
+
+def anomalies_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rel.anomalies_per_day(rel.scored_readings(_t(spark, source_dir, "pump_sensors")))
+
+
+def pre_failure_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rel.pre_failure_profile(
+        _t(spark, source_dir, "pump_failures"), _t(spark, source_dir, "pump_sensors")
+    )
+
+
+def vibration_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rel.vibration_series(_t(spark, source_dir, "pump_sensors"))
+
+
+def monitored_pumps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rel.monitored_pumps(_t(spark, source_dir, "pump_sensors"))
+
+
+def approx_sensor_medians(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rel.approx_sensor_medians(_t(spark, source_dir, "pump_sensors"))
+
+
+def approx_pumps_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rel.approx_pumps_per_day(_t(spark, source_dir, "pump_sensors"))
+
+
+# --- flow-rate model --------------------------------------------------------
+
+
+def flow_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    return flow.build_features(spark, source_dir)
+
+
+def flow_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    features = materialize(flow.build_features(spark, source_dir), "flow-features")
+    return fm.assign_split(features).select(*fm.KEYS, "split")
+
+
+def linear_flow_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = flow.prepare(spark, source_dir, models=(fm.LINEAR,))
+    rows = fm.linear_coefficients(run.models[fm.LINEAR])
+    return spark.createDataFrame(rows, "term string, coefficient double")
+
+
+def forest_flow_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = flow.prepare(spark, source_dir, models=(fm.FOREST,))
+    return run.scored(fm.FOREST).select(*fm.KEYS, "predicted_oil_ton")
+
+
+def flow_model_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    return flow.prepare(spark, source_dir).comparison()
+
+
+def _chosen_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = flow.prepare(spark, source_dir)
+    name = run.chosen_name()
+    flow.save_model(run, name, flow_model_dir(spark))
+    return flow.predictions(run, name)
+
+
+def flow_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _chosen_predictions(spark, source_dir)
+
+
+def flow_model_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = flow.prepare(spark, source_dir)
+    return flow.save_model(run, run.chosen_name(), flow_model_dir(spark))
+
+
+def mae_by_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fm.mae_by_date(_chosen_predictions(spark, source_dir))
+
+
+def actual_vs_predicted(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fm.actual_vs_predicted(_chosen_predictions(spark, source_dir))
+
+
+def flow_model_rescore(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score current rows with the model saved by the last refresh (no refit)."""
+    return flow.rescore(spark, source_dir, flow_model_dir(spark))
+
+
+# --- lake, marts and data quality -------------------------------------------
+
+
+def integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.integrity_check(read_tables(spark, source_dir, SOURCE_TABLES))
+
+
+def raw_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    rows = refresh.raw_snapshot(spark, source_dir, lake_root(spark))
+    return spark.createDataFrame(rows, "table_name string, rows long")
+
+
+def export_lake(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh.export_lake(spark, source_dir, lake_root(spark))
+
+
+def refresh_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh.refresh_marts(spark, source_dir, lake_root(spark))
+
+
+def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh.nightly_refresh(spark, source_dir, lake_root(spark))

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: AQE for runtime re-planning (partition
 # coalescing, skew-join splitting, broadcast conversion from measured sizes),
@@ -77,3 +77,37 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint root and read it back.
+
+    This cuts the lineage (a lost executor does not trigger recomputation of
+    the upstream plan) and, unlike an RDD checkpoint, keeps the data
+    columnar, so later scans read only the columns they need.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+LAKE_ROOT_CONF = "petrolake.lake.root"
+
+
+def lake_root(spark: SparkSession) -> str:
+    """Root of the lake (raw, processed and mart zones, saved models).
+
+    Taken from the session setting ``petrolake.lake.root``; without it, a
+    ``lake`` folder under the shared checkpoint root.
+    """
+    root = spark.conf.get(LAKE_ROOT_CONF, None)
+    if root:
+        return root.rstrip("/")
+    root = f"{checkpoint_root(spark)}/lake"
+    spark.conf.set(LAKE_ROOT_CONF, root)
+    return root
+
+
+def flow_model_dir(spark: SparkSession) -> str:
+    return f"{lake_root(spark)}/models/flow_rate"
