@@ -217,13 +217,18 @@ def _with_fences_and_outliers(rows: DataFrame, stats: DataFrame, k: float) -> Da
 
 # Reference SQL (DuckDB dialect).
 
-CLEAN_PRODUCTION_SQL = """
+def clean_production_sql(source: str = "production") -> str:
+    """The lake cleaning over any relation with the production columns."""
+    return CLEAN_PRODUCTION_TEMPLATE.replace("{source}", source)
+
+
+CLEAN_PRODUCTION_TEMPLATE = """
 WITH p AS (
   SELECT prod_id, well_id, date, CAST(oil_ton AS DOUBLE) AS oil_ton, CAST(gas_m3 AS DOUBLE) AS gas_m3,
          CAST(water_m3 AS DOUBLE) AS water_m3, CAST(energy_kwh AS DOUBLE) AS energy_kwh,
          CAST(downtime_hours AS DOUBLE) AS downtime_hours, CAST(temperature AS DOUBLE) AS temperature,
          CAST(pressure AS DOUBLE) AS pressure, coalesce(oil_ton > 0, false) AS active
-  FROM production
+  FROM {source}
 ), s AS (
   SELECT coalesce(median(temperature) FILTER (WHERE active), 0.0) AS med_t,
          coalesce(median(pressure) FILTER (WHERE active), 0.0) AS med_p,
@@ -242,6 +247,8 @@ SELECT prod_id, well_id, date,
 FROM p, s
 """
 
+CLEAN_PRODUCTION_SQL = clean_production_sql()
+
 DAILY_PRODUCTION_SQL = f"""
 SELECT date, coalesce(sum(oil_ton), 0.0) AS total_oil_ton, coalesce(sum(gas_m3), 0.0) AS total_gas_m3,
        avg(pressure) AS avg_pressure, avg(temperature) AS avg_temperature,
