@@ -86,14 +86,16 @@ def value_at_rank(
     # unreachable: the loop returns once the range is small enough
 
 
-def exact_quantile(df: DataFrame, column: str, p: float, **kw) -> float | None:
+def exact_quantile(df: DataFrame, column: str, p: float, n: int | None = None, **kw) -> float | None:
     """Exact interpolated quantile (position p * (n - 1)) without a central sort.
 
     Uses ``value_at_rank`` for the one or two ranks around the position, so
     it works for high-cardinality doubles where a per-value counter map
-    would not fit in one task.
+    would not fit in one task. ``n``, when given, is the number of non-NULL
+    values, saving one count.
     """
-    n = df.filter(F.col(column).isNotNull()).count()
+    if n is None:
+        n = df.filter(F.col(column).isNotNull()).count()
     if n == 0:
         return None
     pos = p * (n - 1)

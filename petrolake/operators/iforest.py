@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from petrolake.functions.stats import exact_quantile
-from petrolake.session import materialize
+from petrolake.session import materialize, spread
 
 try:
     from pyspark import cloudpickle
@@ -188,9 +188,10 @@ def fit_forest(
     sample_size: int = 256,
     seed: int = 42,
     pool_factor: int = 100,
+    n_rows: int | None = None,
 ) -> tuple[dict[str, np.ndarray], int]:
     """Fit the forest; returns packed node arrays and the per-tree sample size."""
-    n = df.count()
+    n = df.count() if n_rows is None else n_rows
     if n == 0:
         raise ValueError("cannot fit an isolation forest on no rows")
     psi = min(sample_size, n)
@@ -205,12 +206,29 @@ def fit_forest(
             pool = candidate
             break
         fraction = min(1.0, fraction * 4)
-    tree_ids = F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree")
-    ranked = pool.select("*", tree_ids).withColumn(
-        "_h", F.xxhash64(F.lit(seed), F.col("tree"), F.col(key))
-    )
+    # Each tree keeps the psi pool rows with the smallest hash of (seed, tree,
+    # key). A row is a candidate for tree t only when that hash falls below
+    # a cut-off expected to admit ~4 psi rows per tree, so the per-tree
+    # expansion is filtered before anything is shuffled; a tree that gets
+    # fewer than psi candidates is retried with all pool rows.
+    m = pool.count() if fraction < 1.0 else n
+    admit = min(1.0, 4.0 * psi / max(m, 1))
+    tree_hash = F.xxhash64(F.lit(seed), F.col("tree"), F.col(key))
+    tree_u = tree_hash.cast("double") / F.lit(2.0**64) + F.lit(0.5)
+
+    def candidates(limit: float) -> DataFrame:
+        exploded = pool.select("*", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
+        if limit < 1.0:
+            exploded = exploded.filter(tree_u < F.lit(limit))
+        return exploded.withColumn("_h", tree_hash)
+
+    cand = candidates(admit)
+    if admit < 1.0:
+        short = cand.groupBy("tree").count().filter(F.col("count") < psi).count()
+        if short:
+            cand = candidates(1.0)
     sample = (
-        ranked.withColumn("_r", F.row_number().over(Window.partitionBy("tree").orderBy("_h", key)))
+        cand.withColumn("_r", F.row_number().over(Window.partitionBy("tree").orderBy("_h", key)))
         .filter(F.col("_r") <= psi)
         .select("tree", key, *features)
     )
@@ -251,7 +269,7 @@ def isolation_forest_flags(
     spark = df.sparkSession
     forest, psi = fit_forest(df, features, key, trees, sample_size, seed)
     scores = materialize(
-        df.select(key, score_column(forest, psi, features, spark).alias("score")), "iforest-scores"
+        spread(df).select(key, score_column(forest, psi, features, spark).alias("score")), "iforest-scores"
     )
     cut = exact_quantile(scores, "score", 1.0 - contamination)
     return scores.select(

@@ -15,72 +15,81 @@ from pyspark.sql import functions as F
 from petrolake.functions.exprs import day_number, mean_of, round_half_even
 from petrolake.functions.stats import attach, exact_quantile
 from petrolake.operators.iforest import fit_forest, score_column
-from petrolake.session import materialize
+from petrolake.session import materialize, spread
 from petrolake.schemas import SENSOR_FEATURES
 
 FEATURES = list(SENSOR_FEATURES)
 
 
-def sensor_stats(sensors: DataFrame, features: list[str] = FEATURES) -> DataFrame:
-    """One row of fleet statistics per feature.
+def sensor_stats(sensors: DataFrame, features: list[str] = FEATURES) -> dict[str, float | None]:
+    """Fleet statistics per feature, as plain numbers.
 
     ``_m_<f>``: exact median of the non-NULL values (0 when none), used to
     fill NULLs; ``_mu_<f>``, ``_sp_<f>``, ``_ss_<f>``: mean, population and
-    sample standard deviation of the filled column. Two one-row aggregates:
-    the medians first, then the moments of the filled values.
+    sample standard deviation of the filled column; ``_n``: the row count.
+    Two one-row aggregates (the medians, then the moments of the filled
+    values) whose single row is brought back once, so later stages use the
+    numbers as constants instead of re-running the aggregates.
     """
     medians = sensors.agg(
         *[F.coalesce(F.median(F.col(f).cast("double")), F.lit(0.0)).alias(f"_m_{f}") for f in features]
-    )
-    moments = attach(sensors.select(*features), medians).agg(
+    ).first().asDict()
+    moments = sensors.agg(
+        F.count(F.lit(1)).alias("_n"),
         *[
             agg
             for f in features
             for agg in (
-                F.avg(filled(f)).alias(f"_mu_{f}"),
-                F.stddev_pop(filled(f)).alias(f"_sp_{f}"),
-                F.stddev_samp(filled(f)).alias(f"_ss_{f}"),
+                F.avg(_fill(f, medians)).alias(f"_mu_{f}"),
+                F.stddev_pop(_fill(f, medians)).alias(f"_sp_{f}"),
+                F.stddev_samp(_fill(f, medians)).alias(f"_ss_{f}"),
             )
-        ]
-    )
-    return medians.crossJoin(moments)
+        ],
+    ).first().asDict()
+    return {**medians, **moments}
+
+
+def _fill(f: str, stats: dict) -> Column:
+    return F.coalesce(F.col(f).cast("double"), F.lit(stats[f"_m_{f}"]).cast("double"))
 
 
-def filled(f: str) -> Column:
-    """Feature value with NULL replaced by the fleet median (needs sensor_stats)."""
-    return F.coalesce(F.col(f).cast("double"), F.col(f"_m_{f}"))
+def filled(f: str, stats: dict) -> Column:
+    """Feature value with NULL replaced by the fleet median."""
+    return _fill(f, stats)
 
 
-def standard_score(f: str) -> Column:
+def standard_score(f: str, stats: dict) -> Column:
     """(x - mean) / population std of the filled feature; 0 when the std is 0."""
-    sd = F.col(f"_sp_{f}")
-    return F.when(sd > 0, (filled(f) - F.col(f"_mu_{f}")) / sd).otherwise(F.lit(0.0))
+    sd, mu = stats[f"_sp_{f}"], stats[f"_mu_{f}"]
+    if sd is None or not sd > 0:
+        return F.lit(0.0)
+    return (filled(f, stats) - F.lit(mu)) / F.lit(sd)
 
 
-def zscore_flag(features: list[str], threshold: float) -> Column:
+def zscore_flag(features: list[str], threshold: float, stats: dict) -> Column:
     """1 when some filled feature lies strictly more than ``threshold`` sample
     deviations from its mean; a zero or undefined deviation never flags."""
     hit = F.lit(False)
     for f in features:
-        sd = F.col(f"_ss_{f}")
-        hit = hit | F.coalesce(
-            (sd > 0) & (F.abs(filled(f) - F.col(f"_mu_{f}")) / sd > F.lit(threshold)), F.lit(False)
-        )
+        sd, mu = stats[f"_ss_{f}"], stats[f"_mu_{f}"]
+        if sd is None or not sd > 0:
+            continue
+        hit = hit | F.coalesce(F.abs(filled(f, stats) - F.lit(mu)) / F.lit(sd) > F.lit(threshold), F.lit(False))
     return F.when(hit, 1).otherwise(0).cast("int")
 
 
 def standardized_sensors(sensors: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     """record_id and z_<feature> for every reading."""
-    rows = attach(sensors, sensor_stats(sensors, features))
-    return rows.select("record_id", *[standard_score(f).alias(f"z_{f}") for f in features])
+    stats = sensor_stats(sensors, features)
+    return sensors.select("record_id", *[standard_score(f, stats).alias(f"z_{f}") for f in features])
 
 
 def sensor_zscore_flags(
     sensors: DataFrame, features: list[str] = FEATURES, threshold: float = 2.5
 ) -> DataFrame:
     """record_id, zscore_anomaly over median-filled features, fleet-wide sample std."""
-    rows = attach(sensors, sensor_stats(sensors, features))
-    return rows.select("record_id", zscore_flag(features, threshold).alias("zscore_anomaly"))
+    stats = sensor_stats(sensors, features)
+    return sensors.select("record_id", zscore_flag(features, threshold, stats).alias("zscore_anomaly"))
 
 
 def scored_readings(
@@ -98,19 +107,23 @@ def scored_readings(
     join of the readings with themselves is needed.
     """
     stats = sensor_stats(sensors, features)
-    rows = attach(sensors, stats)
-    z_cols = [standard_score(f).alias(f"z_{f}") for f in features]
-    forest, psi = fit_forest(rows.select("record_id", *z_cols), [f"z_{f}" for f in features], seed=seed)
+    z_cols = [standard_score(f, stats) for f in features]
+    forest, psi = fit_forest(
+        sensors.select("record_id", *[z.alias(f"z_{f}") for z, f in zip(z_cols, features)]),
+        [f"z_{f}" for f in features],
+        seed=seed,
+        n_rows=stats["_n"],
+    )
     spark = sensors.sparkSession
     scored = materialize(
-        rows.select(
+        spread(sensors).select(
             *sensors.columns,
-            zscore_flag(features, threshold).alias("zscore_anomaly"),
-            score_column(forest, psi, [standard_score(f) for f in features], spark).alias("_score"),
+            zscore_flag(features, threshold, stats).alias("zscore_anomaly"),
+            score_column(forest, psi, z_cols, spark).alias("_score"),
         ),
         "pump-scores",
     )
-    cut = exact_quantile(scored, "_score", 1.0 - contamination)
+    cut = exact_quantile(scored, "_score", 1.0 - contamination, n=stats["_n"])
     iso = F.when(F.col("_score") > F.lit(cut), 1).otherwise(0).cast("int")
     return scored.select(
         *sensors.columns,

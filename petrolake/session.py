@@ -112,3 +112,16 @@ def lake_root(spark: SparkSession) -> str:
 
 def flow_model_dir(spark: SparkSession) -> str:
     return f"{lake_root(spark)}/models/flow_rate"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work (Python scoring) at least one task per core.
+
+    Large inputs already arrive in many scan partitions and are left alone;
+    only an input read in fewer partitions than the session's parallelism
+    (a small table stored as one file) is redistributed round-robin.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
