@@ -37,10 +37,19 @@ def to_number(c: str | Column) -> Column:
 
 
 def is_active(oil: str | Column = "oil_ton") -> Column:
-    """A production day is active when oil output is positive; NULL is not."""
+    """A production day is active when oil output is positive; NULL is not.
+
+    Never NULL, so it is safe to negate or combine.
+    """
     return F.coalesce(col_(oil) > 0, F.lit(False))
 
 
+def active_rows(oil: str | Column = "oil_ton") -> Column:
+    """Row filter for active days: a plain comparison, which drops NULLs the
+    same way and can be pushed down into the Parquet scan."""
+    return col_(oil) > 0
+
+
 def clip(c: str | Column, lo: float, hi: float) -> Column:
     """Clip to [lo, hi]; NULL stays NULL."""
     x = col_(c)

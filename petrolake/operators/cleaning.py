@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from petrolake.functions.exprs import clipped_downtime_ratio, is_active, mean_of, to_number
+from petrolake.functions.exprs import active_rows, clipped_downtime_ratio, is_active, mean_of, to_number
 from petrolake.functions.stats import attach
 
 MEASURES = ("oil_ton", "gas_m3", "water_m3", "energy_kwh", "downtime_hours", "temperature", "pressure")
@@ -158,7 +158,7 @@ def first_days(daily: DataFrame, n: int = 5) -> DataFrame:
 def well_kpi_trimmed(trimmed: DataFrame) -> DataFrame:
     """Per-well mean oil and downtime percent over trimmed active rows."""
     return (
-        trimmed.filter(is_active("oil_ton"))
+        trimmed.filter(active_rows("oil_ton"))
         .groupBy("well_id", "name")
         .agg(
             mean_of("oil_ton").alias("avg_oil"),
@@ -169,7 +169,7 @@ def well_kpi_trimmed(trimmed: DataFrame) -> DataFrame:
 
 def active_medians(production: DataFrame) -> DataFrame:
     """Exact medians of temperature and pressure on active days."""
-    rows = production.filter(is_active("oil_ton"))
+    rows = production.filter(active_rows("oil_ton"))
     return rows.agg(
         F.count(F.lit(1)).alias("n_active"),
         F.median(F.col("temperature").cast("double")).alias("median_temperature"),
@@ -179,7 +179,7 @@ def active_medians(production: DataFrame) -> DataFrame:
 
 def oil_iqr_fences(production: DataFrame, k: float = 1.5) -> DataFrame:
     """Exact quartiles, median and 1.5-IQR fences of active oil, with outlier count."""
-    rows = production.filter(is_active("oil_ton")).select(F.col("oil_ton").cast("double").alias("x"))
+    rows = production.filter(active_rows("oil_ton")).select(F.col("oil_ton").cast("double").alias("x"))
     q = F.percentile("x", F.array(F.lit(0.25), F.lit(0.75), F.lit(0.5)))
     stats = rows.agg(q.alias("q"), F.count(F.lit(1)).alias("n_active")).select(
         F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"), F.col("q")[2].alias("median"), "n_active"
@@ -191,7 +191,7 @@ def oil_iqr_fences(production: DataFrame, k: float = 1.5) -> DataFrame:
 
 def approx_oil_fences(production: DataFrame, k: float = 1.5, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles (fixed-memory sketch) with exact counts for their fences."""
-    rows = production.filter(is_active("oil_ton")).select(F.col("oil_ton").cast("double").alias("x"))
+    rows = production.filter(active_rows("oil_ton")).select(F.col("oil_ton").cast("double").alias("x"))
     q = F.percentile_approx("x", [0.25, 0.5, 0.75], accuracy)
     stats = rows.agg(q.alias("q"), F.count(F.lit(1)).alias("n_active")).select(
         F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"), "n_active"

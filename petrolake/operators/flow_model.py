@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from petrolake.functions.exprs import mean_of
 from petrolake.functions.stats import attach, exact_quantile, value_at_rank
 from petrolake.schemas import FLOW_FEATURES, FLOW_LABEL
+from petrolake.session import task_memory_mb
 
 FEATURES = list(FLOW_FEATURES)
 KEYS = ["well_id", "date", FLOW_LABEL]
@@ -174,9 +175,17 @@ def fit_linear(train: DataFrame) -> PipelineModel:
 
 
 def fit_forest(train: DataFrame, trees: int = 100, seed: int = 42, max_depth: int = 30,
-               max_bins: int = 64) -> PipelineModel:
+               max_bins: int = 32) -> PipelineModel:
     """Bootstrap regression forest using all features at every split, grown
-    to the engine's depth limit."""
+    to the engine's depth limit.
+
+    Tree induction runs one distributed pass per group of open nodes; the
+    group size is bounded by the split-statistics memory a task may use. It
+    is sized from the session's memory settings (half of a task's share,
+    between 32 MB and 1 GB), so a large heap needs few passes and a small
+    one still fits.
+    """
+    group_mb = min(1024, max(32, task_memory_mb(train.sparkSession) // 2))
     rf = RandomForestRegressor(
         featuresCol="features",
         labelCol="label",
@@ -189,7 +198,7 @@ def fit_forest(train: DataFrame, trees: int = 100, seed: int = 42, max_depth: in
         subsamplingRate=1.0,
         bootstrap=True,
         seed=seed,
-        maxMemoryInMB=128,
+        maxMemoryInMB=group_mb,
         # Deep trees: keep each row's node id cached on the executors instead
         # of shipping all trees to them at every level.
         cacheNodeIds=True,

@@ -146,7 +146,7 @@ def delay_boxplot(deliveries: DataFrame, k: float = 1.5) -> DataFrame:
 
 def best_routes(deliveries: DataFrame, k: int = 5) -> DataFrame:
     """The k on-time deliveries with the lowest cost per km (single trips)."""
-    on_time = deliveries.filter(F.coalesce(F.col("delay_hours") == 0, F.lit(False))).select(
+    on_time = deliveries.filter(F.col("delay_hours") == 0).select(
         "delivery_id",
         "source",
         "destination",

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from petrolake.functions.exprs import (
+    active_rows,
     equal_width_bin,
     guarded_corr,
     is_active,
@@ -30,7 +31,7 @@ WELL_KPI_VIEW = "v_well_kpi"
 def _active_joined(production: DataFrame, wells: DataFrame) -> DataFrame:
     """Active production rows inner-joined to their well (unknown wells drop)."""
     w = wells.select("well_id", F.col("name").alias("well_name"), "status")
-    return production.filter(is_active("oil_ton")).join(w, "well_id", "inner")
+    return production.filter(active_rows("oil_ton")).join(w, "well_id", "inner")
 
 
 def production_detail(production: DataFrame, wells: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def daily_oil_view(production: DataFrame) -> DataFrame:
     No join: rows with a NULL or unknown well_id still count.
     """
     return (
-        production.filter(is_active("oil_ton"))
+        production.filter(active_rows("oil_ton"))
         .groupBy("date")
         .agg(F.sum("oil_ton").alias("total_oil_ton"))
     )
@@ -163,7 +164,7 @@ def production_correlation(production: DataFrame, wells: DataFrame) -> DataFrame
     One aggregate computes all three pairwise-complete correlations; the
     result is unpivoted to one row per variable.
     """
-    rows = production.filter(is_active("oil_ton")).join(
+    rows = production.filter(active_rows("oil_ton")).join(
         wells.select("well_id"), "well_id", "inner"
     )
     oil = F.col("oil_ton").cast("double")
