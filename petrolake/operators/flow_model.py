@@ -33,12 +33,19 @@ LINEAR = "linear_regression"
 FOREST = "random_forest"
 
 
-def flow_features(targets: DataFrame, telemetry: DataFrame, production: DataFrame) -> DataFrame:
+def flow_features(
+    targets: DataFrame,
+    telemetry: DataFrame,
+    production: DataFrame,
+    hours_from_downtime: bool = False,
+) -> DataFrame:
     """One row per distinct (well_id, date, daily_oil_ton) of the plan.
 
     Telemetry means first, production as fallback; pump_hours is the number
     of joined reading rows, |readings| x max(|production rows|, 1) x
-    |identical plan rows|, so 0 on days without telemetry.
+    |identical plan rows|, so 0 on days without telemetry. With
+    ``hours_from_downtime`` such days instead get 24 minus the day's largest
+    recorded downtime (0 downtime when none is recorded).
     """
     plan = targets.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("_d"))
     power = F.col("pump_current") * F.col("pressure_out")
@@ -60,9 +67,19 @@ def flow_features(targets: DataFrame, telemetry: DataFrame, production: DataFram
             F.max("pressure").cast("double").alias("_p_pressure"),
             F.max("temperature").cast("double").alias("_p_temperature"),
             F.max("energy_kwh").cast("double").alias("_p_energy"),
+            F.max("downtime_hours").cast("double").alias("_p_downtime"),
         )
     )
     joined = plan.join(readings, ["well_id", "date"], "left").join(daily, ["well_id", "date"], "left")
+    counted = (
+        F.coalesce(F.col("_nr"), F.lit(0))
+        * F.greatest(F.coalesce(F.col("_np"), F.lit(0)), F.lit(1))
+        * F.col("_d")
+    ).cast("long")
+    if hours_from_downtime:
+        counted = F.when(F.col("_nr").isNotNull(), counted).otherwise(
+            (F.lit(24.0) - F.coalesce(F.col("_p_downtime"), F.lit(0.0))).cast("long")
+        )
     return joined.select(
         "well_id",
         "date",
@@ -70,13 +87,7 @@ def flow_features(targets: DataFrame, telemetry: DataFrame, production: DataFram
         F.coalesce("_r_pressure", "_p_pressure").alias("avg_pressure"),
         F.coalesce("_r_temperature", "_p_temperature").alias("avg_temperature"),
         F.coalesce(F.col("_r_power") / F.lit(1000.0), F.col("_p_energy") / F.lit(24.0)).alias("power_kw"),
-        (
-            F.coalesce(F.col("_nr"), F.lit(0))
-            * F.greatest(F.coalesce(F.col("_np"), F.lit(0)), F.lit(1))
-            * F.col("_d")
-        )
-        .cast("long")
-        .alias("pump_hours"),
+        counted.alias("pump_hours"),
     )
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from petrolake.functions.exprs import guarded_corr, mean_of
-from petrolake.functions.stats import attach
 
 
 def cost_per_km_dec(cost: str = "cost_usd", km: str = "distance_km") -> Column:

@@ -18,9 +18,7 @@ from petrolake.functions.exprs import (
     active_rows,
     equal_width_bin,
     guarded_corr,
-    is_active,
     mean_of,
-    round_half_even,
 )
 from petrolake.functions.stats import attach
 

@@ -70,3 +70,57 @@ def read_checked_tables(
     for name in names:
         check_table_schema(spark, source_dir, name)
     return read_tables(spark, source_dir, names)
+
+
+def load_typed(spark: SparkSession, rows, name: str) -> DataFrame:
+    """Rows (tuples or dicts) as a DataFrame with the table's declared schema."""
+    return spark.createDataFrame(rows, SOURCE_SCHEMAS[name])
+
+
+def cast_to_schema(df: DataFrame, name: str) -> DataFrame:
+    """Cast an existing frame (e.g. text columns from a CSV export) to the
+    declared schema: strings become dates, timestamps and decimals, and
+    values that do not parse become NULL."""
+    from pyspark.sql import functions as F
+
+    return df.select(
+        *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in SOURCE_SCHEMAS[name].fields]
+    )
+
+
+def register_sources(spark: SparkSession, source_dir: str, names: Iterable[str] | None = None) -> list[str]:
+    """Register source tables as temporary views so SQL text can query them."""
+    names = list(names or SOURCE_SCHEMAS)
+    for name in names:
+        read_table(spark, source_dir, name).createOrReplaceTempView(name)
+    return names
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    name: str,
+    partition_column: str | None = None,
+    lower: int | None = None,
+    upper: int | None = None,
+    partitions: int = 8,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read a source table straight from the operational database.
+
+    With a numeric ``partition_column`` and its bounds the read is split
+    into ``partitions`` parallel range queries instead of one connection;
+    the result is cast to the declared schema (timestamps without zone).
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", name)
+    reader = reader.option("preferTimestampNTZ", "true")
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column is not None:
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", str(lower))
+            .option("upperBound", str(upper))
+            .option("numPartitions", str(partitions))
+        )
+    return cast_to_schema(reader.load(), name)

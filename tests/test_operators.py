@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal as D
 
-import pytest
 from pyspark.sql import functions as F
 
 from petrolake.operators import cleaning, logistics, production, reliability
@@ -160,3 +159,40 @@ def test_pump_risk_formula(spark):
     simple = reliability.pump_risk_simple(flags).collect()
     assert [r["pump_id"] for r in simple] == [1, 2]
     assert simple[0]["risk_score"] == round(0.6 * 0.5 + 0.4 * 0.5, 3)
+
+
+def test_pump_hours_default_and_downtime_fallback(spark):
+    from petrolake.operators import flow_model as fm
+    from petrolake.schemas import WELL_TARGETS, WELL_TELEMETRY
+
+    d1, d2 = DAY, DAY + dt.timedelta(days=1)
+    targets = spark.createDataFrame([(1, d1, D("10.00")), (1, d1, D("10.00")), (1, d2, D("12.00"))], WELL_TARGETS)
+    ts = dt.datetime(2025, 7, 1, 5, 0)
+    telemetry = spark.createDataFrame(
+        [(1, 1, ts, None, D("10.00"), None, D("100.00"), None, None, None),
+         (2, 1, ts, None, None, None, D("120.00"), None, None, None)], WELL_TELEMETRY)
+    prod = _prod(spark, [(1, d1, D("9"), D("2.00"), None, D("90.00")),
+                         (1, d2, D("9"), D("6.00"), None, D("95.00"))])
+    rows = {r["date"]: r for r in fm.flow_features(targets, telemetry, prod).collect()}
+    # d1: 2 readings x 1 production row x 2 identical plan rows; d2: no telemetry.
+    assert rows[d1]["pump_hours"] == 4 and rows[d2]["pump_hours"] == 0
+    assert rows[d1]["avg_pressure"] == 110.0 and rows[d2]["avg_pressure"] == 95.0
+    assert rows[d1]["power_kw"] == 1.0  # mean of 10 x 100 / 1000 over readings with both values
+    fallback = {r["date"]: r for r in fm.flow_features(targets, telemetry, prod, hours_from_downtime=True).collect()}
+    assert fallback[d1]["pump_hours"] == 4 and fallback[d2]["pump_hours"] == 18
+
+
+def test_typed_loading_and_source_views(spark, sf001):
+    from petrolake.sources.tables import cast_to_schema, load_typed, register_sources
+
+    wells = load_typed(spark, [(1, "W-1", None, None, None, None, "active")], "wells")
+    assert wells.schema["well_id"].dataType.simpleString() == "bigint"
+    text = spark.createDataFrame(
+        [("7", "3", "2025-07-02", "12.5", None, None, None, "x", None, None)],
+        "prod_id string, well_id string, date string, oil_ton string, gas_m3 string, water_m3 string, "
+        "energy_kwh string, downtime_hours string, temperature string, pressure string",
+    )
+    row = cast_to_schema(text, "production").first()
+    assert (row["prod_id"], row["date"], row["oil_ton"], row["downtime_hours"]) == (7, DAY + dt.timedelta(days=1), D("12.50"), None)
+    register_sources(spark, sf001, ["wells"])
+    assert spark.sql("SELECT count(*) FROM wells").first()[0] > 0
