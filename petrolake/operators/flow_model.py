@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from petrolake.functions.exprs import mean_of
 from petrolake.functions.stats import attach, exact_quantile, value_at_rank
 from petrolake.schemas import FLOW_FEATURES, FLOW_LABEL
-from petrolake.session import task_memory_mb
+from petrolake.session import spread, task_memory_mb
 
 FEATURES = list(FLOW_FEATURES)
 KEYS = ["well_id", "date", FLOW_LABEL]
@@ -227,7 +227,7 @@ def linear_coefficients(model: PipelineModel) -> list[tuple[str, float]]:
 
 def predict(model: PipelineModel, imputed: DataFrame) -> DataFrame:
     """Score rows: adds predicted_oil_ton, error and abs_error."""
-    scored = model.transform(imputed).withColumn("predicted_oil_ton", F.col("prediction"))
+    scored = model.transform(spread(imputed)).withColumn("predicted_oil_ton", F.col("prediction"))
     error = F.col(FLOW_LABEL).cast("double") - F.col("predicted_oil_ton")
     return scored.withColumns({"error": error, "abs_error": F.abs(error)})
 

@@ -34,13 +34,24 @@ class FlowRun:
     medians: dict
     imputed: DataFrame
     models: dict = field(default_factory=dict)
+    _comparison: DataFrame | None = None
 
     def scored(self, name: str) -> DataFrame:
         return fm.predict(self.models[name], self.imputed)
 
     def comparison(self) -> DataFrame:
-        parts = [fm.test_metrics(self.scored(n), n) for n in (fm.LINEAR, fm.FOREST)]
-        return fm.choose(parts[0].unionByName(parts[1]))
+        """Hold-out metrics of both models and the choice between them.
+
+        Computed once per run: the result is two rows, kept as a local frame
+        so the choice, the saved metrics and reports reuse it without
+        scoring the test set again.
+        """
+        if self._comparison is None:
+            parts = [fm.test_metrics(self.scored(n), n) for n in (fm.LINEAR, fm.FOREST)]
+            chosen = fm.choose(parts[0].unionByName(parts[1]))
+            spark = self.features.sparkSession
+            self._comparison = spark.createDataFrame(chosen.collect(), chosen.schema)
+        return self._comparison
 
     def chosen_name(self) -> str:
         row = self.comparison().filter(F.col("chosen")).select("model").first()
