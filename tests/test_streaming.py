@@ -102,3 +102,52 @@ def test_zscore_stream_uses_a_fixed_baseline(spark, tmp_dir):
     got = {r["record_id"]: r["zscore_anomaly"] for r in spark.read.parquet(out).collect()}
     assert len(got) == 31
     assert got[100] == 1 and sum(got.values()) == 1
+
+
+def test_late_telemetry_updates_its_day_and_compaction_keeps_the_result(spark, tmp_dir):
+    from petrolake.operators.production import telemetry_daily
+    from petrolake.schemas import WELL_TELEMETRY
+    from petrolake.streaming import upsert
+
+    day1 = dt.datetime(2025, 7, 1, 23, 0)
+    day2 = dt.datetime(2025, 7, 2, 1, 0)
+
+    def reading(rid, ts, current, p_out):
+        return (rid, 5, ts, None, D(current), D("10.00"), D(p_out), None, None, None)
+
+    chunks = [
+        [reading(1, day1, "10.00", "100.00")],
+        [reading(2, day2, "12.00", "110.00")],
+        [reading(3, day1 - dt.timedelta(hours=3), "20.00", "200.00")],  # late, for day 1
+        [reading(4, day1, "10.00", "100.00")],  # sent twice, counts twice
+    ]
+    table, ckpt, landing = f"{tmp_dir}/t", f"{tmp_dir}/c", f"{tmp_dir}/in"
+    _feed(spark, chunks, WELL_TELEMETRY,
+          lambda: aggregates.start_telemetry_daily(_stream(spark, WELL_TELEMETRY, landing), table, ckpt, TRIGGER),
+          landing)
+    streamed = sorted(map(tuple, aggregates.read_telemetry_daily(spark, table).collect()))
+    everything = spark.createDataFrame([r for c in chunks for r in c], WELL_TELEMETRY)
+    assert streamed == sorted(map(tuple, telemetry_daily(everything).collect()))
+    day_one = [r for r in streamed if r[1] == dt.date(2025, 7, 1)][0]
+    assert day_one[7] == 3  # pump_hours
+
+    upsert.compact(spark, table, aggregates.TELEMETRY_DAILY_SCHEMA, ["well_id", "date"], None, 0, f"{tmp_dir}/compact")
+    compacted = aggregates.read_telemetry_daily(spark, f"{tmp_dir}/compact")
+    assert sorted(map(tuple, compacted.collect())) == streamed
+
+
+def test_delivery_delay_stream_counts_each_delivery_once(spark, tmp_dir):
+    from petrolake.schemas import DELIVERIES
+
+    def delivery(i, delay, weather):
+        return (i, None, None, None, None, None, None, None if delay is None else D(delay), None, weather, None, None)
+
+    chunks = [[delivery(1, "0.00", "Rain"), delivery(2, "2.00", "Rain")],
+              [delivery(3, None, "Rain"), delivery(4, "1.00", None)],
+              [delivery(5, "-1.00", "Fog")]]
+    table, ckpt, landing = f"{tmp_dir}/t", f"{tmp_dir}/c", f"{tmp_dir}/in"
+    _feed(spark, chunks, DELIVERIES,
+          lambda: aggregates.start_delivery_delay(_stream(spark, DELIVERIES, landing), table, ckpt, TRIGGER),
+          landing)
+    got = {r["weather_conditions"]: tuple(r)[1:] for r in aggregates.read_delivery_delay(spark, table).collect()}
+    assert got == {"Rain": (3, 1, 1.0), "Fog": (1, 0, -1.0)}
