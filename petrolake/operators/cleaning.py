@@ -215,7 +215,7 @@ def _with_fences_and_outliers(rows: DataFrame, stats: DataFrame, k: float) -> Da
     return fenced.crossJoin(outliers)
 
 
-# Reference SQL (DuckDB dialect).
+# Equivalent SQL (DuckDB dialect).
 
 def clean_production_sql(source: str = "production") -> str:
     """The lake cleaning over any relation with the production columns."""

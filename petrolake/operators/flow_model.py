@@ -279,7 +279,7 @@ def actual_vs_predicted(predictions: DataFrame) -> DataFrame:
     return attach(pairs, limit)
 
 
-# Reference SQL (DuckDB dialect) for the feature table.
+# Equivalent SQL (DuckDB dialect) for the feature table.
 FLOW_FEATURES_SQL = """
 WITH t AS (SELECT well_id, date, daily_oil_ton, count(*) AS d FROM well_targets
            GROUP BY well_id, date, daily_oil_ton),

@@ -185,7 +185,7 @@ def approx_delay_quartiles(deliveries: DataFrame, accuracy: int = 10000) -> Data
     )
 
 
-# Reference SQL (DuckDB dialect). Cost per km is computed in integer cents:
+# Equivalent SQL (DuckDB dialect). Cost per km is computed in integer cents:
 # round half away from zero of cost/distance at 2 places.
 _CPK = """CASE WHEN d.distance_km IS NULL OR d.cost_usd IS NULL OR d.distance_km = 0 THEN NULL ELSE
   sign(CAST(round(d.cost_usd * 100) AS BIGINT)) * sign(CAST(round(d.distance_km * 100) AS BIGINT))

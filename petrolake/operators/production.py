@@ -296,7 +296,7 @@ def plan_vs_actual(targets: DataFrame, production: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, used by the tests to
+# Equivalent SQL (DuckDB dialect) over the raw tables, used by the tests to
 # check the operators above. DuckDB divides decimals as doubles, so exact
 # decimal rounding is written in integer hundredths.
 

@@ -63,7 +63,7 @@ def integrity_check(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-# Reference SQL (DuckDB dialect).
+# Equivalent SQL (DuckDB dialect).
 def _pk_sql(t: str, k: str) -> str:
     return (
         f"SELECT '{t}' AS table_name, 'primary_key' AS rule, '{k}' AS column_name, "

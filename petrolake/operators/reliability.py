@@ -317,7 +317,7 @@ def approx_pumps_per_day(sensors: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect).
+# Equivalent SQL (DuckDB dialect).
 
 _FILLED = """
 WITH m AS (SELECT {meds} FROM pump_sensors),

@@ -146,7 +146,7 @@ def start_pump_zscore(readings: DataFrame, baseline: DataFrame, output: str, che
                   checkpoint, trigger)
 
 
-# Reference SQL (DuckDB dialect): the final state of each stream over the
+# Equivalent SQL (DuckDB dialect): the final state of each stream over the
 # whole table.
 
 DELIVERY_DELAY_STREAM_SQL = """

@@ -168,7 +168,7 @@ def read_pre_failure(spark: SparkSession, state: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect): the final profiles over the whole tables.
+# Equivalent SQL (DuckDB dialect): the final profiles over the whole tables.
 PRE_FAILURE_STREAM_SQL = """
 SELECT f.failure_id, f.pump_id, f.failure_date, f.failure_type,
        CAST(sum(s.vibration) AS DOUBLE) / NULLIF(count(s.vibration), 0) AS avg_vibration,

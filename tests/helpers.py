@@ -1,4 +1,4 @@
-"""Frame comparison for Spark results against reference SQL results."""
+"""Frame comparison for Spark results against equivalent SQL results."""
 
 from __future__ import annotations
 

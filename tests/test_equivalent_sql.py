@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB running it,
+"""Every job with equivalent SQL returns the same rows as DuckDB running it,
 on the regular tables and on the copy with NULLs, repeated rows and keys."""
 
 from __future__ import annotations
@@ -53,14 +53,14 @@ ORDERED = {"first_trimmed_days", "vibration_series", "best_wells", "worst_wells"
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_equivalent_sql(spark, sf001, name):
     actual = getattr(jobs, name)(spark, sf001).toPandas()
     expected = duck_for(sf001).execute(CASES[name]).df()
     assert_same_rows(actual, expected, ordered=name in ORDERED)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+def test_matches_equivalent_sql_on_odd_rows(spark, odd_dir, name):
     actual = getattr(jobs, name)(spark, odd_dir).toPandas()
     expected = duck_for(odd_dir).execute(CASES[name]).df()
     assert_same_rows(actual, expected, ordered=name in ORDERED)
