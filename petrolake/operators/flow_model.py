@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petrolake.functions.exprs import mean_of
-from petrolake.functions.stats import attach, exact_quantile, value_at_rank
+from petrolake.functions.stats import attach, exact_quantiles, value_at_rank
 from petrolake.schemas import FLOW_FEATURES, FLOW_LABEL
 from petrolake.session import spread, task_memory_mb
 
@@ -138,7 +138,7 @@ def assign_split(features: DataFrame, test_fraction: float = 0.25, seed: int = 4
 
 def feature_medians(features: DataFrame) -> dict[str, float | None]:
     """Exact median of each feature over all rows (distributed selection)."""
-    return {f: exact_quantile(features, f, 0.5) for f in FEATURES}
+    return exact_quantiles(features, FEATURES, 0.5)
 
 
 def impute(df: DataFrame, medians: dict[str, float | None]) -> DataFrame:

@@ -119,3 +119,19 @@ def test_day_bucket_ignores_session_zone(spark):
 
     df = spark.createDataFrame([(dt.datetime(2025, 7, 1, 23, 59),)], "ts timestamp_ntz")
     assert df.select(day_number("ts")).first()[0] == (dt.date(2025, 7, 1) - dt.date(1970, 1, 1)).days
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(-50, 50)), st.one_of(st.none(), st.floats(-1e3, 1e3, allow_nan=False))),
+                min_size=1, max_size=40), st.floats(0, 1))
+def test_exact_quantiles_both_paths_agree_with_numpy(spark, rows, p):
+    from petrolake.functions.stats import exact_quantiles
+
+    df = spark.createDataFrame(rows, "a long, b double")
+    small = exact_quantiles(df, ["a", "b"], p)
+    large = exact_quantiles(df, ["a", "b"], p, collect_limit=0, buckets=3)
+    for i, c in enumerate(["a", "b"]):
+        vals = [r[i] for r in rows if r[i] is not None]
+        want = None if not vals else float(np.quantile(np.array(vals, dtype=float), p))
+        for got in (small[c], large[c]):
+            assert (got is None and want is None) or got == pytest.approx(want, rel=1e-9, abs=1e-9)
