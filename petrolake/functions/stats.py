@@ -1,10 +1,11 @@
-"""Whole-table statistics joined back onto rows.
+"""Whole-table statistics attached to rows, and exact quantiles.
 
 Many operators compare each row with a statistic of the whole table (a
 median, quartiles, a maximum). They are computed as a one-row aggregate,
 which Spark evaluates as partial aggregates per partition plus one small
-merge, and attached with a broadcast cross join. The broadcast side is
-proven to be a single row, so its size never grows with the data.
+merge, and attached as a scalar subquery: Spark runs the aggregate once
+before the main stage and inlines its single value into the row
+expressions, so no join is planned and nothing grows with the data.
 """
 
 from __future__ import annotations
@@ -14,8 +15,14 @@ from pyspark.sql import functions as F
 
 
 def attach(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row statistics frame to every row."""
-    return df.crossJoin(F.broadcast(one_row))
+    """Add the columns of a one-row aggregate to every row of ``df``.
+
+    All statistics travel in one struct-valued scalar subquery, so the
+    aggregate runs once however many columns it has. ``one_row`` must hold
+    at most one row (a global aggregate); with none, the columns are NULL.
+    """
+    packed = one_row.select(F.struct(*one_row.columns).alias("_stats")).scalar()
+    return df.withColumns({c: packed[c] for c in one_row.columns})
 
 
 def quartile_fences(c: Column, k: float = 1.5) -> dict[str, Column]:

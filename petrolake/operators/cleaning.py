@@ -212,7 +212,7 @@ def _with_fences_and_outliers(rows: DataFrame, stats: DataFrame, k: float) -> Da
             "n_outliers"
         )
     )
-    return fenced.crossJoin(outliers)
+    return attach(fenced, outliers)
 
 
 # Equivalent SQL (DuckDB dialect).

@@ -221,8 +221,9 @@ def pressure_bins(detail: DataFrame, n: int = 5) -> DataFrame:
 
 def oil_heatmap(detail: DataFrame, n: int = 5) -> DataFrame:
     """Mean oil by pressure bin x temperature bin (long form; empty cells absent)."""
-    stats = _range_stats(detail, "pressure", "p").crossJoin(
-        _range_stats(detail, "temperature", "t")
+    p, t = F.col("pressure").cast("double"), F.col("temperature").cast("double")
+    stats = detail.agg(
+        F.min(p).alias("p_min"), F.max(p).alias("p_max"), F.min(t).alias("t_min"), F.max(t).alias("t_max")
     )
     rows = attach(
         detail.select("oil_ton", "pressure", "temperature").filter(

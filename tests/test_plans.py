@@ -52,8 +52,10 @@ def test_interval_join_is_keyed_by_pump_and_day(spark, sf001):
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
-def test_statistics_are_broadcast_single_rows(spark, sf001):
-    text = plan_text(jobs.clean_production(spark, sf001))
-    # The one-row statistics aggregate is the only nested-loop join input.
-    assert len(re.findall(r"^\(\d+\) BroadcastNestedLoopJoin", text, re.M)) == 1
-    assert "SortMergeJoin" not in text
+@pytest.mark.parametrize("name", ["clean_production", "trim_production", "oil_iqr_fences", "oil_heatmap",
+                                  "pressure_bins", "daily_production"])
+def test_statistics_are_scalar_subqueries_not_joins(spark, sf001, name):
+    text = plan_text(getattr(jobs, name)(spark, sf001))
+    assert "Subquery" in text
+    for join in ("BroadcastNestedLoopJoin", "CartesianProduct"):
+        assert join not in text
