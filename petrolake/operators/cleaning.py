@@ -10,11 +10,11 @@ Two cleanings exist and differ on purpose:
   *active* rows only; active rows outside the fences are *removed*.
 
 Each needs a handful of whole-table statistics. They come from one aggregate
-(partial per partition, one small merge) attached to the rows by a broadcast
-of that single row, so there is exactly one extra scan and no shuffle of the
+(partial per partition, one small merge) attached to the rows as a scalar
+subquery, so there is exactly one extra scan and no join or shuffle of the
 rows themselves. The exact medians and quartiles keep one counter per
 distinct value; the measures are two-decimal numbers, so that map is bounded
-by the value domain, not the row count. ``approx_fences`` is the fixed-memory
+by the value domain, not the row count. ``approx_oil_fences`` is the fixed-memory
 alternative for unbounded domains.
 """
 

@@ -1,7 +1,7 @@
 """Pump reliability: sensor standardisation, anomaly flags, risk, pre-failure profiles.
 
 Statistics are fleet-wide (over all pumps), computed as one-row aggregates
-and attached by a broadcast of that row. Per-pump results group by
+whose values are used as constants in the row expressions. Per-pump results group by
 ``pump_id`` with partial aggregation before the shuffle, so a pump that
 holds a large share of the readings only sends one partial row per input
 partition.
