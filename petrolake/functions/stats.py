@@ -25,21 +25,6 @@ def attach(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.withColumns({c: packed[c] for c in one_row.columns})
 
 
-def quartile_fences(c: Column, k: float = 1.5) -> dict[str, Column]:
-    """Exact interpolated quartiles of ``c`` (aggregate expressions).
-
-    Spark's ``percentile`` keeps one counter per distinct value, which is
-    bounded for the two-decimal measures it is used on here.
-    """
-    q = F.percentile(c.cast("double"), F.array(F.lit(0.25), F.lit(0.75)))
-    return {"q1": q[0], "q3": q[1]}
-
-
-def fences(q1: Column, q3: Column, k: float = 1.5) -> tuple[Column, Column]:
-    iqr = q3 - q1
-    return q1 - F.lit(k) * iqr, q3 + F.lit(k) * iqr
-
-
 def value_at_rank(
     df: DataFrame,
     column: str,
