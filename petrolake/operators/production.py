@@ -267,6 +267,24 @@ def finish_telemetry_daily(daily: DataFrame) -> DataFrame:
     )
 
 
+def field_daily_production(production: DataFrame, wells: DataFrame) -> DataFrame:
+    """Per oil field and day over active rows of known wells: producing wells,
+    total and mean oil.
+
+    A few fields hold most wells, so this groups on a hot key; the aggregate
+    is combined per partition before the shuffle, so a large field sends one
+    partial row per partition and day. Wells without a field form one group.
+    """
+    rows = production.filter(active_rows("oil_ton")).join(
+        wells.select("well_id", "field_name"), "well_id", "inner"
+    )
+    return rows.groupBy("field_name", "date").agg(
+        F.count_distinct("well_id").alias("wells"),
+        F.sum("oil_ton").alias("total_oil_ton"),
+        mean_of("oil_ton").alias("avg_oil_ton"),
+    )
+
+
 def plan_vs_actual(targets: DataFrame, production: DataFrame) -> DataFrame:
     """Planned daily oil per well-day against recorded output.
 
@@ -466,6 +484,14 @@ SELECT *, (avg_pressure_in + avg_pressure_out) / 2.0 AS avg_pressure,
        avg_pump_current * avg_pressure_out / 1000.0 AS power_kw FROM a
 """
 
+FIELD_DAILY_PRODUCTION_SQL = """
+SELECT w.field_name, p.date, count(DISTINCT p.well_id) AS wells,
+       CAST(sum(p.oil_ton) AS DECIMAL(20,2)) AS total_oil_ton,
+       CAST(sum(p.oil_ton) AS DOUBLE) / NULLIF(count(p.oil_ton), 0) AS avg_oil_ton
+FROM production p JOIN wells w ON w.well_id = p.well_id
+WHERE p.oil_ton > 0 GROUP BY w.field_name, p.date
+"""
+
 PLAN_VS_ACTUAL_SQL = """
 WITH t AS (
   SELECT well_id, date, max(daily_oil_ton) AS planned_oil_ton FROM well_targets

@@ -87,6 +87,10 @@ def telemetry_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return prod.telemetry_daily(_t(spark, source_dir, "well_telemetry"))
 
 
+def field_daily_production(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prod.field_daily_production(_t(spark, source_dir, "production"), _t(spark, source_dir, "wells"))
+
+
 def plan_vs_actual(spark: SparkSession, source_dir: str) -> DataFrame:
     return prod.plan_vs_actual(
         _t(spark, source_dir, "well_targets"), _t(spark, source_dir, "production")

@@ -24,6 +24,7 @@ CASES = {
     "oil_heatmap": production.OIL_HEATMAP_SQL,
     "telemetry_daily": production.TELEMETRY_DAILY_SQL,
     "plan_vs_actual": production.PLAN_VS_ACTUAL_SQL,
+    "field_daily_production": production.FIELD_DAILY_PRODUCTION_SQL,
     "logistics_enriched": logistics.LOGISTICS_ENRICHED_SQL,
     "delay_by_weather": logistics.DELAY_BY_WEATHER_SQL,
     "delay_by_driver": logistics.DELAY_BY_DRIVER_SQL,
