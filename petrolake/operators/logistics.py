@@ -159,6 +159,20 @@ def best_routes(deliveries: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def delivery_cost_by_route(deliveries: DataFrame) -> DataFrame:
+    """Per (source, destination) route as stored: trips, total volume, mean
+    cost per km (of the rounded per-trip values) and the share of trips with
+    exactly zero delay. Destinations are skewed; partial aggregation keeps a
+    busy route to one row per partition before the shuffle."""
+    rows = deliveries.filter(F.col("source").isNotNull() & F.col("destination").isNotNull())
+    return rows.groupBy("source", "destination").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("volume_ton").alias("total_volume_ton"),
+        mean_of(cost_per_km_dec()).alias("avg_cost_per_km"),
+        (F.count(F.when(F.col("delay_hours") == 0, 1)) / F.count(F.lit(1))).alias("on_time_share"),
+    )
+
+
 def cost_distance_points(deliveries: DataFrame) -> DataFrame:
     """Distance, cost and delay per delivery as stored."""
     return deliveries.select("delivery_id", "distance_km", "cost_usd", "delay_hours")
@@ -262,6 +276,15 @@ SELECT CAST(row_number() OVER (ORDER BY cost_per_km ASC NULLS LAST, delivery_id)
 FROM c ORDER BY cost_per_km ASC NULLS LAST, delivery_id LIMIT 5
 """
 
+DELIVERY_COST_BY_ROUTE_SQL = f"""
+SELECT d.source, d.destination, count(*) AS trips,
+       CAST(sum(d.volume_ton) AS DECIMAL(20,2)) AS total_volume_ton,
+       (CAST(sum({_CPK}) AS DOUBLE) / 100.0) / NULLIF(count({_CPK}), 0) AS avg_cost_per_km,
+       CAST(count(*) FILTER (WHERE d.delay_hours = 0) AS DOUBLE) / count(*) AS on_time_share
+FROM deliveries d WHERE d.source IS NOT NULL AND d.destination IS NOT NULL
+GROUP BY d.source, d.destination
+"""
+
 COST_DISTANCE_POINTS_SQL = """
 SELECT delivery_id, distance_km, cost_usd, delay_hours FROM deliveries
 """

@@ -137,6 +137,10 @@ def best_routes(spark: SparkSession, source_dir: str) -> DataFrame:
     return logi.best_routes(_t(spark, source_dir, "deliveries"))
 
 
+def delivery_cost_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
+    return logi.delivery_cost_by_route(_t(spark, source_dir, "deliveries"))
+
+
 def cost_distance_points(spark: SparkSession, source_dir: str) -> DataFrame:
     return logi.cost_distance_points(_t(spark, source_dir, "deliveries"))
 

@@ -34,6 +34,7 @@ CASES = {
     "delay_boxplot": logistics.DELAY_BOXPLOT_SQL,
     "best_routes": logistics.BEST_ROUTES_SQL,
     "cost_distance_points": logistics.COST_DISTANCE_POINTS_SQL,
+    "delivery_cost_by_route": logistics.DELIVERY_COST_BY_ROUTE_SQL,
     "clean_production": cleaning.CLEAN_PRODUCTION_SQL,
     "daily_production": cleaning.DAILY_PRODUCTION_SQL,
     "trim_production": cleaning.TRIM_PRODUCTION_SQL,
