@@ -35,9 +35,19 @@ class FlowRun:
     imputed: DataFrame
     models: dict = field(default_factory=dict)
     _comparison: DataFrame | None = None
+    _scored: dict = field(default_factory=dict)
 
     def scored(self, name: str) -> DataFrame:
-        return fm.predict(self.models[name], self.imputed)
+        """Every feature row scored by one model, written once per run.
+
+        The hold-out metrics and the prediction mart both read this table,
+        so a large forest is applied to the rows only once.
+        """
+        if name not in self._scored:
+            self._scored[name] = materialize(
+                fm.predict(self.models[name], self.imputed).drop("features"), f"flow-scored-{name}"
+            )
+        return self._scored[name]
 
     def comparison(self) -> DataFrame:
         """Hold-out metrics of both models and the choice between them.
