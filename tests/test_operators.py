@@ -196,3 +196,31 @@ def test_typed_loading_and_source_views(spark, sf001):
     assert (row["prod_id"], row["date"], row["oil_ton"], row["downtime_hours"]) == (7, DAY + dt.timedelta(days=1), D("12.50"), None)
     register_sources(spark, sf001, ["wells"])
     assert spark.sql("SELECT count(*) FROM wells").first()[0] > 0
+
+
+def test_integrity_report_counts_planted_violations(spark):
+    from petrolake.operators.quality import integrity_check
+    from petrolake.schemas import SOURCE_SCHEMAS
+
+    empty = {name: spark.createDataFrame([], schema) for name, schema in SOURCE_SCHEMAS.items()}
+    wells = spark.createDataFrame(
+        [(1, "W-1", None, None, None, None, None), (1, "W-1b", None, None, None, None, None),
+         (2, "W-2", None, None, None, None, None)], WELLS)
+    prod = _prod(spark, [(1, DAY, D("1"), None, None, None), (9, DAY, D("1"), None, None, None),
+                         (None, DAY, D("1"), None, None, None)])
+    report = {(r["table_name"], r["rule"], r["column_name"]): r["violations"]
+              for r in integrity_check({**empty, "wells": wells, "production": prod}).collect()}
+    assert len(report) == 18
+    assert report[("wells", "primary_key", "well_id")] == 2  # both rows of the repeated key
+    assert report[("production", "foreign_key", "well_id")] == 1  # well 9; NULL is not checked
+    assert report[("production", "primary_key", "prod_id")] == 0
+    assert report[("pumps", "foreign_key", "well_id")] == 0
+
+
+def test_daily_rollups_skip_null_dates_and_sum_all_null_to_zero(spark):
+    rows = [(1, DAY, None, None, None, None), (1, DAY, None, D("12.00"), None, None)]
+    clean = cleaning.clean_production(_prod(spark, rows))
+    daily = cleaning.daily_production(clean.unionByName(clean.limit(1).withColumn("date", F.lit(None).cast("date"))))
+    out = daily.collect()
+    assert len(out) == 1
+    assert (out[0]["total_oil_ton"], out[0]["total_gas_m3"], out[0]["avg_downtime_ratio"]) == (0.0, 0.0, 0.25)
