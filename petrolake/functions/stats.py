@@ -31,7 +31,8 @@ def value_at_rank(
     rank: int,
     buckets: int = 4096,
     collect_limit: int = 100_000,
-) -> object:
+    with_next: bool = False,
+):
     """Exact value at 0-based ``rank`` among the sorted non-NULL values of a column.
 
     Distributed selection by range refinement: each pass counts the rows of
@@ -40,7 +41,11 @@ def value_at_rank(
     the bucket holding the rank. When the range holds at most
     ``collect_limit`` rows they are collected and sorted. Memory on the
     driver is bounded by those two limits whatever the table size; each pass
-    scans the input, so callers pass a checkpointed frame.
+    scans the input, so callers pass a materialised frame.
+
+    With ``with_next`` the value at ``rank + 1`` (or None past the end) is
+    returned too, from the same passes: it lies in the same bucket or is the
+    smallest value of the next non-empty one.
     """
     cur = df.select(F.col(column).alias("_v")).filter(F.col("_v").isNotNull())
     first = cur.agg(
@@ -52,13 +57,20 @@ def value_at_rank(
         raise ValueError(f"rank {rank} outside 0..{n - 1}")
     below = 0
     count = n
+    following = None  # value at rank + 1 when it lies beyond the current range
     vd = F.col("_v").cast("double")
+
+    def result(value, nxt):
+        return (value, nxt) if with_next else value
+
     while True:
         if count <= collect_limit:
             values = sorted(r["_v"] for r in cur.collect())
-            return values[rank - below]
+            i = rank - below
+            return result(values[i], values[i + 1] if i + 1 < len(values) else following)
         if lo == hi:
-            return cur.first()["_v"]
+            value = cur.first()["_v"]
+            return result(value, value if rank - below + 1 < count else following)
         width = (hi - lo) / buckets
         bucket = F.least(
             F.floor((vd - F.lit(lo)) / F.lit(width)).cast("int"), F.lit(buckets - 1)
@@ -69,13 +81,14 @@ def value_at_rank(
             .agg(F.count(F.lit(1)).alias("c"), F.min(vd).alias("lo"), F.max(vd).alias("hi"))
             .collect()
         )
-        for b, c, blo, bhi in counts:
+        for i, (b, c, blo, bhi) in enumerate(counts):
             if below + c > rank:
+                if below + c == rank + 1 and i + 1 < len(counts):
+                    following = counts[i + 1][2]
                 cur = cur.filter(bucket == F.lit(b))
                 lo, hi, count = blo, bhi, c
                 break
             below += c
-    # unreachable: the loop returns once the range is small enough
 
 
 def exact_quantile(df: DataFrame, column: str, p: float, n: int | None = None, **kw) -> float | None:
@@ -93,11 +106,10 @@ def exact_quantile(df: DataFrame, column: str, p: float, n: int | None = None, *
     pos = p * (n - 1)
     lower = int(pos)
     frac = pos - lower
-    v0 = float(value_at_rank(df, column, lower, **kw))
     if frac == 0 or lower + 1 >= n:
-        return v0
-    v1 = float(value_at_rank(df, column, lower + 1, **kw))
-    return (lower + 1 - pos) * v0 + (pos - lower) * v1
+        return float(value_at_rank(df, column, lower, **kw))
+    v0, v1 = value_at_rank(df, column, lower, with_next=True, **kw)
+    return (lower + 1 - pos) * float(v0) + (pos - lower) * float(v1)
 
 
 def _interpolate(sorted_values: list, p: float) -> float | None:

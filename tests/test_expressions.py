@@ -135,3 +135,14 @@ def test_exact_quantiles_both_paths_agree_with_numpy(spark, rows, p):
         want = None if not vals else float(np.quantile(np.array(vals, dtype=float), p))
         for got in (small[c], large[c]):
             assert (got is None and want is None) or got == pytest.approx(want, rel=1e-9, abs=1e-9)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.integers(-20, 20), min_size=2, max_size=40), st.data())
+def test_value_at_rank_returns_the_next_value_from_the_same_passes(spark, values, data):
+    rank = data.draw(st.integers(0, len(values) - 1))
+    df = spark.createDataFrame([(v,) for v in values], "x long")
+    ordered = sorted(values)
+    got = value_at_rank(df, "x", rank, buckets=3, collect_limit=2, with_next=True)
+    assert got[0] == ordered[rank]
+    assert got[1] == (ordered[rank + 1] if rank + 1 < len(values) else None)
