@@ -7,7 +7,6 @@ only a local session without one gets a fresh temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -76,12 +75,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the shared checkpoint root."""
+    """The path of a new, unique folder under the shared checkpoint root."""
     root = checkpoint_root(spark)
-    path = f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
