@@ -6,10 +6,12 @@ and the other tables, and returns a DataFrame over the whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petrolake.llm import contextual_pii, curve_shards, source_mix
+from petrolake.llm import byte_bpe, contextual_pii, curve_shards, piece_counts, source_mix
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -56,3 +58,42 @@ def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mixed.select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies"
     )
+
+
+def _vocabulary(spark: SparkSession, name: str, folder: str | None):
+    """A tokenizer file as a broadcast value; such files are a few MB at most."""
+    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+    with open(path, "rb") as file:
+        return spark.sparkContext.broadcast(file.read())
+
+
+def byte_bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Byte-level BPE ids of every document and the bytes decoded from them, as digests.
+
+    ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR.
+    """
+    ranks = _vocabulary(spark, "byte_bpe_50k.tiktoken", tokenizer_dir)
+    encoded = byte_bpe.encode_texts(_table(spark, sf_dir, "documents").select("doc_id", "text"), "text", ranks)
+    return encoded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        byte_bpe.ids_digest(F.col("token_ids")).alias("ids_sha256"),
+        F.sha2(byte_bpe.decode_column(F.col("token_ids"), ranks), 256).alias("decoded_sha256"),
+    )
+
+
+def document_token_counts(
+    spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None, limit: int = 4096
+) -> DataFrame:
+    """Tokens of every document under the 32k piece model, and whether they exceed a context of ``limit``.
+
+    ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR.
+    """
+    model = _vocabulary(spark, "piece_bpe_32k.model", tokenizer_dir)
+    counted = piece_counts.count_tokens(_table(spark, sf_dir, "documents").select("doc_id", "text"), "text", model)
+    return counted.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > limit).alias("over_limit"),
+    )
