@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,8 +19,10 @@ import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from petrolake.llm import overlap
+from petrolake.llm.batches import slices
 
 # The split pattern that the rank files are made for.
 SPLIT_PATTERN = (
@@ -47,29 +50,33 @@ def _id_lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
 
 
-def encode_column(text: Column, ranks) -> Column:
-    """Token ids (array of INT) of a text column; NULL counts as empty.
+def encode_column(docs: DataFrame, text_col: str, ranks) -> DataFrame:
+    """Replace a text column by ``token_ids`` (array of INT); NULL counts as empty.
 
     ``ranks`` is a broadcast variable with the content of a rank file.
     """
+    others = [c for c in docs.columns if c != text_col]
+    ids_type = T.ArrayType(T.IntegerType())
+    schema = T.StructType([*docs.select(*others).schema.fields, T.StructField("token_ids", ids_type)])
 
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(ranks.value)
-        for texts in batches:
-            yield _id_lists([encoding.encode_to_numpy(t.as_py() or "", disallowed_special=()) for t in texts])
+        for batch in slices(batches, text_col):
+            ids = [encoding.encode_to_numpy(t.as_py() or "", disallowed_special=()) for t in batch.column(text_col)]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in others), _id_lists(ids)], names=[*others, "token_ids"]
+            )
 
-    return encode(text)
+    return docs.mapInArrow(encode, schema)
 
 
 def decode_column(ids: Column, ranks) -> Column:
     """The bytes that token ids stand for."""
 
     @F.arrow_udf("binary")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def decode(lists: pa.Array) -> pa.Array:
         table = _token_bytes(ranks.value)
-        for lists in batches:
-            yield pa.array((b"".join(map(table.__getitem__, ids.values.tolist())) for ids in lists), pa.binary())
+        return pa.array((b"".join(map(table.__getitem__, x.values.tolist())) for x in lists), pa.binary())
 
     return decode(ids)
 
@@ -77,11 +84,13 @@ def decode_column(ids: Column, ranks) -> Column:
 def ids_digest(ids: Column) -> Column:
     """SHA-256, in lower-case hex, of ids written as little-endian unsigned 32-bit integers."""
 
-    @F.arrow_udf("binary")
-    def packed(lists: pa.Array) -> pa.Array:
-        return pa.array((x.values.to_numpy().astype("<u4").tobytes() for x in lists), pa.binary())
+    @F.arrow_udf("string")
+    def digest(lists: pa.Array) -> pa.Array:
+        return pa.array(
+            (hashlib.sha256(x.values.to_numpy().astype("<u4")).hexdigest() for x in lists), pa.string()
+        )
 
-    return F.sha2(packed(ids), 256)
+    return digest(ids)
 
 
 def _boundaries(pieces: DataFrame, shared: int) -> DataFrame:
@@ -115,7 +124,7 @@ def encode_texts(
     block: int = overlap.BLOCK_CHARS,
     shared: int = overlap.OVERLAP_CHARS,
 ) -> DataFrame:
-    """Add ``token_ids``, the byte-level BPE ids of every text.
+    """Replace the text column by ``token_ids``, the byte-level BPE ids of every text.
 
     A text longer than ``block`` code points is encoded in pieces by several
     tasks; the ids equal those of the whole text. NULL and empty texts have no
@@ -124,7 +133,7 @@ def encode_texts(
     """
     docs = docs.drop("token_ids")
     is_long = F.coalesce(F.length(text_col) > block, F.lit(False))
-    short = docs.filter(~is_long).withColumn("token_ids", encode_column(F.col(text_col), ranks))
+    short = encode_column(docs.filter(~is_long), text_col, ranks)
     long = docs.filter(is_long)
 
     def finish(pieces: DataFrame, cuts: DataFrame) -> DataFrame:
@@ -133,10 +142,10 @@ def encode_texts(
         return (
             pieces.join(cuts.select("key", "part", "cut_from", "cut_to"), ["key", "part"])
             .select("key", "part", F.substring("chunk", begin + 1, end - begin).alias("piece"))
-            .select("key", "part", encode_column(F.col("piece"), ranks).alias("ids"))
+            .transform(encode_column, "piece", ranks)
             .groupBy("key")
-            .agg(F.array_sort(F.collect_list(F.struct("part", "ids"))).alias("parts"))
-            .select("key", F.flatten("parts.ids").alias("token_ids"))
+            .agg(F.array_sort(F.collect_list(F.struct("part", "token_ids"))).alias("parts"))
+            .select("key", F.flatten("parts.token_ids").alias("token_ids"))
         )
 
     if long.isEmpty():
@@ -145,5 +154,5 @@ def encode_texts(
         long.select(F.col(text_col).alias("text")), _boundaries, finish, block, shared
     )
     encoded = encoded.withColumnRenamed("key", "_key")
-    long = long.join(encoded, overlap.text_key(F.col(text_col)) == F.col("_key")).select(*docs.columns, "token_ids")
+    long = long.join(encoded, overlap.text_key(F.col(text_col)) == F.col("_key")).select(*short.columns)
     return short.unionByName(long)
