@@ -4,16 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Texts handled at once, in bytes. What is derived from them is a few times larger.
 SLICE_BYTES = 4 * 1024 * 1024
 
 
+def parts(texts: pa.Array, most: int) -> Iterator[pa.Array]:
+    """Cut a text array into runs of rows that hold at most ``most`` bytes; a longer text stands alone."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
+        yield texts.slice(start, stop - start)
+        start = stop
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that ``column`` has about ``most`` bytes in each; a longer value stands alone."""
+    """Cut batches so that the texts of ``column`` hold at most ``most`` bytes, as ``parts`` does."""
     for batch in batches:
-        row_bytes = max(1, batch.column(column).nbytes // max(1, batch.num_rows))
-        step = max(1, most // row_bytes)
-        for start in range(0, batch.num_rows, step):
-            yield batch.slice(start, step)
+        start = 0
+        for part in parts(batch.column(column), most):
+            yield batch.slice(start, len(part))
+            start += len(part)

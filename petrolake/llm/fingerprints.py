@@ -14,12 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from petrolake.llm.batches import parts
 from petrolake.llm.shingles import BASE, mix, shingle_hashes
 
 BINS = 512
 BITS = 4
-# Texts handled at once; bounds the table of bins.
-TEXTS_AT_ONCE = 1024
+# Bytes of text handled at once; hashing takes some tens of bytes for each.
+BYTES_AT_ONCE = 1024 * 1024
+ROWS_AT_ONCE = 1024
 EMPTY = np.uint64(2**64 - 1)
 
 
@@ -60,9 +62,11 @@ def fingerprint(text: Column) -> Column:
     def pack(texts: pa.Array) -> pa.Array:
         digits = np.frombuffer(b"0123456789abcdef", np.uint8)
         packed = []
-        for start in range(0, len(texts), TEXTS_AT_ONCE):
-            rows = digits[sketch(texts.slice(start, TEXTS_AT_ONCE))]
-            packed.extend(row.tobytes().decode() for row in rows)
+        for part in parts(texts, BYTES_AT_ONCE):
+            # An empty text takes a row of bins too, so rows are bounded as well.
+            for start in range(0, len(part), ROWS_AT_ONCE):
+                rows = digits[sketch(part.slice(start, ROWS_AT_ONCE))]
+                packed.extend(row.tobytes().decode() for row in rows)
         return pa.array(packed, pa.string())
 
     return pack(text)
