@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petrolake.llm import byte_bpe, contextual_pii, curve_shards, piece_counts, source_mix
+from petrolake.llm import byte_bpe, contextual_pii, curve_shards, dart_minhash, piece_counts, source_mix
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -97,3 +97,8 @@ def document_token_counts(
         "n_tokens",
         (F.col("n_tokens") > limit).alias("over_limit"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Near-duplicate class of every document: five-word shingles, similarity 0.8 or more."""
+    return dart_minhash.near_duplicates(_table(spark, sf_dir, "documents"), "doc_id", "text")
