@@ -9,7 +9,7 @@ similarity, and the work depends on the number of darts, not on set size times
 signature length.
 
 Signatures are cut into bands. Documents that share a band are compared with
-the band's smallest member, then, across groups that are still apart, with each
+the band's most central member, then, across groups that are still apart, with each
 other. Links are decided on the exact similarity of the shingle sets.
 """
 
@@ -31,6 +31,10 @@ from petrolake.session import materialize
 # 24 bands of 6 coordinates find a pair of similarity 0.8 with probability 0.9993.
 BANDS = 24
 ROWS = 6
+# Coordinates kept to estimate a similarity before it is computed. An estimate of
+# a pair at the threshold falls short by MARGIN with a probability under 1e-6.
+MARKS = 96
+MARGIN = 0.2
 # Bytes of text signed at once.
 BYTES_AT_ONCE = 512 * 1024
 UNSET = np.uint64(2**64 - 1)
@@ -90,11 +94,25 @@ def signatures(hashes: np.ndarray, rows: np.ndarray, weights: np.ndarray, count:
 
 
 def _sign(docs: DataFrame, bands: int, rows: int, words: int) -> DataFrame:
-    """(id, key, bands) of every document; documents that share a band value are candidates."""
+    """(id, key, bands, marks) of every document.
+
+    Documents that share a band value are candidates. ``marks`` are the first
+    coordinates, each made distinct from the others, so that the size of an
+    intersection counts the coordinates that agree.
+    """
     schema = T.StructType(
-        [docs.schema["id"], T.StructField("key", T.StringType()), T.StructField("bands", T.ArrayType(T.LongType()))]
+        [
+            docs.schema["id"],
+            T.StructField("key", T.StringType()),
+            T.StructField("bands", T.ArrayType(T.LongType())),
+            T.StructField("marks", T.ArrayType(T.IntegerType())),
+        ]
     )
 
+    def lists(values: np.ndarray) -> pa.ListArray:
+        ends = pa.array(np.arange(0, values.size + 1, values.shape[1], dtype=np.int32))
+        return pa.ListArray.from_arrays(ends, pa.array(values.reshape(-1)))
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", BYTES_AT_ONCE):
             hashes, owners = shingle_hashes(batch.column("text"), words)
@@ -103,9 +121,12 @@ def _sign(docs: DataFrame, bands: int, rows: int, words: int) -> DataFrame:
             values = np.tile(np.arange(bands, dtype=np.uint64), (batch.num_rows, 1))
             for i in range(rows):
                 values = mix(values * np.uint64(BASE) + marks[:, i::rows])
-            ends = pa.array(np.arange(0, values.size + 1, bands, dtype=np.int32))
-            lists = pa.ListArray.from_arrays(ends, pa.array(values.reshape(-1).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("key"), lists], names=["id", "key", "bands"])
+            kept = marks[:, :MARKS].astype(np.uint64)
+            kept = mix(kept + np.arange(kept.shape[1], dtype=np.uint64) * np.uint64(2**32)) >> np.uint64(32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), batch.column("key"), lists(values.view(np.int64)), lists(kept.astype(np.uint32).view(np.int32))],
+                names=["id", "key", "bands", "marks"],
+            )
 
     return docs.select("id", "key", "text").mapInArrow(sign, schema)
 
@@ -127,20 +148,32 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("id", "text").mapInArrow(collect, schema)
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, threshold: float, words: int) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) whose shingle sets have a Jaccard similarity of at least ``threshold``."""
-    named = materialize(pairs.distinct(), "candidates")
-    members = named.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = materialize(shingle_sets(docs.join(members, "id", "left_semi"), words).dropDuplicates(["id"]), "shingles")
     both = F.size(F.array_intersect("of_a", "of_b"))
     return (
-        named.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
+        pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
         .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
         .filter(both >= threshold * (F.size("of_a") + F.size("of_b") - both))
         .select("a", "b")
     )
 
 
+def _central_members(in_bands: DataFrame) -> DataFrame:
+    """(band, centre) of every band with several members.
+
+    The centre is the member that meets the most others over all its bands: in
+    a group of edited copies this is the text closest to all of them.
+    """
+    sizes = in_bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    shared = in_bands.join(sizes, "band")
+    crowds = shared.groupBy("node").agg(F.sum("n").alias("crowd"))
+    return (
+        shared.select("band", "node").join(crowds, "node")
+        .groupBy("band").agg(F.max_by("node", F.struct("crowd", -F.col("node"))).alias("centre"))
+    )
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str,
@@ -165,14 +198,18 @@ def near_duplicates(
     source = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     known = source.filter("id is not null").withColumn("key", F.md5("text"))
     signed = materialize(_sign(known, bands, rows, words), "signatures")
-    nodes = signed.groupBy("key").agg(F.min("id").alias("node"), F.first("bands").alias("bands"))
+    nodes = signed.groupBy("key").agg(F.min("id").alias("node"), F.first("bands").alias("bands"), F.first("marks").alias("marks"))
     nodes = materialize(nodes, "distinct-texts")
 
     in_bands = nodes.select("node", F.explode("bands").alias("band"))
-    shared = in_bands.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least != most")
-    in_bands = materialize(in_bands.join(shared.select("band", "least"), "band"), "shared-bands")
-    first_pairs = in_bands.filter("node != least").select(F.col("node").alias("a"), F.col("least").alias("b"))
-    links = materialize(_similar(first_pairs, known, threshold, words), "links")
+    in_bands = materialize(in_bands.join(_central_members(in_bands), "band"), "shared-bands")
+    # The members grow with the corpus, so this join is never a broadcast.
+    members = in_bands.select(F.col("node").alias("id")).distinct().hint("merge")
+    sets = shingle_sets(known.join(members, "id", "left_semi"), words).dropDuplicates(["id"])
+    sets = materialize(sets, "shingles")
+    larger, smaller = F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")
+    first_pairs = materialize(in_bands.filter("node != centre").select(larger, smaller).distinct(), "pairs")
+    links = materialize(_similar(first_pairs, sets, threshold), "links")
     classes = connected_components(links)
 
     # Members of one band that are still in different classes are compared too.
@@ -184,13 +221,17 @@ def near_duplicates(
         .groupBy("band").agg(F.max_by("class", F.struct("n", "class")).alias("main"), F.count(F.lit(1)).alias("classes"))
         .filter("classes > 1").select("band", "main")
     )
-    placed = materialize(placed.join(mixed, "band"), "mixed-bands")
-    strays = placed.filter("class != main").select("band", F.col("node").alias("a"), F.col("class").alias("class_a"))
+    placed = materialize(placed.join(mixed, "band").join(nodes.select("node", "marks"), "node"), "mixed-bands")
+    strays = placed.filter("class != main").select(
+        "band", F.col("node").alias("a"), F.col("class").alias("class_a"), F.col("marks").alias("marks_a")
+    )
     apart = (F.col("class") != F.col("class_a")) & ((F.col("class") == F.col("main")) | (F.col("a") < F.col("node")))
-    late_pairs = strays.join(placed, "band").filter(apart).select("a", F.col("node").alias("b"))
-    tested = first_pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    late_pairs = late_pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().join(tested.distinct(), ["a", "b"], "left_anti")
-    late_links = materialize(_similar(late_pairs, known, threshold, words), "links")
+    agreeing = F.size(F.array_intersect("marks", "marks_a"))
+    apart = apart & (agreeing >= (threshold - MARGIN) * min(MARKS, bands * rows))
+    larger, smaller = F.greatest("a", "node").alias("a"), F.least("a", "node").alias("b")
+    late_pairs = strays.join(placed, "band").filter(apart).select(larger, smaller).distinct()
+    late_pairs = materialize(late_pairs.join(first_pairs, ["a", "b"], "left_anti"), "pairs")
+    late_links = materialize(_similar(late_pairs, sets, threshold), "links")
     if not late_links.isEmpty():
         classes = connected_components(links.unionByName(late_links))
 
