@@ -11,7 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petrolake.llm import byte_bpe, contextual_pii, curve_shards, dart_minhash, piece_counts, source_mix
+from petrolake.llm import (
+    byte_bpe,
+    contextual_pii,
+    curve_shards,
+    dart_minhash,
+    line_templates,
+    piece_counts,
+    source_mix,
+    vector_forest,
+)
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -102,3 +111,14 @@ def document_token_counts(
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate class of every document: five-word shingles, similarity 0.8 or more."""
     return dart_minhash.near_duplicates(_table(spark, sf_dir, "documents"), "doc_id", "text")
+
+
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier document has too."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    return line_templates.drop_recurring_lines(docs, "doc_id", "text")
+
+
+def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Embeddings of equal label with a cosine of 0.98 or more: links and components."""
+    return vector_forest.near_vectors(_table(spark, sf_dir, "embeddings"), "vec_id", "embedding", "label")
