@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petrolake.llm import (
@@ -16,12 +16,16 @@ from petrolake.llm import (
     contextual_pii,
     curve_shards,
     dart_minhash,
+    line_quality,
     line_templates,
     piece_counts,
     source_mix,
     vector_forest,
 )
 
+# Documents from this score on count as good.
+GOOD_SCORE = 0.7
+
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
@@ -69,7 +73,7 @@ def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def _vocabulary(spark: SparkSession, name: str, folder: str | None):
+def vocabulary(spark: SparkSession, name: str, folder: str | None = None):
     """A tokenizer file as a broadcast value; such files are a few MB at most."""
     path = os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
     with open(path, "rb") as file:
@@ -81,7 +85,7 @@ def byte_bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | N
 
     ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR.
     """
-    ranks = _vocabulary(spark, "byte_bpe_50k.tiktoken", tokenizer_dir)
+    ranks = vocabulary(spark, "byte_bpe_50k.tiktoken", tokenizer_dir)
     encoded = byte_bpe.encode_texts(_table(spark, sf_dir, "documents").select("doc_id", "text"), "text", ranks)
     return encoded.select(
         "doc_id",
@@ -98,7 +102,7 @@ def document_token_counts(
 
     ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR.
     """
-    model = _vocabulary(spark, "piece_bpe_32k.model", tokenizer_dir)
+    model = vocabulary(spark, "piece_bpe_32k.model", tokenizer_dir)
     counted = piece_counts.count_tokens(_table(spark, sf_dir, "documents").select("doc_id", "text"), "text", model)
     return counted.select(
         "doc_id",
@@ -122,3 +126,23 @@ def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Embeddings of equal label with a cosine of 0.98 or more: links and components."""
     return vector_forest.near_vectors(_table(spark, sf_dir, "embeddings"), "vec_id", "embedding", "label")
+
+
+def learnt_quality(spark: SparkSession, sf_dir: str) -> line_quality.LineField:
+    """The quality model, fitted on the labelled documents that are not held out."""
+    labels = _table(spark, sf_dir, "labels").select("doc_id", "quality").filter(~_held_out())
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    return line_quality.fit_on(docs.join(labels, "doc_id"), "text", "quality")
+
+
+def _held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality score of every document; a quarter of the ids is held out from fitting."""
+    docs = _table(spark, sf_dir, "documents")
+    scored = line_quality.score_documents(docs, "doc_id", "text", learnt_quality(spark, sf_dir))
+    return scored.select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
+    )

@@ -40,17 +40,22 @@ def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return joined, starts
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word in order, and the number of words of each text."""
-    data, starts = _bytes_of(texts)
+def hash_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Begin, end and hash of every word in an array of bytes."""
     space = (data == 32) | ((data >= 9) & (data <= 13))
     edges = np.flatnonzero(np.diff(np.concatenate([[True], space, [True]]).view(np.int8)))
     begin, end = edges[0::2], edges[1::2]
-    counts = np.diff(np.searchsorted(begin, starts))
     length = 1 << max(10, int(len(data)).bit_length())
     up, down = _powers(BASE, length), _powers(INVERSE, length)
     sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTE_CODES[data] * up[: len(data)], dtype=np.uint64)])
-    return mix((sums[end] - sums[begin]) * down[begin]), counts
+    return begin, end, mix((sums[end] - sums[begin]) * down[begin])
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word in order, and the number of words of each text."""
+    data, starts = _bytes_of(texts)
+    begin, _, hashes = hash_words(data)
+    return hashes, np.diff(np.searchsorted(begin, starts))
 
 
 def shingle_hashes(texts: pa.Array, words: int = 5) -> tuple[np.ndarray, np.ndarray]:
