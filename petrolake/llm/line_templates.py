@@ -33,9 +33,9 @@ def _lines(text: Column) -> Column:
 
 
 def _filed_lines(docs: DataFrame, depth: int, min_tokens: int) -> DataFrame:
-    """(id, at, leaf, form, tokens) of every line long enough; tokens are 16-bit hashes."""
+    """(id, at, leaf, form, tokens) of every line long enough; tokens are hashes."""
     masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", r"[^\s]*[0-9][^\s]*", "0")).otherwise(F.col("line"))
-    words = F.split(F.regexp_replace(F.trim(masked), r"\s{2,}|[\t\r]", " "), " ")
+    words = F.split(F.trim(masked), " ")
     return (
         docs.filter("id is not null")
         .select("id", F.posexplode(_lines(F.col("text"))).alias("at", "line"))
@@ -46,7 +46,7 @@ def _filed_lines(docs: DataFrame, depth: int, min_tokens: int) -> DataFrame:
             "at",
             F.xxhash64(F.size("words"), F.slice("words", 1, depth)).alias("leaf"),
             F.xxhash64("words").alias("form"),
-            F.transform("words", lambda w: (F.crc32(w) % 65536 - 32768).cast("smallint")).alias("tokens"),
+            F.transform("words", lambda w: F.hash(w)).alias("tokens"),
         )
     )
 
@@ -62,7 +62,7 @@ def _group_forms(forms: DataFrame, agreement: float) -> DataFrame:
             forms, templates = [], []
             for lines in batch.column("lines"):
                 names = lines.values.field("form").to_numpy()
-                tokens = np.array(lines.values.field("tokens").to_pylist(), np.int16)
+                tokens = np.array(lines.values.field("tokens").to_pylist(), np.int32)
                 template = names.copy()
                 left = np.arange(len(names))
                 while len(left) > 1:
