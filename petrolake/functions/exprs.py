@@ -88,6 +88,15 @@ def mean_of(c: str | Column) -> Column:
     return F.try_divide(F.sum(x).cast("double"), F.count(x).cast("double"))
 
 
+def varies(x: Column) -> Column:
+    """Aggregate: whether a column has two different values.
+
+    A computed deviation does not tell: merged over partitions, that of a
+    constant column can end up slightly above zero.
+    """
+    return F.coalesce(F.min(x) < F.max(x), F.lit(False))
+
+
 def guarded_corr(x: str | Column, y: str | Column) -> Column:
     """Pearson correlation over pairwise-complete rows.
 
@@ -99,7 +108,7 @@ def guarded_corr(x: str | Column, y: str | Column) -> Column:
     syy = F.regr_syy(yd, xd)
     sxy = F.regr_sxy(yd, xd)
     return F.when(
-        (F.regr_count(yd, xd) >= 2) & (sxx > 0) & (syy > 0),
+        varies(F.when(yd.isNotNull(), xd)) & varies(F.when(xd.isNotNull(), yd)) & (sxx > 0) & (syy > 0),
         sxy / F.sqrt(sxx * syy),
     )
 

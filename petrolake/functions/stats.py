@@ -30,7 +30,7 @@ def value_at_rank(
     column: str,
     rank: int,
     buckets: int = 4096,
-    collect_limit: int = 100_000,
+    collect_limit: int = 10_000,
     with_next: bool = False,
 ):
     """Exact value at 0-based ``rank`` among the sorted non-NULL values of a column.
@@ -112,35 +112,7 @@ def exact_quantile(df: DataFrame, column: str, p: float, n: int | None = None, *
     return (lower + 1 - pos) * float(v0) + (pos - lower) * float(v1)
 
 
-def _interpolate(sorted_values: list, p: float) -> float | None:
-    n = len(sorted_values)
-    if n == 0:
-        return None
-    pos = p * (n - 1)
-    lower = int(pos)
-    if pos == lower or lower + 1 >= n:
-        return float(sorted_values[lower])
-    v0, v1 = float(sorted_values[lower]), float(sorted_values[lower + 1])
-    return (lower + 1 - pos) * v0 + (pos - lower) * v1
-
-
-def exact_quantiles(
-    df: DataFrame, columns: list[str], p: float, collect_limit: int = 100_000, **kw
-) -> dict[str, float | None]:
-    """``exact_quantile`` of several columns with shared passes.
-
-    One aggregate counts every column; a table of at most ``collect_limit``
-    rows is then collected once for all columns, and larger ones go through
-    distributed rank selection column by column.
-    """
-    counts = df.agg(
-        F.count(F.lit(1)).alias("_rows"), *[F.count(F.col(c)).alias(c) for c in columns]
-    ).first()
-    if counts["_rows"] <= collect_limit:
-        rows = df.select(*columns).collect()
-        return {
-            c: _interpolate(sorted(r[c] for r in rows if r[c] is not None), p) for c in columns
-        }
-    return {
-        c: exact_quantile(df, c, p, n=counts[c], collect_limit=collect_limit, **kw) for c in columns
-    }
+def exact_quantiles(df: DataFrame, columns: list[str], p: float, **kw) -> dict[str, float | None]:
+    """``exact_quantile`` of several columns, counted in one pass."""
+    counts = df.agg(*[F.count(F.col(c)).alias(c) for c in columns]).first()
+    return {c: exact_quantile(df, c, p, n=counts[c], **kw) for c in columns}

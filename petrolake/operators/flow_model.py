@@ -22,7 +22,7 @@ from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from petrolake.functions.exprs import mean_of
+from petrolake.functions.exprs import mean_of, varies
 from petrolake.functions.stats import attach, exact_quantiles, value_at_rank
 from petrolake.schemas import FLOW_FEATURES, FLOW_LABEL
 from petrolake.session import spread, task_memory_mb
@@ -157,7 +157,11 @@ def _assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=[f"{f}_in" for f in FEATURES], outputCol="features", handleInvalid="keep")
 
 
-def training_rows(imputed: DataFrame, partitions: int = 8) -> DataFrame:
+# Training rows per task; the number of tasks follows the table.
+ROWS_PER_PARTITION = 100_000
+
+
+def training_rows(imputed: DataFrame) -> DataFrame:
     """Train-split rows with a label, laid out deterministically.
 
     Bootstrap sampling in MLlib draws per partition, so hash-partitioning on
@@ -167,6 +171,7 @@ def training_rows(imputed: DataFrame, partitions: int = 8) -> DataFrame:
     rows = imputed.filter((F.col("split") == "train") & F.col(FLOW_LABEL).isNotNull()).withColumn(
         "label", F.col(FLOW_LABEL).cast("double")
     )
+    partitions = 8 + rows.count() // ROWS_PER_PARTITION
     return rows.repartition(partitions, "well_id", "date").sortWithinPartitions(*KEYS)
 
 
@@ -241,7 +246,7 @@ def test_metrics(scored: DataFrame, model_name: str) -> DataFrame:
     return test.agg(
         F.avg(F.abs(F.col("error"))).alias("mae"),
         F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"),
-        F.when(sst > 0, F.lit(1.0) - sse / sst).alias("r2"),
+        F.when(varies(y) & (sst > 0), F.lit(1.0) - sse / sst).alias("r2"),
     ).select(F.lit(model_name).alias("model"), "mae", "rmse", "r2")
 
 

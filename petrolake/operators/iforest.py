@@ -9,12 +9,9 @@ unsuccessful binary-search-tree lookup among m points.
 
 How the work is laid out on Spark:
 
-* Sample: one hash of (seed, record_id) keeps a candidate pool of about
-  ``pool_factor * psi`` rows, a filter inside the scan. Each tree then takes
-  the psi pool rows with the smallest hash of (seed, tree, record_id). A
-  uniform subset of a uniform pool is a uniform sample of the table, and the
-  pool's size does not grow with the table, so the trees x rows expansion is
-  bounded.
+* Sample: each tree takes the psi rows of the whole table with the smallest
+  hash of (seed, tree, record_id). Rows are copied only for trees that are
+  likely to take them, so the copies do not grow with the table.
 * Fit: ``groupBy("tree").applyInPandas`` grows one tree per group with NumPy;
   a forest is at most trees x (2 psi - 1) nodes, which is collected and
   broadcast to the executors.
@@ -187,7 +184,6 @@ def fit_forest(
     trees: int = 100,
     sample_size: int = 256,
     seed: int = 42,
-    pool_factor: int = 100,
     n_rows: int | None = None,
 ) -> tuple[dict[str, np.ndarray], int]:
     """Fit the forest; returns packed node arrays and the per-tree sample size."""
@@ -196,37 +192,27 @@ def fit_forest(
         raise ValueError("cannot fit an isolation forest on no rows")
     psi = min(sample_size, n)
     max_depth = int(math.ceil(math.log2(psi))) if psi > 1 else 0
-    # Hash to [0, 1): the candidate pool is the rows below ``fraction``.
-    u = (F.xxhash64(F.lit(seed), F.col(key)).cast("double") / F.lit(2.0**64)) + F.lit(0.5)
-    fraction = min(1.0, pool_factor * psi / n)
-    pool = df.select(key, *features)
-    while fraction < 1.0:
-        candidate = pool.filter(u < F.lit(fraction))
-        if candidate.count() >= psi:
-            pool = candidate
-            break
-        fraction = min(1.0, fraction * 4)
-    # Each tree keeps the psi pool rows with the smallest hash of (seed, tree,
-    # key). A row is a candidate for tree t only when that hash falls below
-    # a cut-off expected to admit ~4 psi rows per tree, so the per-tree
-    # expansion is filtered before anything is shuffled; a tree that gets
-    # fewer than psi candidates is retried with all pool rows.
-    m = pool.count() if fraction < 1.0 else n
-    admit = min(1.0, 4.0 * psi / max(m, 1))
-    tree_hash = F.xxhash64(F.lit(seed), F.col("tree"), F.col(key))
-    tree_u = tree_hash.cast("double") / F.lit(2.0**64) + F.lit(0.5)
+    # Each tree takes the psi rows of the whole table with the smallest hash of
+    # (seed, tree, key). A row is copied only for the trees whose hash falls
+    # below a cut-off that admits about 4 psi rows per tree, so the number of
+    # copies does not depend on the table; if a tree gets fewer than psi rows,
+    # the cut-off is raised for all.
+    def tree_hash(tree):
+        return F.xxhash64(F.lit(seed), tree, F.col(key))
 
     def candidates(limit: float) -> DataFrame:
-        exploded = pool.select("*", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
-        if limit < 1.0:
-            exploded = exploded.filter(tree_u < F.lit(limit))
-        return exploded.withColumn("_h", tree_hash)
-
-    cand = candidates(admit)
-    if admit < 1.0:
-        short = cand.groupBy("tree").count().filter(F.col("count") < psi).count()
-        if short:
-            cand = candidates(1.0)
+        admitted = F.filter(
+            F.sequence(F.lit(0), F.lit(trees - 1)),
+            lambda t: tree_hash(t).cast("double") / F.lit(2.0**64) + F.lit(0.5) <= F.lit(limit),
+        )
+        rows = df.select(key, *features, F.explode(admitted).alias("tree"))
+        return rows.withColumn("_h", tree_hash(F.col("tree")))
+
+    limit = min(1.0, 4.0 * psi / n)
+    cand = materialize(candidates(limit), "iforest-candidates")
+    while limit < 1.0 and cand.groupBy("tree").count().filter(F.col("count") >= psi).count() < trees:
+        limit = min(1.0, limit * 4)
+        cand = materialize(candidates(limit), "iforest-candidates")
     sample = (
         cand.withColumn("_r", F.row_number().over(Window.partitionBy("tree").orderBy("_h", key)))
         .filter(F.col("_r") <= psi)

@@ -18,6 +18,7 @@ from petrolake.functions.exprs import (
     active_rows,
     equal_width_bin,
     guarded_corr,
+    varies,
     mean_of,
 )
 from petrolake.functions.stats import attach
@@ -167,9 +168,7 @@ def production_correlation(production: DataFrame, wells: DataFrame) -> DataFrame
     )
     oil = F.col("oil_ton").cast("double")
     stats = rows.agg(
-        F.when(
-            (F.count(oil) >= 2) & (F.var_pop(oil) > 0), F.lit(1.0)
-        ).alias("c_oil"),
+        F.when(varies(oil), F.lit(1.0)).alias("c_oil"),
         F.count(oil).alias("n_oil"),
         guarded_corr(oil, "temperature").alias("c_temp"),
         F.regr_count(F.col("temperature").cast("double"), oil).alias("n_temp"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from petrolake.functions.exprs import day_number, mean_of, round_half_even
+from petrolake.functions.exprs import day_number, mean_of, round_half_even, varies
 from petrolake.functions.stats import attach, exact_quantile
 from petrolake.operators.iforest import fit_forest, score_column
 from petrolake.session import materialize, spread
@@ -41,8 +41,8 @@ def sensor_stats(sensors: DataFrame, features: list[str] = FEATURES) -> dict[str
             for f in features
             for agg in (
                 F.avg(_fill(f, medians)).alias(f"_mu_{f}"),
-                F.stddev_pop(_fill(f, medians)).alias(f"_sp_{f}"),
-                F.stddev_samp(_fill(f, medians)).alias(f"_ss_{f}"),
+                F.when(varies(_fill(f, medians)), F.stddev_pop(_fill(f, medians))).otherwise(0.0).alias(f"_sp_{f}"),
+                F.when(varies(_fill(f, medians)), F.stddev_samp(_fill(f, medians))).otherwise(0.0).alias(f"_ss_{f}"),
             )
         ],
     ).first().asDict()

@@ -20,6 +20,7 @@ from petrolake.operators import quality
 from petrolake.plans import flow, refresh
 from petrolake.schemas import SOURCE_TABLES
 from petrolake.session import flow_model_dir, lake_root, materialize
+from petrolake.sources import lake
 from petrolake.sources.tables import read_table, read_tables
 
 
@@ -84,7 +85,10 @@ def oil_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def telemetry_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    return prod.telemetry_daily(_t(spark, source_dir, "well_telemetry"))
+    """Daily telemetry per well, written by date: a rerun replaces only the dates it holds."""
+    daily = materialize(prod.telemetry_daily(_t(spark, source_dir, "well_telemetry")), "telemetry-daily")
+    lake.write_date_partitioned(daily, f"{lake_root(spark)}/processed/telemetry_daily")
+    return daily
 
 
 def field_daily_production(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -158,7 +162,11 @@ def clean_production(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_production(spark: SparkSession, source_dir: str) -> DataFrame:
-    return clean.daily_production(clean.clean_production(_t(spark, source_dir, "production")))
+    """Daily production totals, written by date: a rerun replaces only the dates it holds."""
+    daily = clean.daily_production(clean.clean_production(_t(spark, source_dir, "production")))
+    daily = materialize(daily, "daily-production")
+    lake.write_date_partitioned(daily, f"{lake_root(spark)}/processed/daily_production")
+    return daily
 
 
 def trim_production(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -277,13 +285,15 @@ def flow_model_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _chosen_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     run = flow.prepare(spark, source_dir)
-    name = run.chosen_name()
-    flow.save_model(run, name, flow_model_dir(spark))
-    return flow.predictions(run, name)
+    return flow.predictions(run, run.chosen_name())
 
 
 def flow_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _chosen_predictions(spark, source_dir)
+    """The prediction mart; saves the model it was made with."""
+    run = flow.prepare(spark, source_dir)
+    name = run.chosen_name()
+    flow.save_model(run, name, flow_model_dir(spark))
+    return flow.predictions(run, name)
 
 
 def flow_model_metrics(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -105,7 +105,10 @@ def lake_root(spark: SparkSession) -> str:
     root = spark.conf.get(LAKE_ROOT_CONF, None)
     if root:
         return root.rstrip("/")
-    root = f"{checkpoint_root(spark)}/lake"
+    # Spark puts each session's checkpoints into a folder of its own below the
+    # configured one; the lake stays beside them, where later sessions look too.
+    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    root = f"{shared.rstrip('/')}/lake"
     spark.conf.set(LAKE_ROOT_CONF, root)
     return root
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from petrolake.functions.exprs import mean_of
+from petrolake.functions.exprs import mean_of, varies
 from petrolake.operators.production import finish_telemetry_daily
 from petrolake.schemas import SENSOR_FEATURES
 from petrolake.streaming.upsert import epoch_writer, read_latest
@@ -112,7 +112,7 @@ def zscore_baseline(sensors: DataFrame, baseline_end: str = "2025-10-01 00:00:00
             for f in features
             for agg in (
                 F.avg(F.col(f).cast("double")).alias(f"_mu_{f}"),
-                F.stddev_samp(F.col(f).cast("double")).alias(f"_ss_{f}"),
+                F.when(varies(F.col(f)), F.stddev_samp(F.col(f).cast("double"))).alias(f"_ss_{f}"),
             )
         ]
     )

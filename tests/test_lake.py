@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import shutil
 
 import pytest
@@ -55,7 +56,8 @@ def test_marts_publish_together_or_not_at_all(spark, tmp_dir):
 
 def test_snapshot_rejects_a_mistyped_column_before_writing(spark, tmp_dir, sf001):
     src = f"{tmp_dir}/src"
-    shutil.copytree(sf001, src, ignore=shutil.ignore_patterns("wells.parquet"))
+    os.makedirs(src)
+    shutil.copyfile(f"{sf001}/production.parquet", f"{src}/production.parquet")
     spark.createDataFrame([(1, "W", None, None, None, None, "active")],
                           "well_id int, name string, field_name string, region string, start_date date, "
                           "operator string, status string").write.parquet(f"{src}/wells.parquet")
