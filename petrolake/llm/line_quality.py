@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from petrolake.llm.batches import slices
+from petrolake.llm.batches import parts, slices
 from petrolake.llm.shingles import distinct, hash_words
 
 # Labelled documents the model is fitted on, chosen by hash among those of at
@@ -29,7 +29,7 @@ from petrolake.llm.shingles import distinct, hash_words
 FIT_DOCUMENTS = 4_000
 FIT_LINES = 64
 FIT_CHARS = 10_000
-BYTES_AT_ONCE = 1024 * 1024
+BYTES_AT_ONCE = 512 * 1024
 
 
 def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -138,7 +138,8 @@ def _document_score(good: np.ndarray, length: np.ndarray, counts: np.ndarray) ->
 
 def fit_field(texts: list[str], labels: np.ndarray, turns: int = 200) -> LineField:
     """Fit the field on whole documents with labels 0 (bad) and 1 (good)."""
-    x, length, counts = line_features(pa.array(texts, pa.string()))
+    described = [line_features(part) for part in parts(pa.array(texts, pa.string()), BYTES_AT_ONCE)]
+    x, length, counts = (np.concatenate(column) for column in zip(*described))
     document = np.repeat(np.arange(len(counts)), counts)
     truth = labels[document].astype(float)
     w = _logistic(x, truth)
