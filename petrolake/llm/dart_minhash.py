@@ -9,8 +9,9 @@ similarity, and the work depends on the number of darts, not on set size times
 signature length.
 
 Signatures are cut into bands. Documents that share a band are compared with
-the band's most central member, then, across groups that are still apart, with each
-other. Links are decided on the exact similarity of the shingle sets.
+the band's most central member. Where members are still in different classes
+afterwards, those that share one of their rarest shingles are compared too.
+Links are decided on the exact similarity of the shingle sets.
 """
 
 from __future__ import annotations
@@ -31,12 +32,10 @@ from petrolake.session import materialize
 # 24 bands of 6 coordinates find a pair of similarity 0.8 with probability 0.9993.
 BANDS = 24
 ROWS = 6
-# Coordinates kept to estimate a similarity before it is computed. An estimate of
-# a pair at the threshold falls short by MARGIN with a probability under 1e-6.
-MARKS = 96
-MARGIN = 0.2
 # Bytes of text signed at once.
 BYTES_AT_ONCE = 512 * 1024
+# Keeps bounds on set sizes from failing by an error of floating-point numbers.
+ROUNDING = 1e-6
 UNSET = np.uint64(2**64 - 1)
 
 
@@ -94,18 +93,12 @@ def signatures(hashes: np.ndarray, rows: np.ndarray, weights: np.ndarray, count:
 
 
 def _sign(docs: DataFrame, bands: int, rows: int, words: int) -> DataFrame:
-    """(id, key, bands, marks) of every document.
-
-    Documents that share a band value are candidates. ``marks`` are the first
-    coordinates, each made distinct from the others, so that the size of an
-    intersection counts the coordinates that agree.
-    """
+    """(id, key, bands) of every document; documents that share a band value are candidates."""
     schema = T.StructType(
         [
             docs.schema["id"],
             T.StructField("key", T.StringType()),
             T.StructField("bands", T.ArrayType(T.LongType())),
-            T.StructField("marks", T.ArrayType(T.IntegerType())),
         ]
     )
 
@@ -121,11 +114,8 @@ def _sign(docs: DataFrame, bands: int, rows: int, words: int) -> DataFrame:
             values = np.tile(np.arange(bands, dtype=np.uint64), (batch.num_rows, 1))
             for i in range(rows):
                 values = mix(values * np.uint64(BASE) + marks[:, i::rows])
-            kept = marks[:, :MARKS].astype(np.uint64)
-            kept = mix(kept + np.arange(kept.shape[1], dtype=np.uint64) * np.uint64(2**32)) >> np.uint64(32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("key"), lists(values.view(np.int64)), lists(kept.astype(np.uint32).view(np.int32))],
-                names=["id", "key", "bands", "marks"],
+                [batch.column("id"), batch.column("key"), lists(values.view(np.int64))], names=["id", "key", "bands"]
             )
 
     return docs.select("id", "key", "text").mapInArrow(sign, schema)
@@ -174,6 +164,51 @@ def _central_members(in_bands: DataFrame) -> DataFrame:
     )
 
 
+def _unsettled(in_bands: DataFrame, classes: DataFrame) -> DataFrame:
+    """(id, class) of documents that share a band with one of another class, the centre aside.
+
+    Everyone has been compared with the centre already.
+    """
+    placed = in_bands.filter("node != centre").join(classes, "node", "left")
+    placed = placed.select("band", "node", F.coalesce("component", "node").alias("class"))
+    mixed = placed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low != high")
+    return placed.join(mixed, "band").select(F.col("node").alias("id"), "class").distinct()
+
+
+def _pairs_by_rare_shingles(docs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of different classes that may reach ``threshold``; no pair that does is missing.
+
+    With the shingles of every set in one order, rarest first, similar sets
+    have their first common shingle near the start of both, since all others
+    they share must follow it. Copies with many edits of their own start with
+    shingles that nobody else has, so a large group of them makes few pairs.
+    """
+    docs = materialize(docs.join(sets, "id").withColumn("n", F.size("shingles")), "unsettled")
+    owned = docs.select("id", "class", "n", F.explode("shingles").alias("shingle"))
+    shared = owned.groupBy("shingle").agg(F.count(F.lit(1)).alias("owners")).filter("owners > 1")
+    ordered = (
+        owned.join(shared, "shingle").groupBy("id", "class", "n")
+        .agg(F.array_sort(F.collect_list(F.struct("owners", "shingle"))).alias("common"))
+    )
+    # Shingles without a second owner come first; they need no row of their own.
+    starts = (
+        ordered.select("id", "class", "n", (F.col("n") - F.size("common")).alias("own"), F.posexplode("common"))
+        .select("id", "class", "n", F.col("col.shingle").alias("shingle"), (F.col("n") - F.col("own") - F.col("pos")).alias("left"))
+        .filter(F.col("left") >= threshold * F.col("n") - ROUNDING)
+    )
+    starts = materialize(starts, "rare-shingles")
+    # Of two similar sets the smaller one has the tighter bound.
+    bound = threshold / (1 + threshold)
+    small = starts.filter(F.col("left") >= 2 * bound * F.col("n") - ROUNDING).alias("s")
+    fits = F.least("s.left", "l.left") >= bound * (F.col("s.n") + F.col("l.n")) - ROUNDING
+    return (
+        small.join(starts.alias("l"), "shingle")
+        .filter((F.col("s.n") <= F.col("l.n")) & (F.col("s.class") != F.col("l.class")) & fits)
+        .select(F.greatest("s.id", "l.id").alias("a"), F.least("s.id", "l.id").alias("b"))
+        .distinct()
+    )
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str,
@@ -198,7 +233,7 @@ def near_duplicates(
     source = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     known = source.filter("id is not null").withColumn("key", F.md5("text"))
     signed = materialize(_sign(known, bands, rows, words), "signatures")
-    nodes = signed.groupBy("key").agg(F.min("id").alias("node"), F.first("bands").alias("bands"), F.first("marks").alias("marks"))
+    nodes = signed.groupBy("key").agg(F.min("id").alias("node"), F.first("bands").alias("bands"))
     nodes = materialize(nodes, "distinct-texts")
 
     in_bands = nodes.select("node", F.explode("bands").alias("band"))
@@ -212,24 +247,7 @@ def near_duplicates(
     links = materialize(_similar(first_pairs, sets, threshold), "links")
     classes = connected_components(links)
 
-    # Members of one band that are still in different classes are compared too.
-    # Those outside the band's largest class are paired with the others, so a
-    # large class is never paired with itself.
-    placed = in_bands.join(classes, "node", "left").select("band", "node", F.coalesce("component", "node").alias("class"))
-    mixed = (
-        placed.groupBy("band", "class").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("band").agg(F.max_by("class", F.struct("n", "class")).alias("main"), F.count(F.lit(1)).alias("classes"))
-        .filter("classes > 1").select("band", "main")
-    )
-    placed = materialize(placed.join(mixed, "band").join(nodes.select("node", "marks"), "node"), "mixed-bands")
-    strays = placed.filter("class != main").select(
-        "band", F.col("node").alias("a"), F.col("class").alias("class_a"), F.col("marks").alias("marks_a")
-    )
-    apart = (F.col("class") != F.col("class_a")) & ((F.col("class") == F.col("main")) | (F.col("a") < F.col("node")))
-    agreeing = F.size(F.array_intersect("marks", "marks_a"))
-    apart = apart & (agreeing >= (threshold - MARGIN) * min(MARKS, bands * rows))
-    larger, smaller = F.greatest("a", "node").alias("a"), F.least("a", "node").alias("b")
-    late_pairs = strays.join(placed, "band").filter(apart).select(larger, smaller).distinct()
+    late_pairs = _pairs_by_rare_shingles(_unsettled(in_bands, classes), sets, threshold)
     late_pairs = materialize(late_pairs.join(first_pairs, ["a", "b"], "left_anti"), "pairs")
     late_links = materialize(_similar(late_pairs, sets, threshold), "links")
     if not late_links.isEmpty():

@@ -91,6 +91,17 @@ def test_near_duplicates_match_exact_similarity(spark):
     assert dart_minhash.near_duplicates(table(spark, ["a"]).limit(0), "id", "text").count() == 0
 
 
+def test_rare_shingles_lose_no_similar_pair(spark):
+    rng = random.Random(7)
+    sets = [rng.sample(range(60), rng.randint(40, 58)) for _ in range(60)] + [[1], [1], [1, 2, 3, 4], [1, 2, 3, 4, 5]]
+    rows = spark.createDataFrame(list(enumerate(sets)), "id long, shingles array<int>")
+    docs = rows.select("id", (F.col("id") % 50).alias("class"))
+    found = {(r["a"], r["b"]) for r in dart_minhash._pairs_by_rare_shingles(docs, rows, 0.8).collect()}
+    pairs = [(a, b) for a in range(len(sets)) for b in range(a) if a % 50 != b % 50]
+    similar = {(a, b) for a, b in pairs if 5 * len(set(sets[a]) & set(sets[b])) >= 4 * len(set(sets[a]) | set(sets[b]))}
+    assert len(similar) > 50 and similar <= found < set(pairs)
+
+
 def test_weighted_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(0)
     hashes = rng.integers(0, 2**62, 300).astype(np.uint64)
