@@ -9,6 +9,8 @@ partition.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -194,10 +196,13 @@ def attach_risk(flags: DataFrame, risk: DataFrame) -> DataFrame:
 
 
 def pre_failure_windows(
-    failures: DataFrame, sensors: DataFrame, hours: int = 24
+    failures: DataFrame,
+    sensors: DataFrame,
+    hours: int = 24,
+    measures: Sequence[str] = ("vibration", "temperature"),
 ) -> DataFrame:
     """Interval join: each failure with the same pump's readings in
-    [failure_date - hours, failure_date).
+    [failure_date - hours, failure_date), reduced to ``measures``.
 
     Joining on pump_id alone would pair every failure with every reading of
     its pump. Instead both sides get a day-bucket key: a reading carries the
@@ -219,7 +224,7 @@ def pre_failure_windows(
         ).alias("f_day"),
     )
     s = sensors.filter(F.col("pump_id").isNotNull() & F.col("timestamp").isNotNull()).select(
-        "pump_id", "timestamp", "vibration", "temperature", day_number("timestamp").alias("day")
+        "pump_id", "timestamp", *measures, day_number("timestamp").alias("day")
     )
     window_start = F.col("failure_date") - F.expr(f"INTERVAL {int(hours)} HOURS")
     return f.join(

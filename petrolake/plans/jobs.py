@@ -16,7 +16,7 @@ from petrolake.operators import flow_model as fm
 from petrolake.operators import logistics as logi
 from petrolake.operators import production as prod
 from petrolake.operators import reliability as rel
-from petrolake.operators import quality
+from petrolake.operators import quality, upkeep
 from petrolake.plans import flow, refresh
 from petrolake.schemas import SOURCE_TABLES
 from petrolake.session import flow_model_dir, lake_root, materialize
@@ -256,6 +256,30 @@ def approx_pumps_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
     return rel.approx_pumps_per_day(_t(spark, source_dir, "pump_sensors"))
 
 
+# --- maintenance ------------------------------------------------------------
+
+
+def telemetry_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return upkeep.telemetry_gaps(_t(spark, source_dir, "well_telemetry"))
+
+
+def pump_failure_rate_by_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return upkeep.pump_failure_rate_by_model(_t(spark, source_dir, "pumps"), _t(spark, source_dir, "pump_failures"))
+
+
+def failure_oil_loss(spark: SparkSession, source_dir: str) -> DataFrame:
+    return upkeep.failure_oil_loss(*(_t(spark, source_dir, t) for t in ("pump_failures", "pumps", "production")))
+
+
+def sensor_alarm_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return upkeep.sensor_alarm_causes(_t(spark, source_dir, "pump_sensors"))
+
+
+def failure_lead_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    flags = rel.scored_readings(_t(spark, source_dir, "pump_sensors"))
+    return upkeep.failure_lead_time(_t(spark, source_dir, "pump_failures"), flags)
+
+
 # --- flow-rate model --------------------------------------------------------
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from petrolake.operators import cleaning, flow_model, logistics, production, quality, reliability
+from petrolake.operators import cleaning, flow_model, logistics, production, quality, reliability, upkeep
 from petrolake.plans import jobs
 from tests.conftest import duck_for
 from tests.helpers import assert_same_rows
@@ -49,6 +49,9 @@ CASES = {
     "vibration_series": reliability.VIBRATION_SERIES_SQL,
     "monitored_pumps": reliability.MONITORED_PUMPS_SQL,
     "flow_features": flow_model.FLOW_FEATURES_SQL,
+    "telemetry_gaps": upkeep.TELEMETRY_GAPS_SQL,
+    "pump_failure_rate_by_model": upkeep.PUMP_FAILURE_RATE_BY_MODEL_SQL,
+    "failure_oil_loss": upkeep.FAILURE_OIL_LOSS_SQL,
     "integrity_check": quality.INTEGRITY_CHECK_SQL,
 }
 ORDERED = {"first_trimmed_days", "vibration_series", "best_wells", "worst_wells", "best_routes"}
