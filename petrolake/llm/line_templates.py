@@ -1,103 +1,186 @@
-"""Dropping lines that recur across documents, by a tree of line templates.
-
-As in a log parser with a tree of fixed depth, a line is filed by its number of
-tokens and its leading tokens. Tokens with digits count as variable fields.
-Lines in one leaf that agree on most of the remaining tokens share a template,
-and a template found in several documents is boilerplate: its first document
-keeps the line, the others lose it.
+"""Dropping lines that recur across documents, by templates of their words.
+
+Words with digits and words without letters are variable fields; the others
+are constant. Lines with the same constant words share a template, and so do
+lines whose constant words agree but for a few edits. A template found in
+several documents is boilerplate: its first document keeps the line, the
+others lose it.
+
+As in a log parser's tree, lines are filed before they are compared, but each
+under several keys: its leading words, its trailing words, and bands of minimum
+hashes over its word pairs. An edit, or a word gained or lost, changes some of
+the keys only. Under every key lines are compared with one leader, so the work
+grows with the number of lines, however many share a key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from petrolake.llm.batches import slices
+from petrolake.llm.components import connected_components
+from petrolake.llm.shingles import BASE, INVERSE, _powers, hash_words, mix
 from petrolake.session import materialize
 
-# Leading tokens that choose the leaf.
+# Constant words that have to agree before edits are allowed.
 DEPTH = 4
-# Shorter lines are too common in ordinary text to be boilerplate.
+# Lines with fewer constant words have no template.
 MIN_TOKENS = 5
-# Share of equal tokens from which two lines of a leaf have one template.
+# Share of equal words, beyond the first DEPTH, from which two lines have one template.
 AGREEMENT = 0.8
-# Distinct lines of a leaf that one task compares at once.
-LEAF_LINES = 1024
+# 6 bands of 3 minimum hashes find a line of 50 words with two edits with probability 0.996.
+BANDS = 6
+ROWS = 3
+BYTES_AT_ONCE = 1024 * 1024
+# Scripts written without spaces: every character counts as a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def _filed_lines(docs: DataFrame, depth: int, min_tokens: int) -> DataFrame:
-    """(id, at, leaf, form, tokens) of every line long enough; tokens are hashes."""
-    masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", r"[^\s]*[0-9][^\s]*", "0")).otherwise(F.col("line"))
-    words = F.split(F.trim(masked), " ")
-    return (
-        docs.filter("id is not null")
-        .select("id", F.posexplode(_lines(F.col("text"))).alias("at", "line"))
-        .select("id", "at", words.alias("words"))
-        .filter(F.size("words") >= min_tokens)
-        .select(
-            "id",
-            "at",
-            F.xxhash64(F.size("words"), F.slice("words", 1, depth)).alias("leaf"),
-            F.xxhash64("words").alias("form"),
-            F.transform("words", lambda w: F.hash(w)).alias("tokens"),
-        )
+def _run_hasher(hashes: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function from starts and lengths of runs of words to hashes of the runs."""
+    length = 1 << max(10, len(hashes).bit_length())
+    up, down = _powers(BASE, length), _powers(INVERSE, length)
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(hashes * up[: len(hashes)], dtype=np.uint64)])
+    return lambda start, size: mix((sums[start + size] - sums[start]) * down[start] + size.astype(np.uint64))
+
+
+def _keys(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The keys of lines of ``counts`` words each, one row per line."""
+    starts = np.cumsum(counts) - counts
+    pairs = mix(words * np.uint64(BASE) + np.roll(words, -1))
+    # The last word of a line has no next one.
+    last = starts + counts - 1
+    pairs[last] = pairs[last - 1]
+    keys = []
+    for band in range(BANDS):
+        key = np.full(len(counts), band, np.uint64)
+        for row in range(ROWS):
+            factor = mix(np.array([band * ROWS + row + 1], np.uint64)) | np.uint64(1)
+            key = mix(key * np.uint64(BASE) + np.minimum.reduceat(pairs * factor, starts))
+        keys.append(key)
+    # Between a quarter and half of the line, and equal for most neighbouring lengths.
+    part = 1 << np.log2(counts / 2).astype(np.int64)
+    run = _run_hasher(words)
+    return np.column_stack([*keys, run(starts, part), ~run(last + 1 - part, part)])
+
+
+def _file_texts(texts: pa.Array, depth: int, min_tokens: int, agreement: float) -> tuple[np.ndarray, list[pa.Array]]:
+    """The text that each filed line is from, and the columns at, form, keys and words."""
+    encoded = [UNSPACED.sub(r" \g<0> ", t.as_py() or "").encode() for t in texts]
+    data = np.frombuffer(b"\n".join([*encoded, b""]), np.uint8)
+    breaks = np.flatnonzero(data == 10)
+    first_line = np.searchsorted(breaks, np.cumsum([0, *(len(e) + 1 for e in encoded)])[:-1])
+    begin, _, hashes = hash_words(data)
+    line = np.searchsorted(breaks, begin)
+    # Bytes C2 and E2 begin punctuation and symbols.
+    letter = ((data | 32) >= 97) & ((data | 32) <= 122) | (data >= 0xC3) & (data != 0xE2)
+    digit = (data >= 48) & (data <= 57)
+    constant = np.zeros(0, bool)
+    if len(begin):
+        constant = np.logical_or.reduceat(letter, begin) & ~np.logical_or.reduceat(digit, begin)
+
+    words, counts = hashes[constant], np.bincount(line[constant], minlength=len(breaks))
+    forms = _run_hasher(words)(np.cumsum(counts) - counts, counts)
+    filed = np.flatnonzero(counts >= min_tokens)
+    # Shorter lines allow no edit, so they need no keys.
+    editable = counts - 1 - depth >= agreement * (counts - depth)
+    editable &= counts >= max(min_tokens, 2)
+    words = words[editable[line[constant]]]
+    keys = _keys(words, counts[editable]) if len(words) else np.zeros((0, BANDS + 2), np.uint64)
+
+    def ends(size: np.ndarray) -> np.ndarray:
+        return np.concatenate([[0], np.cumsum(np.where(editable, size, 0)[filed])]).astype(np.int32)
+
+    short_words = (words >> np.uint64(48)).astype("<u2")
+    owner = np.searchsorted(first_line, filed, side="right") - 1
+    return owner, [
+        pa.array((filed - first_line[owner]).astype(np.int32)),
+        pa.array(forms[filed].view(np.int64)),
+        pa.ListArray.from_arrays(pa.array(ends(np.full(len(counts), BANDS + 2))), pa.array(keys.reshape(-1).view(np.int64))),
+        pa.Array.from_buffers(pa.binary(), len(filed), [None, pa.py_buffer(ends(2 * counts)), pa.py_buffer(short_words)]),
+    ]
+
+
+def _filed_lines(docs: DataFrame, depth: int, min_tokens: int, agreement: float) -> DataFrame:
+    """(id, at, form, keys, words) of every line that may recur; words are 16-bit hashes."""
+    schema = T.StructType(
+        [
+            docs.schema["id"],
+            T.StructField("at", T.IntegerType()),
+            T.StructField("form", T.LongType()),
+            T.StructField("keys", T.ArrayType(T.LongType())),
+            T.StructField("words", T.BinaryType()),
+        ]
     )
 
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", BYTES_AT_ONCE):
+            owner, columns = _file_texts(batch.column("text"), depth, min_tokens, agreement)
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(owner)), *columns], names=schema.names)
+
+    return docs.filter("id is not null and text is not null").mapInArrow(file, schema)
+
+
+def common_words(a: bytes, b: bytes) -> int:
+    """Length of the longest common subsequence of two lists of 16-bit words."""
+    a, b = np.frombuffer(a, "<u2"), np.frombuffer(b, "<u2")
+    ends = 0
+    for _ in range(2):
+        # Equal words at the start, then at the end.
+        size = min(len(a), len(b))
+        differ = np.flatnonzero(a[:size] != b[:size])
+        same = int(differ[0]) if len(differ) else size
+        ends += same
+        a, b = a[same:][::-1], b[same:][::-1]
+    places: dict[int, int] = {}
+    for i, word in enumerate(a.tolist()):
+        places[word] = places.get(word, 0) | 1 << i
+    # One bit per word of a; a zero marks a step of the subsequence.
+    full = (1 << len(a)) - 1
+    row = full
+    for word in b.tolist():
+        hit = row & places.get(word, 0)
+        row = (row + hit | row - hit) & full
+    return ends + len(a) - row.bit_count()
+
+
+def _agreeing(pairs: DataFrame, depth: int, agreement: float) -> DataFrame:
+    """The pairs (form, leader) whose words agree in order, words gained or lost included."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            same = []
+            for a, b in zip(batch.column("words").to_pylist(), batch.column("of_leader").to_pylist()):
+                least = depth + agreement * (max(len(a), len(b)) // 2 - depth)
+                same.append(min(len(a), len(b)) // 2 >= least and common_words(a, b) >= least)
+            yield batch.select(["form", "leader"]).filter(pa.array(same, pa.bool_()))
 
-def _group_forms(forms: DataFrame, agreement: float) -> DataFrame:
-    """(form, template): the first line of the leaf that a line agrees with.
+    return pairs.select("form", "leader", "words", "of_leader").mapInArrow(compare, "form long, leader long")
 
-    ``forms`` has one row per part of a leaf, with a list of its lines.
-    """
 
-    def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            forms, templates = [], []
-            for lines in batch.column("lines"):
-                names = lines.values.field("form").to_numpy()
-                tokens = np.array(lines.values.field("tokens").to_pylist(), np.int32)
-                template = names.copy()
-                left = np.arange(len(names))
-                while len(left) > 1:
-                    same = (tokens[left] == tokens[left[0]]).mean(axis=1) >= agreement
-                    template[left[same]] = names[left[0]]
-                    left = left[~same]
-                forms.append(names)
-                templates.append(template)
-            if forms:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(forms)), pa.array(np.concatenate(templates))], names=["form", "template"]
-                )
-
-    return forms.select("lines").mapInArrow(group, "form long, template long")
-
-
-def line_templates(filed: DataFrame, agreement: float = AGREEMENT) -> DataFrame:
-    """(form, template) of the lines that share a leaf with a different line.
-
-    Large leaves are compared in parts first; then one line per template found
-    there stands for it in a second pass over the whole leaf.
-    """
-    mixed = filed.groupBy("leaf").agg(F.min("form").alias("low"), F.max("form").alias("high"), F.approx_count_distinct("form").alias("n"))
-    mixed = materialize(mixed.filter("low != high").select("leaf", "n"), "mixed-leaves")
-    distinct_lines = (
-        filed.join(mixed, "leaf").groupBy("leaf", "form").agg(F.first("tokens").alias("tokens"), F.first("n").alias("n"))
-    )
-    distinct_lines = materialize(distinct_lines, "leaf-lines")
-    listed = F.array_sort(F.collect_list(F.struct("form", "tokens"))).alias("lines")
-    part = F.pmod("form", F.ceil(F.col("n") / LEAF_LINES))
-    first = _group_forms(distinct_lines.groupBy("leaf", part.alias("part")).agg(listed), agreement)
-    first = materialize(first, "templates")
-    leaders = distinct_lines.filter(F.col("n") > LEAF_LINES).join(first.select(F.col("template").alias("form")).distinct(), "form", "left_semi")
-    second = _group_forms(leaders.groupBy("leaf").agg(listed), agreement).toDF("template", "merged")
-    return first.join(second, "template", "left").select("form", F.coalesce("merged", "template").alias("template"))
+def line_templates(filed: DataFrame, depth: int = DEPTH, agreement: float = AGREEMENT) -> DataFrame:
+    """(form, template) of the lines that share a template with a different line."""
+    keyed = filed.select("form", F.explode("keys").alias("key"))
+    leaders = keyed.groupBy("key").agg(F.min("form").alias("leader"), F.max("form").alias("high")).filter("leader != high")
+    pairs = keyed.join(leaders.select("key", "leader"), "key").filter("form != leader").select("form", "leader").distinct()
+    pairs = materialize(pairs, "line-pairs")
+    # The members grow with the corpus, so this join is never a broadcast.
+    members = pairs.select("form").union(pairs.select("leader")).distinct().hint("merge")
+    words = filed.select("form", "words").join(members, "form", "left_semi").dropDuplicates(["form"])
+    words = materialize(words, "line-words")
+    both = pairs.join(words, "form").join(words.toDF("leader", "of_leader"), "leader")
+    return connected_components(_agreeing(both, depth, agreement)).toDF("form", "template")
 
 
 def drop_recurring_lines(
@@ -108,13 +191,13 @@ def drop_recurring_lines(
     Returns ``docs`` with the text rewritten and ``dropped_lines``, the number
     of lines removed (an existing column of that name is replaced). Repeats
     inside one document stay, and so do lines of fewer than ``min_tokens``
-    tokens. NULL texts stay NULL; rows without an id are left as they are and
-    count for nothing; rows that repeat an id count as one document. A text
-    may end up empty. An empty table gives an empty result.
+    constant words. NULL texts stay NULL; rows without an id are left as they
+    are and count for nothing; rows that repeat an id count as one document. A
+    text may end up empty. An empty table gives an empty result.
     """
     slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    filed = materialize(_filed_lines(slim, depth, min_tokens), "lines")
-    named = filed.select("id", "at", "form").join(line_templates(filed, agreement), "form", "left")
+    filed = materialize(_filed_lines(slim, depth, min_tokens, agreement), "lines")
+    named = filed.select("id", "at", "form").join(line_templates(filed, depth, agreement), "form", "left")
     named = named.select("id", "at", F.coalesce("template", "form").alias("template"))
     recurring = named.groupBy("template").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first != last")
     dropped = (

@@ -116,6 +116,17 @@ def test_recurring_lines_stay_in_their_first_document(spark):
     assert [r["text"] for r in rows] == [texts[0], "something else is said over here", *texts[2:]]
 
 
+def kept_lines(spark, texts):
+    return [r["text"] for r in line_templates.drop_recurring_lines(table(spark, texts), "id", "text").orderBy("id").collect()]
+
+
+def test_lines_with_words_gained_lost_or_changed_recur(spark):
+    line = words(4, 60).split()
+    edited = [line[1:], [*line[:30], "more", *line[30:]], ["changed", *line[1:]], [*line[:2], "x", *line[2:50], "y", *line[51:]]]
+    texts = [" ".join(line), *[" ".join(e) for e in edited], words(5, 60)]
+    assert kept_lines(spark, texts) == [texts[0], "", "", "", "", texts[5]]
+
+
 def test_vectors_match_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(60, 16))
