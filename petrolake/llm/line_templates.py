@@ -4,7 +4,8 @@ Words with digits and words without letters are variable fields; the others
 are constant. Lines with the same constant words share a template, and so do
 lines whose constant words agree but for a few edits. A template found in
 several documents is boilerplate: its first document keeps the line, the
-others lose it.
+others lose it. Lines of few constant words are compared by exact form: alone,
+where more documents have to share them, and together with a neighbouring line.
 
 As in a log parser's tree, lines are filed before they are compared, but each
 under several keys: its leading words, its trailing words, and bands of minimum
@@ -33,6 +34,10 @@ from petrolake.session import materialize
 DEPTH = 4
 # Lines with fewer constant words have no template.
 MIN_TOKENS = 5
+# Documents that have to share such a line; two are enough for all others.
+SHORT_DOCS = 5
+# Bytes from which a line of a single word counts as long.
+LONG_WORD = 20
 # Share of equal words, beyond the first DEPTH, from which two lines have one template.
 AGREEMENT = 0.8
 # 6 bands of 3 minimum hashes find a line of 50 words with two edits with probability 0.996.
@@ -76,19 +81,20 @@ def _keys(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _file_texts(texts: pa.Array, depth: int, min_tokens: int, agreement: float) -> tuple[np.ndarray, list[pa.Array]]:
-    """The text that each filed line is from, and the columns at, form, keys and words."""
+    """The text that each filed line is from, and the columns at, form, needed, keys and words."""
     encoded = [UNSPACED.sub(r" \g<0> ", t.as_py() or "").encode() for t in texts]
     data = np.frombuffer(b"\n".join([*encoded, b""]), np.uint8)
     breaks = np.flatnonzero(data == 10)
     first_line = np.searchsorted(breaks, np.cumsum([0, *(len(e) + 1 for e in encoded)])[:-1])
-    begin, _, hashes = hash_words(data)
+    begin, end, hashes = hash_words(data)
     line = np.searchsorted(breaks, begin)
     # Bytes C2 and E2 begin punctuation and symbols.
     letter = ((data | 32) >= 97) & ((data | 32) <= 122) | (data >= 0xC3) & (data != 0xE2)
     digit = (data >= 48) & (data <= 57)
-    constant = np.zeros(0, bool)
+    lettered = constant = np.zeros(0, bool)
     if len(begin):
-        constant = np.logical_or.reduceat(letter, begin) & ~np.logical_or.reduceat(digit, begin)
+        lettered = np.logical_or.reduceat(letter, begin)
+        constant = lettered & ~np.logical_or.reduceat(digit, begin)
 
     words, counts = hashes[constant], np.bincount(line[constant], minlength=len(breaks))
     forms = _run_hasher(words)(np.cumsum(counts) - counts, counts)
@@ -99,26 +105,51 @@ def _file_texts(texts: pa.Array, depth: int, min_tokens: int, agreement: float)
     words = words[editable[line[constant]]]
     keys = _keys(words, counts[editable]) if len(words) else np.zeros((0, BANDS + 2), np.uint64)
 
+    sizes = np.bincount(line, minlength=len(breaks))
+    exact = _run_hasher(hashes)(np.cumsum(sizes) - sizes, sizes)
+    short = (sizes > 0) & (counts < min_tokens)
+    alone = np.flatnonzero(short & (np.bincount(line[lettered], minlength=len(breaks)) > 0))
+    long_word = (sizes == 1) & (np.bincount(line, end - begin, len(breaks)) >= LONG_WORD)
+    # Neighbours with enough constant words between them; blank lines do not part them.
+    filled = np.flatnonzero(sizes)
+    text = np.searchsorted(first_line, filled, side="right")
+    near = np.flatnonzero((text[1:] == text[:-1]) & (counts[filled[1:]] + counts[filled[:-1]] >= min_tokens))
+    before, after = filled[near], filled[near + 1]
+    both = mix(exact[before] * np.uint64(BASE) + exact[after])
+
+    rows = np.concatenate([filed, alone, before[short[before]], after[short[after]]])
+    forms = np.concatenate([forms[filed], ~exact[alone], both[short[before]], both[short[after]]])
+    needed = np.full(len(rows), 2, np.int32)
+    needed[len(filed) : len(filed) + len(alone)] = np.where(long_word[alone], 2, SHORT_DOCS)
+
     def ends(size: np.ndarray) -> np.ndarray:
-        return np.concatenate([[0], np.cumsum(np.where(editable, size, 0)[filed])]).astype(np.int32)
+        own = np.zeros(len(rows) + 1, np.int32)
+        own[1 : len(filed) + 1] = np.where(editable, size, 0)[filed]
+        return np.cumsum(own, dtype=np.int32)
 
     short_words = (words >> np.uint64(48)).astype("<u2")
-    owner = np.searchsorted(first_line, filed, side="right") - 1
+    owner = np.searchsorted(first_line, rows, side="right") - 1
     return owner, [
-        pa.array((filed - first_line[owner]).astype(np.int32)),
-        pa.array(forms[filed].view(np.int64)),
+        pa.array((rows - first_line[owner]).astype(np.int32)),
+        pa.array(forms.view(np.int64)),
+        pa.array(needed),
         pa.ListArray.from_arrays(pa.array(ends(np.full(len(counts), BANDS + 2))), pa.array(keys.reshape(-1).view(np.int64))),
-        pa.Array.from_buffers(pa.binary(), len(filed), [None, pa.py_buffer(ends(2 * counts)), pa.py_buffer(short_words)]),
+        pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends(2 * counts)), pa.py_buffer(short_words)]),
     ]
 
 
 def _filed_lines(docs: DataFrame, depth: int, min_tokens: int, agreement: float) -> DataFrame:
-    """(id, at, form, keys, words) of every line that may recur; words are 16-bit hashes."""
+    """(id, at, form, needed, keys, words) of every line that may recur; words are 16-bit hashes.
+
+    ``needed`` is the number of documents from which the form is boilerplate. A
+    short line has a row for each way in which it is compared.
+    """
     schema = T.StructType(
         [
             docs.schema["id"],
             T.StructField("at", T.IntegerType()),
             T.StructField("form", T.LongType()),
+            T.StructField("needed", T.IntegerType()),
             T.StructField("keys", T.ArrayType(T.LongType())),
             T.StructField("words", T.BinaryType()),
         ]
@@ -186,20 +217,25 @@ def line_templates(filed: DataFrame, depth: int = DEPTH, agreement: float = AGRE
 def drop_recurring_lines(
     docs: DataFrame, id_col: str, text_col: str, depth: int = DEPTH, min_tokens: int = MIN_TOKENS, agreement: float = AGREEMENT
 ) -> DataFrame:
-    """Remove lines whose template occurs in a document with a smaller id.
+    """Remove recurring lines from all documents but the one with the smallest id.
 
     Returns ``docs`` with the text rewritten and ``dropped_lines``, the number
-    of lines removed (an existing column of that name is replaced). Repeats
-    inside one document stay, and so do lines of fewer than ``min_tokens``
-    constant words. NULL texts stay NULL; rows without an id are left as they
-    are and count for nothing; rows that repeat an id count as one document. A
-    text may end up empty. An empty table gives an empty result.
+    of lines removed (an existing column of that name is replaced). A line of
+    fewer than ``min_tokens`` constant words recurs if ``SHORT_DOCS`` documents
+    have it, or two have it beside the same line. Repeats inside one document
+    stay. NULL texts stay NULL; rows without an id are left as they are and
+    count for nothing; rows that repeat an id count as one document. A text may
+    end up empty. An empty table gives an empty result.
     """
     slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     filed = materialize(_filed_lines(slim, depth, min_tokens, agreement), "lines")
-    named = filed.select("id", "at", "form").join(line_templates(filed, depth, agreement), "form", "left")
-    named = named.select("id", "at", F.coalesce("template", "form").alias("template"))
-    recurring = named.groupBy("template").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first != last")
+    named = filed.select("id", "at", "form", "needed").join(line_templates(filed, depth, agreement), "form", "left")
+    named = named.select("id", "at", "needed", F.coalesce("template", "form").alias("template"))
+    recurring = (
+        named.groupBy("template")
+        .agg(F.min("id").alias("first"), F.count_distinct("id").alias("documents"), F.min("needed").alias("needed"))
+        .filter("documents >= needed")
+    )
     dropped = (
         named.join(recurring.select("template", "first"), "template").filter("id != first")
         .groupBy("id").agg(F.collect_set("at").alias("_dropped"))

@@ -127,6 +127,18 @@ def test_lines_with_words_gained_lost_or_changed_recur(spark):
     assert kept_lines(spark, texts) == [texts[0], "", "", "", "", texts[5]]
 
 
+def test_short_lines_recur_in_many_documents_or_beside_the_same_line(spark):
+    own = [words(20 + i, 12) for i in range(6)]
+    common = [f"{line}\nRead more" for line in own]
+    assert kept_lines(spark, common) == [common[0], *own[1:]]
+    assert kept_lines(spark, common[:4]) == common[:4]
+    copied = [f"The end.\n\n{own[0]}\n7", f"The end.\n\n{own[0]}\n7\n{own[1]}", f"The end.\n{own[2]}"]
+    assert kept_lines(spark, copied) == [copied[0], f"\n{own[1]}", copied[2]]
+    # Made-up sentences in a script without spaces; the second differs in one character.
+    unspaced = ["本网站的所有内容均受版权保护请勿转载", "本网站的所有内容均受版权保护请勿传载", "今天的天气很好我们一起去公园散步吧"]
+    assert kept_lines(spark, unspaced) == [unspaced[0], "", unspaced[2]]
+
+
 def test_vectors_match_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(60, 16))
