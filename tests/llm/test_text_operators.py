@@ -139,6 +139,11 @@ def test_short_lines_recur_in_many_documents_or_beside_the_same_line(spark):
     assert kept_lines(spark, unspaced) == [unspaced[0], "", unspaced[2]]
 
 
+def test_unrelated_lines_of_one_shape_stay(spark):
+    texts = ["12 7.5 30 41 5 66", "9 8 7 6 5 4", "| 1 | 2 | 3 | 4 | 5 |", "| 6 | 7 | 8 | 9 | 0 |", "the price of oil rose", "the price of oil fell"]
+    assert kept_lines(spark, texts) == texts
+
+
 def test_vectors_match_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(60, 16))
