@@ -6,7 +6,8 @@ of a seed. Words and values form a graph, scored in turns: a context is
 trusted by the share of identifiers behind it that are trusted, and an
 identifier by the contexts that lead to it. Contexts that end up with high
 confidence then reveal identifiers which the fixed patterns miss, such as a
-phone number without a country code or an address written with "(at)".
+phone number without a country code or an address written with "(at)". In a
+list, the words in front of the first identifier also count for the others.
 
 Everything is built from DataFrame functions. Only the found values and their
 contexts are moved between tasks, never the texts.
@@ -14,6 +15,7 @@ contexts are moved between tasks, never the texts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -47,25 +49,30 @@ MARK = "\x01"
 CONTEXT_CHARS = 60
 
 
-def _running_total(lengths: Column) -> Column:
-    """Prefix sums of an array, by doubling strides, so long arrays stay cheap."""
-    strides = F.sequence(F.lit(0), F.ceil(F.log2(F.size(lengths).cast("double") + 1)).cast("int"))
+# Words between two identifiers of one list, at most.
+LIST_WORDS = 2
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Prefix sums or maxima of an array from 0 on, by doubling strides, so long arrays stay cheap."""
+    strides = F.sequence(F.lit(0), F.ceil(F.log2(F.size(values).cast("double") + 1)).cast("int"))
     return F.aggregate(
         strides,
-        lengths,
+        values,
         lambda sums, k: F.transform(
             sums,
-            lambda x, i: x + F.coalesce(F.get(sums, i - F.call_function("shiftleft", F.lit(1), k)), F.lit(0)),
+            lambda x, i: combine(x, F.coalesce(F.get(sums, i - F.call_function("shiftleft", F.lit(1), k)), F.lit(0))),
         ),
     )
 
 
 def _with_matches(df: DataFrame, text: str, patterns: dict[str, str], triggers: dict[str, str]) -> DataFrame:
-    """Add, per pattern, an array of (start, end, value, before) for its matches.
+    """Add, per pattern, an array of (start, end, value, before, listed) for its matches.
 
     Matches are the leftmost non-overlapping ones; positions count code points
     and ends are exclusive. One pass marks the matches in the text, and the
     text is split at the marks, so pieces alternate between gaps and matches.
+    ``listed`` is the text in front of the list that a match continues.
     """
     pieces = {
         f"_{name}_pieces": F.when(
@@ -75,11 +82,18 @@ def _with_matches(df: DataFrame, text: str, patterns: dict[str, str], triggers:
     }
     df = df.withColumns(pieces)
     df = df.withColumns(
-        {f"_{n}_ends": _running_total(F.transform(f"_{n}_pieces", lambda p: F.length(p))) for n in patterns}
+        {f"_{n}_ends": _running(F.transform(f"_{n}_pieces", lambda p: F.length(p)), lambda a, b: a + b) for n in patterns}
     )
 
+    def opens_list(gap: Column, i: Column) -> Column:
+        near = (F.length(gap) <= CONTEXT_CHARS) & (F.regexp_count(gap, F.lit(r"\p{L}[^\s]*")) <= LIST_WORDS)
+        return F.when((i % 2 == 0) & ~near, i).otherwise(F.lit(0))
+
+    # The gap in front of the first match of the list that each piece belongs to.
+    df = df.withColumns({f"_{n}_heads": _running(F.transform(f"_{n}_pieces", opens_list), F.greatest) for n in patterns})
+
     def found(name: str) -> Column:
-        parts, ends = F.col(f"_{name}_pieces"), F.col(f"_{name}_ends")
+        parts, ends, heads = (F.col(f"_{name}_{part}") for part in ("pieces", "ends", "heads"))
         places = F.when(F.size(parts) > 1, F.sequence(F.lit(1), F.size(parts) - 2, F.lit(2)))
         spans = F.transform(
             F.coalesce(places, F.array().cast("array<int>")),
@@ -88,12 +102,13 @@ def _with_matches(df: DataFrame, text: str, patterns: dict[str, str], triggers:
                 F.get(ends, i).alias("end"),
                 F.get(parts, i).alias("value"),
                 F.right(F.get(parts, i - 1), F.lit(CONTEXT_CHARS)).alias("before"),
+                F.when(F.get(heads, i) < i - 1, F.right(F.get(parts, F.get(heads, i)), F.lit(CONTEXT_CHARS))).alias("listed"),
             ),
         )
         return spans
 
     return df.withColumns({name: found(name) for name in patterns}).drop(
-        *pieces, *[f"_{n}_ends" for n in patterns]
+        *pieces, *[f"_{n}_{part}" for n in patterns for part in ("ends", "heads")]
     )
 
 
@@ -125,9 +140,14 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _words(gap: Column) -> Column:
+    """The words of a gap; the plus sign of a number behind it is none."""
+    return F.regexp_extract_all(F.rtrim(gap, F.lit("+")), F.lit(r"[^\s]+"), F.lit(0))
+
+
 def _context(before: Column) -> Column:
     """The last two words in front of a match, in lower case; NULL with fewer."""
-    words = F.regexp_extract_all(F.lower(before), F.lit(r"[^\s]+"), F.lit(0))
+    words = _words(F.lower(before))
     return F.when(F.size(words) >= 2, F.array_join(F.slice(words, -2, 2), " "))
 
 
@@ -206,7 +226,7 @@ def find_personal_data(
                 s["end"].alias("end"),
                 F.lit(FAMILY[kind] if kind else column).alias("family"),
                 F.regexp_replace(F.lower(s["value"]), r"[\s()]", "").alias("value"),
-                _context(s["before"]).alias("context"),
+                F.array_compact(F.array_distinct(F.array(_context(s["before"]), _context(s["listed"])))).alias("contexts"),
             ),
         )
 
@@ -221,28 +241,29 @@ def find_personal_data(
         "loose",
         F.filter(
             "loose",
-            lambda s: s["context"].isNotNull()
+            lambda s: (F.size(s["contexts"]) > 0)
             & ~F.exists("seeds", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])),
         ),
     )
     spotted = materialize(spotted, "pii-spans")
 
     with_context = [
-        spotted.select(F.explode(c).alias("s")).select("s.context", "s.family", "s.value", "s.kind").filter("context is not null")
+        spotted.select(F.explode(c).alias("s")).select(F.explode("s.contexts").alias("context"), "s.family", "s.value", "s.kind")
         for c in ("seeds", "loose")
     ]
     contexts = score_contexts(reduce(DataFrame.unionByName, with_context), turns)
-    # One kind per context: the most trusted, then the first in order.
+    # One kind per context and per span: the most trusted, then the first in order.
     trusted = (
         contexts.filter((F.col("seeds") >= min_seeds) & (F.col("confidence") >= min_confidence))
         .groupBy("context", "family")
         .agg(F.max(F.struct("confidence", -F.col("kind"))).alias("best"))
-        .select("context", "family", (-F.col("best")["col2"]).alias("kind"))
     )
     added = (
         spotted.select("_id", "_version", F.explode("loose").alias("s"))
-        .select("_id", "_version", "s.start", "s.end", "s.context", "s.family")
+        .select("_id", "_version", "s.start", "s.end", F.explode("s.contexts").alias("context"), "s.family")
         .join(trusted, ["context", "family"])
+        .groupBy("_id", "_version", "start", "end")
+        .agg((-F.max("best")["col2"]).alias("kind"))
         .groupBy("_id", "_version")
         .agg(F.array_sort(F.collect_set(F.struct("start", "kind", "end"))).alias("found"))
         .withColumnsRenamed({"_id": "_of", "_version": "_of_version"})

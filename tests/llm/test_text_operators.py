@@ -73,6 +73,14 @@ def test_personal_data_by_pattern_and_context(spark):
     assert sum(len(r["found"]) for r in rows) == 1
 
 
+def test_identifiers_in_a_list_share_its_context(spark):
+    # Invented numbers.
+    seeds = [f"please call me on +1 (555) 010-{1000 + i} soon" for i in range(12)]
+    lists = ["call me on 555 010 2222 or 555 010 3333, or else 555 010 4444", "call me on +1 555 010 5555 or 555 010 6666"]
+    rows = contextual_pii.find_personal_data(table(spark, [*seeds, *lists]), "id", "text").orderBy("id").collect()
+    assert [[s["start"] for s in r["found"]] for r in rows[12:]] == [[11, 27, 49], [30]]
+
+
 def test_fingerprints_estimate_shared_shingles(spark):
     a, b = words(1, 400), words(2, 400)
     half = " ".join([*a.split()[:300], *b.split()[:100]])
