@@ -20,11 +20,17 @@ from petrolake.llm import (
     line_templates,
     piece_counts,
     source_mix,
+    token_alignment,
+    token_files,
+    tree_search,
     vector_forest,
 )
+from petrolake.session import scratch_dir
 
 # Documents from this score on count as good.
 GOOD_SCORE = 0.7
+# The id that closes every document in token files.
+END_OF_DOCUMENT = 1
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -146,3 +152,36 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
     )
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that rank highest for every benchmark item."""
+    return tree_search.rank_documents(
+        _table(spark, sf_dir, "documents"), "doc_id", "text", _table(spark, sf_dir, "benchmark"), "item_id", "text"
+    )
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer align in every document.
+
+    ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR.
+    """
+    return token_alignment.align_tokens(
+        _table(spark, sf_dir, "documents").select("doc_id", "text"),
+        "text",
+        vocabulary(spark, "byte_bpe_50k.json", tokenizer_dir),
+        vocabulary(spark, "piece_bpe_32k.model", tokenizer_dir),
+    )
+
+
+def stored_tokens(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to compact files; report what the files hold.
+
+    ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR.
+    """
+    tokenizer = vocabulary(spark, "word_bpe_49k.json", tokenizer_dir)
+    folder = scratch_dir(spark, "token-files")
+    token_files.write_tokens(_table(spark, sf_dir, "documents"), "doc_id", "text", tokenizer, END_OF_DOCUMENT, folder)
+    return token_files.read_tokens(spark, folder).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", token_files.ids_crc32(F.col("token_ids")).alias("ids_crc32")
+    )
