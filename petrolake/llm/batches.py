@@ -12,17 +12,23 @@ import pyarrow.compute as pc
 SLICE_BYTES = 4 * 1024 * 1024
 
 
-def parts(texts: pa.Array, most: int) -> Iterator[pa.Array]:
-    """Cut a text array into runs of rows that hold at most ``most`` bytes; a longer text stands alone."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+def runs(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Cut rows into runs (start, stop) whose sizes add up to at most ``most``; a larger row stands alone."""
+    ends = np.cumsum(sizes, dtype=np.int64)
     start = 0
-    while start < len(texts):
+    while start < len(sizes):
         before = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
-        yield texts.slice(start, stop - start)
+        yield start, stop
         start = stop
 
 
+def parts(texts: pa.Array, most: int) -> Iterator[pa.Array]:
+    """Cut a text array into runs of rows that hold at most ``most`` bytes; a longer text stands alone."""
+    for start, stop in runs(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), most):
+        yield texts.slice(start, stop - start)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of ``column`` hold at most ``most`` bytes, as ``parts`` does."""
     for batch in batches:

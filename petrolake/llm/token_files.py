@@ -14,23 +14,29 @@ before the document), ``n_tokens``, ``control`` and ``data``, and with
 from __future__ import annotations
 
 import functools
+import json
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from petrolake.llm.batches import parts
-from petrolake.llm.words import flat, number_words, take
+from petrolake.llm.batches import SLICE_BYTES, parts, runs
+from petrolake.llm.words import flat, take
 from petrolake.session import materialize, spread
 
 # Distinct words and parts of words whose ids a worker remembers.
 REMEMBERED = 200_000
+# Ids written at once.
+SLICE_IDS = 1 << 20
 # Bytes of each of the four numbers that a control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
@@ -55,37 +61,41 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
 
 
 @functools.lru_cache(maxsize=2)
-def word_encoder(content: bytes) -> Callable[[str], list[int]]:
+def word_encoder(content: bytes) -> Callable[[str], tuple[int, ...]]:
     """A function that gives the ids of a word under a tokenizer that drops white space."""
     tokenizer = Tokenizer.from_str(content.decode())
-    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    special = re.compile("|".join(re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()))
+    pattern = regex.compile(json.loads(content)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
     if tokenizer.encode(" a \n a ", add_special_tokens=False).ids != tokenizer.encode("a", add_special_tokens=False).ids * 2:
         raise ValueError("the tokenizer has tokens for white space")
 
     @functools.lru_cache(maxsize=REMEMBERED)
-    def part_ids(part: str) -> list[int]:
-        return [token.id for token in tokenizer.model.tokenize(part)]
+    def part_ids(part: str) -> tuple[int, ...]:
+        return tuple([token.id for token in tokenizer.model.tokenize(part)])
 
     @functools.lru_cache(maxsize=REMEMBERED)
-    def ids(word: str) -> list[int]:
-        if any(token in word for token in special):
-            return tokenizer.encode(word, add_special_tokens=False).ids
-        split = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(word))
-        return [i for part, _ in split for i in part_ids(part)]
+    def ids(word: str) -> tuple[int, ...]:
+        if special.search(word):
+            return tuple(tokenizer.encode(word, add_special_tokens=False).ids)
+        # Plain ASCII needs no more than lower case and the split, which Python does faster.
+        if word.isascii() and word.isprintable():
+            parts = pattern.findall(word.lower())
+        else:
+            parts = [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(word))]
+        return part_ids(parts[0]) if len(parts) == 1 else tuple([i for part in parts for i in part_ids(part)])
 
     return ids
 
 
-def _words(text: str | None) -> list[str]:
-    return text.replace("\n", " ").split(" ") if text else []
-
-
-def encode_words(texts: pa.Array, ids: Callable[[str], list[int]], end_id: int) -> pa.ListArray:
+def encode_words(texts: pa.Array, ids: Callable[[str], tuple[int, ...]], end_id: int) -> pa.ListArray:
     """Ids of every text, followed by ``end_id``."""
-    names, codes, sizes = number_words([*_words(text), None] for text in texts.to_pylist())
-    values, lengths = flat([[end_id] if name is None else ids(name) for name in names], np.int32)
-    ends = np.concatenate([[0], np.cumsum(lengths[codes])])[np.concatenate([[0], np.cumsum(sizes)])]
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values[take(lengths, codes)]))
+    words = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+    distinct = words.flatten().dictionary_encode()
+    values, lengths = flat([ids(word) for word in distinct.dictionary.to_pylist()], np.int32)
+    codes = distinct.indices.to_numpy()
+    ends = np.concatenate([[0], np.cumsum(lengths[codes])])[np.concatenate([[0], np.cumsum(words.value_lengths())])]
+    closed = np.insert(values[take(lengths, codes)], ends[1:], end_id)
+    return pa.ListArray.from_arrays(pa.array(ends + np.arange(len(ends)), pa.int32()), pa.array(closed))
 
 
 def encode_column(text: Column, tokenizer, end_id: int) -> Column:
@@ -95,7 +105,7 @@ def encode_column(text: Column, tokenizer, end_id: int) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ids = word_encoder(tokenizer.value)
         for texts in batches:
-            yield pa.concat_arrays([encode_words(part, ids, end_id) for part in parts(texts, most=4 << 20)])
+            yield pa.concat_arrays([encode_words(part, ids, end_id) for part in parts(texts, SLICE_BYTES)])
 
     return encode(text)
 
@@ -120,7 +130,12 @@ def write_tokens(docs: DataFrame, id_col: str, text_col: str, tokenizer, end_id:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place, part = 0, TaskContext.get().partitionId()
-        for batch in batches:
+        pieces = (
+            batch.slice(start, stop - start)
+            for batch in batches
+            for start, stop in runs(batch.column("ids").value_lengths().to_numpy(), SLICE_IDS)
+        )
+        for batch in pieces:
             lists = batch.column("ids")
             sizes = lists.value_lengths().to_numpy()
             numbers = known.value[np.searchsorted(sorted_ids.value, lists.flatten().to_numpy())]
@@ -137,7 +152,7 @@ def write_tokens(docs: DataFrame, id_col: str, text_col: str, tokenizer, end_id:
                 ],
                 names=schema.names,
             )
-            place += int(ends[-1]) if len(ends) else 0
+            place += int(ends[-1])
 
     columns = T.StructType.fromDDL("part int, place long, n_tokens long, control binary, data binary")
     schema = T.StructType([encoded.schema["id"], *columns.fields])
