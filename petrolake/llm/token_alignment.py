@@ -60,8 +60,8 @@ def align(ids_a: list[int], sizes_a: list[int], ids_b: list[int], sizes_b: list[
 
     ``sizes_a`` and ``sizes_b`` hold the number of bytes of every token.
     """
-    ends_a = {end: i for i, end in enumerate(accumulate(sizes_a), 1)}
-    ends_b = {end: i for i, end in enumerate(accumulate(sizes_b), 1)}
+    ends_a = dict(zip(accumulate(sizes_a), range(1, len(sizes_a) + 1)))
+    ends_b = dict(zip(accumulate(sizes_b), range(1, len(sizes_b) + 1)))
     common = sorted(ends_a.keys() & ends_b.keys())
     cuts = [(0, 0), *((ends_a[end], ends_b[end]) for end in common)]
     return [(ids_a[a:c], ids_b[b:d]) for (a, b), (c, d) in pairwise(cuts)]
@@ -108,15 +108,20 @@ def word_aligner(vocabulary: bytes, model: bytes) -> Callable[[str], Word]:
         tokens_a, tokens_b = [bytes_a[i] for i in ids_a], [bytes_b[i] for i in ids_b]
         if not b"".join(tokens_a) == b"".join(tokens_b) == word.encode():
             return Word(False, 0, 0, 0, "", {})
-        groups = align(ids_a, [*map(len, tokens_a)], ids_b, [*map(len, tokens_b)])
         pairs: dict[int, int] = {}
-        for a_ids, b_ids in groups:
-            counts_b = Counter(b_ids).items()
-            for a, n in Counter(a_ids).items():
-                for b, m in counts_b:
-                    pairs[a * SECOND + b] = pairs.get(a * SECOND + b, 0) + n * m
-        text = ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups)
-        return Word(True, len(ids_a), len(ids_b), len(groups), text, pairs)
+        texts = []
+        groups = align(ids_a, [*map(len, tokens_a)], ids_b, [*map(len, tokens_b)])
+        for own_a, own_b in groups:
+            if len(own_a) == len(own_b) == 1:
+                links = [(own_a[0] * SECOND + own_b[0], 1)]
+                texts.append(f"{own_a[0]}|{own_b[0]}")
+            else:
+                times_b = Counter(own_b).items()
+                links = [(a * SECOND + b, n * m) for a, n in Counter(own_a).items() for b, m in times_b]
+                texts.append(f"{','.join(map(str, own_a))}|{','.join(map(str, own_b))}")
+            for pair, n in links:
+                pairs[pair] = pairs.get(pair, 0) + n
+        return Word(True, len(ids_a), len(ids_b), len(groups), ";".join(texts), pairs)
 
     return aligned
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from petrolake.llm.batches import SLICE_BYTES, parts, runs
+from petrolake.llm.batches import runs, slices
 from petrolake.llm.words import flat, take
 from petrolake.session import materialize, spread
 
@@ -98,16 +98,17 @@ def encode_words(texts: pa.Array, ids: Callable[[str], tuple[int, ...]], end_id:
     return pa.ListArray.from_arrays(pa.array(ends + np.arange(len(ends)), pa.int32()), pa.array(closed))
 
 
-def encode_column(text: Column, tokenizer, end_id: int) -> Column:
-    """Token ids of a text column; ``tokenizer`` is a broadcast tokenizer file."""
+def encode_texts(texts: DataFrame, tokenizer, end_id: int) -> DataFrame:
+    """Token ids of every text, from (id, text) to (id, ids); ``tokenizer`` is a broadcast tokenizer file."""
+    schema = T.StructType([texts.schema["id"], *T.StructType.fromDDL("ids array<int>").fields])
 
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = word_encoder(tokenizer.value)
-        for texts in batches:
-            yield pa.concat_arrays([encode_words(part, ids, end_id) for part in parts(texts, SLICE_BYTES)])
+        for batch in slices(batches, "text"):
+            lists = encode_words(batch.column("text"), ids, end_id)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), lists], names=schema.names)
 
-    return encode(text)
+    return texts.mapInArrow(encode, schema)
 
 
 def write_tokens(docs: DataFrame, id_col: str, text_col: str, tokenizer, end_id: int, folder: str) -> None:
@@ -118,7 +119,7 @@ def write_tokens(docs: DataFrame, id_col: str, text_col: str, tokenizer, end_id:
     alone. An empty table gives an empty dataset.
     """
     texts = spread(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
-    encoded = materialize(texts.select("id", encode_column(F.col("text"), tokenizer, end_id).alias("ids")), "token-ids")
+    encoded = materialize(encode_texts(texts, tokenizer, end_id), "token-ids")
     # One row per id of the vocabulary.
     counts = encoded.select(F.explode("ids").alias("token")).groupBy("token").count()
     by_rank = [row["token"] for row in counts.orderBy(F.desc("count"), "token").collect()]

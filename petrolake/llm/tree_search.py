@@ -29,7 +29,7 @@ from petrolake.session import materialize, spread
 # Children of a tree node.
 BRANCHES = 8
 # Weights held at once for the documents of one tree (8 bytes each).
-TREE_WEIGHTS = 4 << 20
+TREE_WEIGHTS = 1 << 20
 # Items searched in one pass over the documents.
 BLOCK_ITEMS = 1_000
 
