@@ -10,7 +10,9 @@ expressions, so no join is planned and nothing grows with the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,6 +27,29 @@ def attach(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.withColumns({c: packed[c] for c in one_row.columns})
 
 
+def value_counts(rows: DataFrame, measures: dict[str, Column], by: Sequence[str] = ()) -> DataFrame:
+    """How often each value occurs: (``by``, measure, value, times), without NULLs.
+
+    Equal values are counted where they lie before anything is shuffled, so
+    what follows works on the distinct values, not on the rows.
+    """
+    pairs = F.array(*[F.struct(F.lit(m).alias("measure"), x.cast("double").alias("value")) for m, x in measures.items()])
+    pairs = rows.select(*by, F.inline(pairs)).filter("value IS NOT NULL")
+    return pairs.groupBy(*by, "measure", "value").agg(F.count(F.lit(1)).alias("times"))
+
+
+def quantiles(counts: DataFrame, measures: Sequence[str], ps: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
+    """Exact interpolated quantiles from ``value_counts``: one row, or one per group.
+
+    Every measure becomes a column with the array of its quantiles at ``ps``
+    (NULL without values). One task per group merges the distinct values,
+    however many rows hold them.
+    """
+    at = F.array(*map(F.lit, ps))
+    columns = [F.percentile(F.when(F.col("measure") == m, F.col("value")), at, F.col("times")).alias(m) for m in measures]
+    return counts.groupBy(*by).agg(*columns)
+
+
 def value_at_rank(
     df: DataFrame,
     column: str,

@@ -12,9 +12,9 @@ Two cleanings exist and differ on purpose:
 Each needs a handful of whole-table statistics. They come from one aggregate
 (partial per partition, one small merge) attached to the rows as a scalar
 subquery, so there is exactly one extra scan and no join or shuffle of the
-rows themselves. The exact medians and quartiles keep one counter per
-distinct value; the measures are two-decimal numbers, so that map is bounded
-by the value domain, not the row count. ``approx_oil_fences`` is the fixed-memory
+rows themselves. Exact medians and quartiles are taken from a table of distinct
+values with counts; the measures are two-decimal numbers, so it is bounded by
+the value domain, not the row count. ``approx_oil_fences`` is the fixed-memory
 alternative for unbounded domains.
 """
 
@@ -24,11 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petrolake.functions.exprs import active_rows, clipped_downtime_ratio, is_active, mean_of, to_number
-from petrolake.functions.stats import attach
+from petrolake.functions.stats import attach, quantiles, value_counts
 
 MEASURES = ("oil_ton", "gas_m3", "water_m3", "energy_kwh", "downtime_hours", "temperature", "pressure")
 
 
+QUARTILES = (0.25, 0.5, 0.75)
+
+
 def coerce_measures(df: DataFrame, cols=MEASURES) -> DataFrame:
     """Cast measures to double; unparsable values and NaN become NULL.
 
@@ -42,19 +45,13 @@ def clean_production(production: DataFrame, k: float = 1.5) -> DataFrame:
     """Clean production for the lake (see module docstring)."""
     df = coerce_measures(production)
     active = is_active("oil_ton")
-    oil_q = F.percentile(
-        F.when(active, F.col("oil_ton")), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    )
-    stats = df.agg(
-        F.median(F.when(active, F.col("temperature"))).alias("_med_t"),
-        F.median(F.when(active, F.col("pressure"))).alias("_med_p"),
-        oil_q.alias("_oq"),
-    ).select(
-        F.coalesce("_med_t", F.lit(0.0)).alias("_med_t"),
-        F.coalesce("_med_p", F.lit(0.0)).alias("_med_p"),
-        F.col("_oq")[0].alias("_q1"),
-        F.col("_oq")[1].alias("_med_oil"),
-        F.col("_oq")[2].alias("_q3"),
+    active_values = {c: F.when(active, F.col(c)) for c in ("temperature", "pressure", "oil_ton")}
+    stats = quantiles(value_counts(df, active_values), list(active_values), QUARTILES).select(
+        F.coalesce(F.col("temperature")[1], F.lit(0.0)).alias("_med_t"),
+        F.coalesce(F.col("pressure")[1], F.lit(0.0)).alias("_med_p"),
+        F.col("oil_ton")[0].alias("_q1"),
+        F.col("oil_ton")[1].alias("_med_oil"),
+        F.col("oil_ton")[2].alias("_q3"),
     )
     rows = attach(df, stats)
     iqr = F.col("_q3") - F.col("_q1")
@@ -103,12 +100,13 @@ def trim_production(production: DataFrame, wells: DataFrame, k: float = 1.5) ->
     joined = production.join(wells.select("well_id", "name"), "well_id", "inner")
     active = is_active("oil_ton")
     oil = F.col("oil_ton").cast("double")
-    oil_q = F.percentile(F.when(active, oil), F.array(F.lit(0.25), F.lit(0.75)))
-    stats = joined.agg(
-        F.median(F.col("temperature").cast("double")).alias("_med_t"),
-        F.median(F.col("pressure").cast("double")).alias("_med_p"),
-        oil_q.alias("_oq"),
-    ).select("_med_t", "_med_p", F.col("_oq")[0].alias("_q1"), F.col("_oq")[1].alias("_q3"))
+    values = {"temperature": F.col("temperature"), "pressure": F.col("pressure"), "oil_ton": F.when(active, oil)}
+    stats = quantiles(value_counts(joined, values), list(values), QUARTILES).select(
+        F.col("temperature")[1].alias("_med_t"),
+        F.col("pressure")[1].alias("_med_p"),
+        F.col("oil_ton")[0].alias("_q1"),
+        F.col("oil_ton")[2].alias("_q3"),
+    )
     rows = attach(joined, stats)
     iqr = F.col("_q3") - F.col("_q1")
     outlier = active & ((oil < F.col("_q1") - F.lit(k) * iqr) | (oil > F.col("_q3") + F.lit(k) * iqr))
@@ -170,20 +168,20 @@ def well_kpi_trimmed(trimmed: DataFrame) -> DataFrame:
 def active_medians(production: DataFrame) -> DataFrame:
     """Exact medians of temperature and pressure on active days."""
     rows = production.filter(active_rows("oil_ton"))
-    return rows.agg(
-        F.count(F.lit(1)).alias("n_active"),
-        F.median(F.col("temperature").cast("double")).alias("median_temperature"),
-        F.median(F.col("pressure").cast("double")).alias("median_pressure"),
+    values = {c: F.col(c) for c in ("temperature", "pressure")}
+    medians = quantiles(value_counts(rows, values), list(values), [0.5]).select(
+        F.col("temperature")[0].alias("median_temperature"), F.col("pressure")[0].alias("median_pressure")
     )
+    return attach(rows.agg(F.count(F.lit(1)).alias("n_active")), medians)
 
 
 def oil_iqr_fences(production: DataFrame, k: float = 1.5) -> DataFrame:
     """Exact quartiles, median and 1.5-IQR fences of active oil, with outlier count."""
     rows = production.filter(active_rows("oil_ton")).select(F.col("oil_ton").cast("double").alias("x"))
-    q = F.percentile("x", F.array(F.lit(0.25), F.lit(0.75), F.lit(0.5)))
-    stats = rows.agg(q.alias("q"), F.count(F.lit(1)).alias("n_active")).select(
-        F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"), F.col("q")[2].alias("median"), "n_active"
+    quartiles = quantiles(value_counts(rows, {"x": F.col("x")}), ["x"], QUARTILES).select(
+        F.col("x")[0].alias("q1"), F.col("x")[2].alias("q3"), F.col("x")[1].alias("median")
     )
+    stats = attach(rows.agg(F.count(F.lit(1)).alias("n_active")), quartiles)
     return _with_fences_and_outliers(rows, stats, k).select(
         "q1", "q3", "median", "low", "high", "n_active", "n_outliers"
     )

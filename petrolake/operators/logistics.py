@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from petrolake.functions.exprs import guarded_corr, mean_of
+from petrolake.functions.stats import attach, quantiles, value_counts
 
 
 def cost_per_km_dec(cost: str = "cost_usd", km: str = "distance_km") -> Column:
@@ -89,58 +90,39 @@ def cost_per_km_summary(deliveries: DataFrame) -> DataFrame:
     """Count, mean, sample std, min, interpolated quartiles and max of cost per km."""
     cpk = deliveries.select(cost_per_km_dec().alias("cpk")).filter(F.col("cpk").isNotNull())
     x = F.col("cpk").cast("double")
-    q = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return cpk.agg(
+    quartiles = quantiles(value_counts(cpk, {"x": x}), ["x"], [0.25, 0.5, 0.75]).select(
+        *[F.col("x")[i].alias(name) for i, name in enumerate(("q25", "q50", "q75"))]
+    )
+    summary = cpk.agg(
         F.count(F.lit(1)).alias("n"),
         mean_of("cpk").alias("mean"),
         F.stddev_samp(x).alias("std"),
         F.min(x).alias("min"),
-        q[0].alias("q25"),
-        q[1].alias("q50"),
-        q[2].alias("q75"),
         F.max(x).alias("max"),
     )
+    return attach(summary, quartiles).select("n", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def delay_boxplot(deliveries: DataFrame, k: float = 1.5) -> DataFrame:
     """Box-plot statistics of delay per weather condition.
 
-    Quartiles come from one grouped aggregate (partial per partition, merged
-    per group); whiskers and outliers from a second pass over the rows joined
-    to their group's fences. The fences table has one row per group.
+    Quartiles, whiskers and outliers all come from the distinct delays of each
+    condition and their counts, so the deliveries are read and grouped once.
     """
-    rows = deliveries.select(
-        "weather_conditions", F.col("delay_hours").cast("double").alias("x")
-    ).filter(F.col("weather_conditions").isNotNull() & F.col("x").isNotNull())
-    q = F.percentile("x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    quart = rows.groupBy("weather_conditions").agg(
-        F.count(F.lit(1)).alias("n"), q.alias("q")
-    ).select(
-        "weather_conditions",
-        "n",
-        F.col("q")[0].alias("q1"),
-        F.col("q")[1].alias("median"),
-        F.col("q")[2].alias("q3"),
-    ).withColumns(
-        {
-            "lo": F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1")),
-            "hi": F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1")),
-        }
-    )
-    whiskers = (
-        rows.join(quart.select("weather_conditions", "lo", "hi"), "weather_conditions")
-        .groupBy("weather_conditions")
-        .agg(
-            F.min(F.when(F.col("x") >= F.col("lo"), F.col("x"))).alias("whisker_low"),
-            F.max(F.when(F.col("x") <= F.col("hi"), F.col("x"))).alias("whisker_high"),
-            F.count(F.when((F.col("x") < F.col("lo")) | (F.col("x") > F.col("hi")), 1)).alias(
-                "n_outliers"
-            ),
-        )
-    )
-    return quart.join(whiskers, "weather_conditions").select(
-        "weather_conditions", "n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers"
+    rows = deliveries.filter(F.col("weather_conditions").isNotNull())
+    group = ["weather_conditions"]
+    delays = value_counts(rows, {"x": F.col("delay_hours")}, group)
+    quartiles = quantiles(delays, ["x"], [0.25, 0.5, 0.75], group).select(
+        *group, *[F.col("x")[i].alias(name) for i, name in enumerate(("q1", "median", "q3"))]
     )
+    reach = F.lit(k) * (F.col("q3") - F.col("q1"))
+    x, low, high = F.col("value"), F.col("q1") - reach, F.col("q3") + reach
+    return delays.join(quartiles, group).groupBy(*group, "q1", "median", "q3").agg(
+        F.sum("times").alias("n"),
+        F.min(F.when(x >= low, x)).alias("whisker_low"),
+        F.max(F.when(x <= high, x)).alias("whisker_high"),
+        F.coalesce(F.sum(F.when((x < low) | (x > high), F.col("times"))), F.lit(0)).alias("n_outliers"),
+    ).select(*group, "n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers")
 
 
 def best_routes(deliveries: DataFrame, k: int = 5) -> DataFrame:
