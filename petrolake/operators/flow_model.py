@@ -15,17 +15,18 @@ scores new rows without refitting.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petrolake.functions.exprs import mean_of, varies
 from petrolake.functions.stats import attach, exact_quantiles, value_at_rank
 from petrolake.schemas import FLOW_FEATURES, FLOW_LABEL
-from petrolake.session import spread, task_memory_mb
+from petrolake.session import materialize, scratch_dir, spread, task_memory_mb
 
 FEATURES = list(FLOW_FEATURES)
 KEYS = ["well_id", "date", FLOW_LABEL]
@@ -190,10 +191,45 @@ def fit_linear(train: DataFrame) -> PipelineModel:
     return Pipeline(stages=[_assembler(), lr]).fit(train)
 
 
-def fit_forest(train: DataFrame, trees: int = 100, seed: int = 42, max_depth: int = 30,
-               max_bins: int = 32) -> PipelineModel:
+# A forest is fitted in so many parts of equal size.
+FOREST_PARTS = 5
+
+
+@dataclass(frozen=True)
+class Forest:
+    """A forest saved in parts, so that the driver never holds all its trees.
+
+    Deep trees have about as many nodes as there are training rows. All parts
+    have equally many trees, so the mean of their predictions is that of all trees.
+    """
+
+    folders: tuple[str, ...]
+
+    @classmethod
+    def at(cls, folder: str) -> Forest:
+        return cls(tuple(f"{folder}/part-{i}" for i in range(FOREST_PARTS)))
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add ``prediction``, scoring and writing the rows once per part."""
+        scored = rows.withColumn("_sum", F.lit(0.0))
+        for folder in self.folders:
+            added = PipelineModel.load(folder).transform(scored).withColumn("_sum", F.col("_sum") + F.col("prediction"))
+            scored = materialize(added.drop("features", "prediction"), "forest-scores")
+        return scored.withColumn("prediction", F.col("_sum") / len(self.folders)).drop("_sum")
+
+
+def write_model(model: PipelineModel | Forest, folder: str) -> None:
+    """Save a model, replacing an earlier one of the same kind."""
+    if isinstance(model, Forest):
+        for part, target in zip(model.folders, Forest.at(folder).folders):
+            PipelineModel.load(part).write().overwrite().save(target)
+    else:
+        model.write().overwrite().save(folder)
+
+
+def fit_forest(train: DataFrame, trees: int = 100, seed: int = 42, max_depth: int = 30, max_bins: int = 32) -> Forest:
     """Bootstrap regression forest using all features at every split, grown
-    to the engine's depth limit.
+    to the engine's depth limit, and saved part by part.
 
     Tree induction runs one distributed pass per group of open nodes; the
     group size is bounded by the split-statistics memory a task may use. It
@@ -202,7 +238,16 @@ def fit_forest(train: DataFrame, trees: int = 100, seed: int = 42, max_depth: in
     one still fits.
     """
     group_mb = min(1024, max(32, task_memory_mb(train.sparkSession) // 2))
-    rf = RandomForestRegressor(
+    forest = Forest.at(scratch_dir(train.sparkSession, "forest"))
+    train = _assembler().transform(train)
+    for part, folder in enumerate(forest.folders):
+        fitted = _grow(train, trees // FOREST_PARTS, seed + part, max_depth, max_bins, group_mb)
+        PipelineModel([_assembler(), fitted]).write().save(folder)
+    return forest
+
+
+def _grow(train: DataFrame, trees: int, seed: int, max_depth: int, max_bins: int, group_mb: int) -> RandomForestRegressionModel:
+    return RandomForestRegressor(
         featuresCol="features",
         labelCol="label",
         predictionCol="prediction",
@@ -219,8 +264,7 @@ def fit_forest(train: DataFrame, trees: int = 100, seed: int = 42, max_depth: in
         # of shipping all trees to them at every level.
         cacheNodeIds=True,
         checkpointInterval=10,
-    )
-    return Pipeline(stages=[_assembler(), rf]).fit(train)
+    ).fit(train)
 
 
 def linear_coefficients(model: PipelineModel) -> list[tuple[str, float]]:

@@ -186,10 +186,13 @@ def fit_forest(
     seed: int = 42,
     n_rows: int | None = None,
 ) -> tuple[dict[str, np.ndarray], int]:
-    """Fit the forest; returns packed node arrays and the per-tree sample size."""
+    """Fit the forest; returns packed node arrays and the per-tree sample size.
+
+    Without rows there are no trees, and nothing to score with them.
+    """
     n = df.count() if n_rows is None else n_rows
     if n == 0:
-        raise ValueError("cannot fit an isolation forest on no rows")
+        return {}, 1
     psi = min(sample_size, n)
     max_depth = int(math.ceil(math.log2(psi))) if psi > 1 else 0
     # Each tree takes the psi rows of the whole table with the smallest hash of

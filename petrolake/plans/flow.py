@@ -92,14 +92,15 @@ def predictions(run: FlowRun, name: str) -> DataFrame:
 def save_model(run: FlowRun, name: str, model_dir: str) -> DataFrame:
     """Persist the chosen model and its metrics document; returns the metrics row."""
     metrics = run.comparison().filter(F.col("chosen")).select("model", "mae", "rmse", "r2")
-    run.models[name].write().overwrite().save(f"{model_dir}/model")
+    fm.write_model(run.models[name], f"{model_dir}/{name}")
     metrics.coalesce(1).write.mode("overwrite").json(f"{model_dir}/metrics")
     return metrics
 
 
-def load_model(model_dir: str) -> PipelineModel:
-    """Load a saved flow model; fails when none has been saved."""
-    return PipelineModel.load(f"{model_dir}/model")
+def load_model(spark: SparkSession, model_dir: str) -> PipelineModel | fm.Forest:
+    """Load the flow model that the saved metrics name; fails when none has been saved."""
+    name = read_metrics(spark, model_dir).first()["model"]
+    return fm.Forest.at(f"{model_dir}/{name}") if name == fm.FOREST else PipelineModel.load(f"{model_dir}/{name}")
 
 
 def read_metrics(spark: SparkSession, model_dir: str) -> DataFrame:
@@ -114,7 +115,7 @@ def rescore(spark: SparkSession, source_dir: str, model_dir: str) -> DataFrame:
     Features are rebuilt from the current tables and filled with the
     medians of the current rows, exactly as at training time.
     """
-    model = load_model(model_dir)
+    model = load_model(spark, model_dir)
     features = materialize(build_features(spark, source_dir), "flow-features")
     imputed = fm.impute(features, fm.feature_medians(features))
     return fm.predict(model, imputed).select(

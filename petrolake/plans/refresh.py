@@ -111,9 +111,10 @@ def build_marts(spark: SparkSession, source_dir: str) -> tuple[dict[str, DataFra
 def refresh_marts(spark: SparkSession, source_dir: str, lake_root: str) -> DataFrame:
     """Build, publish and register the marts; returns (mart, rows)."""
     marts, run, chosen = build_marts(spark, source_dir)
-    flow.save_model(run, chosen, flow_model_dir(spark))
     root = f"{lake_root}/marts"
     _, rows = lake.publish_marts(spark, marts, root)
+    # Only marts that are published get their model: after a failure, the old ones stay in use together.
+    flow.save_model(run, chosen, flow_model_dir(spark))
     for name in marts:
         committed = lake.read_mart(spark, root, name)
         committed.createOrReplaceTempView(name)

@@ -21,6 +21,8 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from petrolake.session import path_exists
+
 
 def write_snapshot(df: DataFrame, path: str) -> int:
     """Replace the snapshot at ``path`` with ``df``; returns rows written."""
@@ -89,11 +91,9 @@ def publish_marts(
 
 def current_version(spark: SparkSession, root: str) -> str | None:
     """The newest committed mart version, or None before the first commit."""
-    try:
-        commits = spark.read.parquet(f"{root}/_commits")
-    except Exception:
+    if not path_exists(spark, f"{root}/_commits"):
         return None
-    row = commits.agg(F.max("version").alias("v")).first()
+    row = spark.read.schema("version string").parquet(f"{root}/_commits").agg(F.max("version").alias("v")).first()
     return row["v"] if row else None
 
 

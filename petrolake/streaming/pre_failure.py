@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from petrolake.functions.exprs import day_number
 from petrolake.operators.reliability import pre_failure_windows
+from petrolake.session import path_exists
 
 PROFILE_SCHEMA = (
     "failure_id bigint, pump_id bigint, failure_date timestamp_ntz, failure_type string, "
@@ -87,11 +88,11 @@ def _partials(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _read_epochs(spark: SparkSession, path: str, before: int) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).filter(F.col("epoch") < before)
-    except Exception:
+def _read_epochs(spark: SparkSession, path: str, before: int, schema: T.StructType) -> DataFrame | None:
+    """Rows of earlier batches; None only before the first one, while a broken folder is an error."""
+    if not path_exists(spark, path):
         return None
+    return spark.read.schema(schema.add("epoch", T.LongType())).parquet(path).filter(F.col("epoch") < before)
 
 
 def batch_processor(state: str, hours: int = 24):
@@ -102,8 +103,8 @@ def batch_processor(state: str, hours: int = 24):
         batch = batch.persist()
         new_f = _failures(batch).filter(F.col("pump_id").isNotNull() & F.col("failure_date").isNotNull())
         new_s = _readings(batch).filter(F.col("pump_id").isNotNull() & F.col("timestamp").isNotNull())
-        old_f = _read_epochs(spark, f"{state}/failures", epoch_id)
-        old_s = _read_epochs(spark, f"{state}/readings", epoch_id)
+        old_f = _read_epochs(spark, f"{state}/failures", epoch_id, new_f.schema)
+        old_s = _read_epochs(spark, f"{state}/readings", epoch_id, new_s.schema.add("day", T.IntegerType()))
         all_f = new_f if old_f is None else new_f.unionByName(old_f.drop("epoch"))
         pairs = pre_failure_windows(all_f, new_s, hours).select("failure_id", "vibration", "temperature")
         if old_s is not None:
@@ -142,11 +143,10 @@ def start_pre_failure(failures: DataFrame, readings: DataFrame, state: str, chec
 
 def read_pre_failure(spark: SparkSession, state: str) -> DataFrame:
     """Current profile of every failure with at least one reading in its window."""
-    try:
-        partials = spark.read.parquet(f"{state}/partials")
-        failures = spark.read.parquet(f"{state}/failures").drop("epoch")
-    except Exception:
+    if not path_exists(spark, f"{state}/failures"):
         return spark.createDataFrame([], PROFILE_SCHEMA)
+    partials = spark.read.parquet(f"{state}/partials")
+    failures = spark.read.parquet(f"{state}/failures").drop("epoch")
     totals = partials.groupBy("failure_id").agg(
         F.sum("n").alias("n"),
         F.sum("sum_vib").alias("sum_vib"),

@@ -13,6 +13,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from petrolake.session import path_exists
 
 EPOCH = "epoch"
 
@@ -39,10 +42,9 @@ def read_latest(
     versions of one key.
     """
     empty = spark.createDataFrame([], schema)
-    try:
-        versions = spark.read.parquet(path)
-    except Exception:
+    if not path_exists(spark, path):
         return empty
+    versions = spark.read.schema(T.StructType([*empty.schema.fields, T.StructField(EPOCH, T.LongType())])).parquet(path)
     columns = empty.columns
     ranking = [F.desc(c) for c in (order or [])] + [F.desc(EPOCH)]
     newest = versions.withColumn(

@@ -4,6 +4,7 @@ prediction mart, and rescoring with the saved model."""
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,3 +51,10 @@ def test_predictions_cover_every_feature_row_and_rescore_reproduces_them(spark,
 def test_rescore_without_a_saved_model_fails(spark, sf001, tmp_dir):
     with pytest.raises(Exception):
         flow.rescore(spark, sf001, f"{tmp_dir}/none").count()
+
+
+def test_rescore_with_an_incomplete_model_fails(spark, sf001, run, tmp_dir):
+    flow.save_model(run, fm.FOREST, tmp_dir)
+    os.rename(f"{tmp_dir}/{fm.FOREST}/part-3", f"{tmp_dir}/part-3")
+    with pytest.raises(Exception, match="part-3"):
+        flow.rescore(spark, sf001, tmp_dir)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from petrolake.operators import flow_model as fm
+from petrolake.operators import reliability
 from petrolake.operators.iforest import average_path_length, isolation_forest_flags
 
 
@@ -107,3 +108,9 @@ def test_choose_prefers_forest_on_tie_or_null(spark):
     rows = [("linear_regression", 1.0, 1.0, 0.9), ("random_forest", 1.0, 1.0, None)]
     df = spark.createDataFrame(rows, "model string, mae double, rmse double, r2 double")
     assert {r["model"]: r["chosen"] for r in fm.choose(df).collect()}["random_forest"] is True
+
+
+def test_no_readings_give_no_flags(spark, sf001):
+    none = spark.read.parquet(f"{sf001}/pump_sensors.parquet").limit(0)
+    assert reliability.scored_readings(none).count() == 0
+    assert isolation_forest_flags(none, ["temperature", "vibration"]).count() == 0
