@@ -16,7 +16,7 @@ from petrolake.operators import flow_model as fm
 from petrolake.operators import logistics as logi
 from petrolake.operators import production as prod
 from petrolake.operators import reliability as rel
-from petrolake.operators import quality, upkeep
+from petrolake.operators import field_report, outlook, quality, upkeep
 from petrolake.plans import flow, refresh
 from petrolake.schemas import SOURCE_TABLES
 from petrolake.session import flow_model_dir, lake_root, materialize
@@ -24,6 +24,9 @@ from petrolake.sources import lake
 from petrolake.sources.tables import read_table, read_tables
 
 
+OUTLOOK_COLUMNS = ["pump_id", "date", "split", "label", "failure_probability"]
+
+
 def _t(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return read_table(spark, source_dir, name)
 
@@ -338,6 +341,31 @@ def flow_model_rescore(spark: SparkSession, source_dir: str) -> DataFrame:
     return flow.rescore(spark, source_dir, flow_model_dir(spark))
 
 
+# --- outlook ------------------------------------------------------------------
+
+
+def field_monthly_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    names = ["wells", "production", "well_targets", "pumps", "pump_failures"]
+    return field_report.field_monthly_report(*[_t(spark, source_dir, name) for name in names])
+
+
+def well_decline_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return outlook.well_decline_forecast(_t(spark, source_dir, "production"))
+
+
+def failure_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability of a failure within 48 hours after every pump-day; saves the model and its test metrics."""
+    days = outlook.pump_days(_t(spark, source_dir, "pump_sensors"), _t(spark, source_dir, "pump_failures"))
+    days = materialize(days, "pump-days")
+    model = outlook.fit_failure_model(days)
+    scored = materialize(outlook.failure_probabilities(days, model).select(*OUTLOOK_COLUMNS), "failure-forecast")
+    folder = f"{lake_root(spark)}/models/pump_failure"
+    if hasattr(model, "write"):
+        model.write().overwrite().save(f"{folder}/model")
+    outlook.failure_test_metrics(scored).coalesce(1).write.mode("overwrite").json(f"{folder}/metrics")
+    return scored
+
+
 # --- lake, marts and data quality -------------------------------------------
 
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 
 import pytest
 
-from petrolake.operators import cleaning, flow_model, logistics, production, quality, reliability, upkeep
+from petrolake.operators import cleaning, field_report, flow_model, logistics, outlook, production, quality, reliability, upkeep
 from petrolake.plans import jobs
 from tests.conftest import duck_for
 from tests.helpers import assert_same_rows
 
 CASES = {
+    "field_monthly_report": field_report.FIELD_MONTHLY_REPORT_SQL,
+    "well_decline_forecast": outlook.WELL_DECLINE_FORECAST_SQL,
     "production_detail": production.PRODUCTION_DETAIL_SQL,
     "well_kpi": production.WELL_KPI_SQL,
     "daily_oil": production.DAILY_OIL_SQL,
