@@ -81,14 +81,22 @@ def decode_column(ids: Column, ranks) -> Column:
     return decode(ids)
 
 
-def ids_digest(ids: Column) -> Column:
-    """SHA-256, in lower-case hex, of ids written as little-endian unsigned 32-bit integers."""
+def digest_column(ids: Column, ranks) -> Column:
+    """Number and digest of token ids, and the digest of the bytes they stand for.
 
-    @F.arrow_udf("string")
+    Returns (n_tokens, ids_sha256, decoded_sha256); the decoded bytes never leave the worker.
+    """
+
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digest(lists: pa.Array) -> pa.Array:
-        return pa.array(
-            (hashlib.sha256(x.values.to_numpy().astype("<u4")).hexdigest() for x in lists), pa.string()
-        )
+        table = _token_bytes(ranks.value)
+        own, decoded = [], []
+        for x in lists:
+            numbers = x.values.to_numpy()
+            own.append(hashlib.sha256(numbers.astype("<u4")).hexdigest())
+            decoded.append(hashlib.sha256(b"".join(map(table.__getitem__, numbers.tolist()))).hexdigest())
+        columns = [pa.array(lists.value_lengths(), pa.int64()), pa.array(own, pa.string()), pa.array(decoded, pa.string())]
+        return pa.StructArray.from_arrays(columns, names=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return digest(ids)
 

@@ -17,18 +17,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from petrolake.llm.batches import parts, slices
 from petrolake.llm.shingles import distinct, hash_words
+from petrolake.session import materialize
 
-# Labelled documents the model is fitted on, chosen by hash among those of at
-# most FIT_LINES lines and FIT_CHARS characters. All documents are scored.
+# Labelled documents that the model is fitted on, and the bytes of text that they
+# may hold together. All documents are scored.
 FIT_DOCUMENTS = 4_000
-FIT_LINES = 64
-FIT_CHARS = 10_000
+FIT_BYTES = 32 * 1024 * 1024
 BYTES_AT_ONCE = 512 * 1024
 
 
@@ -174,17 +174,28 @@ def score_texts(texts: pa.Array, field: LineField) -> np.ndarray:
     return 1 / (1 + np.exp(-(field.scale[0] * score + field.scale[1])))
 
 
-def fit_on(labelled: DataFrame, text_col: str, label_col: str) -> LineField:
-    """Fit the field on a bounded sample of labelled documents, chosen by a hash of their text."""
-    usable = labelled.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).alias("label")).filter(
-        F.col("label").isin(0, 1)
-        & (F.length("text") <= FIT_CHARS)
-        & (F.regexp_count("text", F.lit("\n")) < FIT_LINES)
-    )
-    rows = usable.orderBy(F.xxhash64("text"), "label").limit(FIT_DOCUMENTS).toPandas()
-    if rows["label"].nunique() < 2:
-        raise ValueError("labelled documents of both qualities are needed")
-    return fit_field(rows["text"].tolist(), rows["label"].to_numpy())
+def fit_on(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str) -> LineField:
+    """Fit the field on labelled documents; ``labels`` has the ids and labels 0 and 1.
+
+    The sample is chosen by id before any text is read: the ``FIT_DOCUMENTS``
+    labels with the smallest hashes, then, in that order, as many of their
+    documents as hold ``FIT_BYTES``. Without documents of both labels, all
+    texts get one score, the share of good ones.
+    """
+    order = F.xxhash64(id_col)
+    known = labels.filter(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
+    chosen = known.select(id_col, F.col(label_col).alias("label")).orderBy(order, id_col, "label").limit(FIT_DOCUMENTS)
+    texts = docs.select(id_col, F.coalesce(F.col(text_col), F.lit("")).alias("text")).join(F.broadcast(chosen), id_col)
+    # At most FIT_DOCUMENTS rows, unless ids repeat.
+    texts = materialize(texts.select(order.alias("order"), "text", "label", F.octet_length("text").alias("size")), "labelled")
+    before = F.sum("size").over(Window.orderBy("order", "label", "text"))
+    rows = texts.withColumn("before", before).filter(F.col("before") <= FIT_BYTES).orderBy("before").select("text", "label").toPandas()
+    truth = rows["label"].to_numpy(dtype=int)
+    if len(set(truth.tolist())) < 2:
+        share = (truth.sum() + 0.5) / (len(truth) + 1)
+        width = line_features(pa.array([""]))[0].shape[1]
+        return LineField(np.zeros(width), np.zeros((2, 2)), np.array([0, np.log(share / (1 - share))]))
+    return fit_field(rows["text"].tolist(), truth)
 
 
 def score_documents(docs: DataFrame, id_col: str, text_col: str, field: LineField) -> DataFrame:

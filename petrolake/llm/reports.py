@@ -93,12 +93,8 @@ def byte_bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | N
     """
     ranks = vocabulary(spark, "byte_bpe_50k.tiktoken", tokenizer_dir)
     encoded = byte_bpe.encode_texts(_table(spark, sf_dir, "documents").select("doc_id", "text"), "text", ranks)
-    return encoded.select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        byte_bpe.ids_digest(F.col("token_ids")).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode_column(F.col("token_ids"), ranks), 256).alias("decoded_sha256"),
-    )
+    digests = byte_bpe.digest_column(F.col("token_ids"), ranks)
+    return encoded.select("doc_id", digests.alias("digests")).select("doc_id", "digests.*")
 
 
 def document_token_counts(
@@ -138,7 +134,7 @@ def learnt_quality(spark: SparkSession, sf_dir: str) -> line_quality.LineField:
     """The quality model, fitted on the labelled documents that are not held out."""
     labels = _table(spark, sf_dir, "labels").select("doc_id", "quality").filter(~_held_out())
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
-    return line_quality.fit_on(docs.join(labels, "doc_id"), "text", "quality")
+    return line_quality.fit_on(docs, labels, "doc_id", "text", "quality")
 
 
 def _held_out() -> Column:

@@ -9,7 +9,7 @@ in the first leaf it shares, and joined into components.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
 import numpy as np
 import pandas as pd
@@ -20,13 +20,11 @@ from pyspark.sql import functions as F
 from petrolake.llm.components import connected_components
 from petrolake.session import materialize
 
-TREES = 5
+TREES = 8
 # Vectors, chosen by hash, that the splits are fitted on. All vectors are indexed.
 SAMPLE = 20_000
 # Rows of the whole table that a leaf should hold.
 LEAF_ROWS = 2_000
-# Distance from a split, along its direction, within which a vector goes both ways.
-SPILL = 0.05
 # Rows of a leaf that one task compares with as many others.
 BLOCK_ROWS = 4_096
 
@@ -43,7 +41,16 @@ def _matrix(vectors: list, dims: int | None = None) -> np.ndarray:
     return rows
 
 
-def grow_forest(sample: np.ndarray, leaf: int, trees: int = TREES, spill: float = SPILL, seed: int = 42) -> list[list]:
+def spill_for(threshold: float, dims: int) -> float:
+    """Distance from a split, along its direction, within which a vector goes both ways.
+
+    Half the typical distance, along a random direction, of two unit vectors
+    whose cosine is the threshold.
+    """
+    return 0.5 * math.sqrt(2 * (1 - threshold) / dims)
+
+
+def grow_forest(sample: np.ndarray, leaf: int, trees: int, spill: float, seed: int = 42) -> list[list]:
     """Trees as lists of nodes (direction, split, left, right); a leaf is None."""
     rng = np.random.default_rng(seed)
     forest = []
@@ -70,7 +77,7 @@ def grow_forest(sample: np.ndarray, leaf: int, trees: int = TREES, spill: float
     return forest
 
 
-def route(rows: np.ndarray, forest: list[list], spill: float = SPILL) -> list[list[int]]:
+def route(rows: np.ndarray, forest: list[list], spill: float) -> list[list[int]]:
     """Leaves of every row, over all trees, in increasing order of their codes."""
     leaves: list[list[int]] = [[] for _ in rows]
     for tree, nodes in enumerate(forest):
@@ -153,16 +160,19 @@ def near_vectors(
     )
     nodes = materialize(nodes, "vectors")
     count = nodes.count()
-    sample = nodes.orderBy(F.xxhash64("node")).limit(SAMPLE).select("vector").toPandas()["vector"].tolist()
+    # Chosen by node alone, so that only the chosen vectors reach the driver.
+    chosen = nodes.select("node").orderBy(F.xxhash64("node"), "node").limit(SAMPLE)
+    sample = nodes.join(F.broadcast(chosen), "node").orderBy("node").select("vector").toPandas()["vector"].tolist()
     fitted = _matrix(sample) if sample else np.zeros((0, 1))
+    dims = fitted.shape[1]
+    spill = spill_for(threshold, dims)
     forest = vectors.sparkSession.sparkContext.broadcast(
-        grow_forest(fitted, max(16, LEAF_ROWS * len(sample) // max(1, count)), trees)
+        grow_forest(fitted, max(16, LEAF_ROWS * len(sample) // max(1, count)), trees, spill)
     )
-    dims = fitted.shape[1]
 
     @F.arrow_udf("array<int>")
     def leaves_of(batch: pa.Array) -> pa.Array:
-        return pa.array(route(_matrix(batch.to_pylist(), dims), forest.value), pa.list_(pa.int32()))
+        return pa.array(route(_matrix(batch.to_pylist(), dims), forest.value, spill), pa.list_(pa.int32()))
 
     placed = nodes.withColumn("leaves", leaves_of("vector")).withColumn("leaf", F.explode("leaves"))
     placed = materialize(placed.withColumn("size", F.size("vector")), "leaves")

@@ -197,3 +197,13 @@ def test_long_texts_are_encoded_like_whole_ones(spark):
         assert ids[i] == byte_bpe._encoding(ranks.value).encode_ordinary(text or "")
         assert counts[i] == len(piece_counts._model(model.value).encode(text or ""))
     assert {r["id"]: bytes(r["b"]).decode() for r in decoded} == {i: t or "" for i, t in enumerate(texts + texts[:1])}
+
+
+def test_quality_sample_is_chosen_by_id(spark):
+    docs = table(spark, ["a good line of words\n" * 3 if i % 2 else "$$ 99 !!\n" * 300 for i in range(60)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(50)] + [(None, 1), (7000, 0)], "id long, good int")
+    field = line_quality.fit_on(docs, labels, "id", "text", "good")
+    scores = {r["id"]: r["score"] for r in line_quality.score_documents(docs, "id", "text", field).collect()}
+    assert all((scores[i] > 0.5) == bool(i % 2) for i in range(60))
+    field = line_quality.fit_on(docs.limit(0), labels, "id", "text", "good")
+    assert [r["score"] for r in line_quality.score_documents(docs.limit(2), "id", "text", field).collect()] == [0.5, 0.5]
