@@ -1,17 +1,20 @@
-"""Dropping lines that recur across documents, by templates of their words.
+"""Dropping lines that recur across documents, by a tree of line templates.
 
 Words with digits and words without letters are variable fields; the others
-are constant. Lines with the same constant words share a template, and so do
-lines whose constant words agree but for a few edits. A template found in
-several documents is boilerplate: its first document keeps the line, the
-others lose it. Lines of few constant words are compared by exact form: alone,
-where more documents have to share them, and together with a neighbouring line.
-
-As in a log parser's tree, lines are filed before they are compared, but each
-under several keys: its leading words, its trailing words, and bands of minimum
-hashes over its word pairs. An edit, or a word gained or lost, changes some of
-the keys only. Under every key lines are compared with one leader, so the work
-grows with the number of lines, however many share a key.
+are constant. Lines are filed in a tree as a log parser files them: by their
+number of constant words, then by the leading ones. In each leaf the line of
+the earliest document is the template, and lines that agree with it but for a
+few words recur. Shorter lines allow no free edit; there a word is a variable
+field only once several documents fill the same place with different words.
+Lines of few constant words are compared by exact form: alone, where more
+documents have to share them, and together with a neighbouring line.
+
+An edit near the start, or a word gained or lost, moves a line to another leaf.
+So each line also hangs from further leaves: runs of its leading and trailing
+words, and bands of minimum hashes over its word pairs. In every leaf lines are
+compared with its one template, so the work grows with the number of lines,
+however many share a leaf. A line is dropped only if it agrees with a line that
+is kept, never through a chain of similar lines.
 """
 
 from __future__ import annotations
@@ -26,7 +29,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from petrolake.llm.batches import slices
-from petrolake.llm.components import connected_components
 from petrolake.llm.shingles import BASE, INVERSE, _powers, hash_words, mix
 from petrolake.session import materialize
 
@@ -34,14 +36,15 @@ from petrolake.session import materialize
 DEPTH = 4
 # Lines with fewer constant words have no template.
 MIN_TOKENS = 5
-# Documents that have to share such a line; two are enough for all others.
+# Documents that have to share such a line, or to fill a variable field; two are enough otherwise.
 SHORT_DOCS = 5
 # Bytes from which a line of a single word counts as long.
 LONG_WORD = 20
 # Share of equal words, beyond the first DEPTH, from which two lines have one template.
 AGREEMENT = 0.8
-# 6 bands of 3 minimum hashes find a line of 50 words with two edits with probability 0.996.
-BANDS = 6
+# 4 bands of 3 minimum hashes find a line of 50 words with two edits with probability 0.98,
+# where the leaves by leading and trailing words have not found it yet.
+BANDS = 4
 ROWS = 3
 BYTES_AT_ONCE = 1024 * 1024
 # Scripts written without spaces: every character counts as a word.
@@ -60,8 +63,8 @@ def _run_hasher(hashes: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.nda
     return lambda start, size: mix((sums[start + size] - sums[start]) * down[start] + size.astype(np.uint64))
 
 
-def _keys(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The keys of lines of ``counts`` words each, one row per line."""
+def _leaves(words: np.ndarray, counts: np.ndarray, depth: int) -> np.ndarray:
+    """The leaves of lines of ``counts`` words each, one row per line; the first is that of the template tree."""
     starts = np.cumsum(counts) - counts
     pairs = mix(words * np.uint64(BASE) + np.roll(words, -1))
     # The last word of a line has no next one.
@@ -77,11 +80,22 @@ def _keys(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
     # Between a quarter and half of the line, and equal for most neighbouring lengths.
     part = 1 << np.log2(counts / 2).astype(np.int64)
     run = _run_hasher(words)
-    return np.column_stack([*keys, run(starts, part), ~run(last + 1 - part, part)])
+    leaf = mix(run(starts, np.minimum(depth, counts)) + counts.astype(np.uint64))
+    return np.column_stack([leaf, *keys, run(starts, part), ~run(last + 1 - part, part)])
+
+
+def _field_keys(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For every word of every line, a key of the line's length, the word's place, and all other words."""
+    starts = np.repeat(np.cumsum(counts) - counts, counts)
+    size = np.repeat(counts, counts)
+    at = np.arange(len(words)) - starts
+    run = _run_hasher(words)
+    before, after = run(starts, at), run(starts + at + 1, size - at - 1)
+    return mix(mix(before * np.uint64(BASE) + after) + at.astype(np.uint64))
 
 
 def _file_texts(texts: pa.Array, depth: int, min_tokens: int, agreement: float) -> tuple[np.ndarray, list[pa.Array]]:
-    """The text that each filed line is from, and the columns at, form, needed, keys and words."""
+    """The text that each filed line is from, and the columns at, form, needed, leaves, fields and words."""
     encoded = [UNSPACED.sub(r" \g<0> ", t.as_py() or "").encode() for t in texts]
     data = np.frombuffer(b"\n".join([*encoded, b""]), np.uint8)
     breaks = np.flatnonzero(data == 10)
@@ -99,11 +113,13 @@ def _file_texts(texts: pa.Array, depth: int, min_tokens: int, agreement: float)
     words, counts = hashes[constant], np.bincount(line[constant], minlength=len(breaks))
     forms = _run_hasher(words)(np.cumsum(counts) - counts, counts)
     filed = np.flatnonzero(counts >= min_tokens)
-    # Shorter lines allow no edit, so they need no keys.
     editable = counts - 1 - depth >= agreement * (counts - depth)
     editable &= counts >= max(min_tokens, 2)
+    # Shorter lines allow no free edit, but a variable field beside min_tokens constant words.
+    fielded = ~editable & (counts > min_tokens)
+    fields = _field_keys(words[fielded[line[constant]]], counts[fielded])
     words = words[editable[line[constant]]]
-    keys = _keys(words, counts[editable]) if len(words) else np.zeros((0, BANDS + 2), np.uint64)
+    leaves = _leaves(words, counts[editable], depth) if len(words) else np.zeros((0, BANDS + 3), np.uint64)
 
     sizes = np.bincount(line, minlength=len(breaks))
     exact = _run_hasher(hashes)(np.cumsum(sizes) - sizes, sizes)
@@ -124,22 +140,26 @@ def _file_texts(texts: pa.Array, depth: int, min_tokens: int, agreement: float)
 
     def ends(size: np.ndarray) -> np.ndarray:
         own = np.zeros(len(rows) + 1, np.int32)
-        own[1 : len(filed) + 1] = np.where(editable, size, 0)[filed]
+        own[1 : len(filed) + 1] = size[filed]
         return np.cumsum(own, dtype=np.int32)
 
+    def lists(size: np.ndarray, values: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(ends(size)), pa.array(values.reshape(-1).view(np.int64)))
+
     short_words = (words >> np.uint64(48)).astype("<u2")
     owner = np.searchsorted(first_line, rows, side="right") - 1
     return owner, [
         pa.array((rows - first_line[owner]).astype(np.int32)),
         pa.array(forms.view(np.int64)),
         pa.array(needed),
-        pa.ListArray.from_arrays(pa.array(ends(np.full(len(counts), BANDS + 2))), pa.array(keys.reshape(-1).view(np.int64))),
-        pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends(2 * counts)), pa.py_buffer(short_words)]),
+        lists(editable * (BANDS + 3), leaves),
+        lists(fielded * counts, fields),
+        pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends(2 * editable * counts)), pa.py_buffer(short_words)]),
     ]
 
 
 def _filed_lines(docs: DataFrame, depth: int, min_tokens: int, agreement: float) -> DataFrame:
-    """(id, at, form, needed, keys, words) of every line that may recur; words are 16-bit hashes.
+    """(id, at, form, needed, leaves, fields, words) of every line that may recur; words are 16-bit hashes.
 
     ``needed`` is the number of documents from which the form is boilerplate. A
     short line has a row for each way in which it is compared.
@@ -150,7 +170,8 @@ def _filed_lines(docs: DataFrame, depth: int, min_tokens: int, agreement: float)
             T.StructField("at", T.IntegerType()),
             T.StructField("form", T.LongType()),
             T.StructField("needed", T.IntegerType()),
-            T.StructField("keys", T.ArrayType(T.LongType())),
+            T.StructField("leaves", T.ArrayType(T.LongType())),
+            T.StructField("fields", T.ArrayType(T.LongType())),
             T.StructField("words", T.BinaryType()),
         ]
     )
@@ -187,7 +208,7 @@ def common_words(a: bytes, b: bytes) -> int:
 
 
 def _agreeing(pairs: DataFrame, depth: int, agreement: float) -> DataFrame:
-    """The pairs (form, leader) whose words agree in order, words gained or lost included."""
+    """The pairs (form, leader, first) whose words agree in order, words gained or lost included."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,23 +216,52 @@ def _agreeing(pairs: DataFrame, depth: int, agreement: float) -> DataFrame:
             for a, b in zip(batch.column("words").to_pylist(), batch.column("of_leader").to_pylist()):
                 least = depth + agreement * (max(len(a), len(b)) // 2 - depth)
                 same.append(min(len(a), len(b)) // 2 >= least and common_words(a, b) >= least)
-            yield batch.select(["form", "leader"]).filter(pa.array(same, pa.bool_()))
+            yield batch.select(["form", "leader", "first"]).filter(pa.array(same, pa.bool_()))
 
-    return pairs.select("form", "leader", "words", "of_leader").mapInArrow(compare, "form long, leader long")
+    schema = T.StructType([pairs.schema[name] for name in ("form", "leader", "first")])
+    return pairs.select(*schema.names, "words", "of_leader").mapInArrow(compare, schema)
 
 
-def line_templates(filed: DataFrame, depth: int = DEPTH, agreement: float = AGREEMENT) -> DataFrame:
-    """(form, template) of the lines that share a template with a different line."""
-    keyed = filed.select("form", F.explode("keys").alias("key"))
-    leaders = keyed.groupBy("key").agg(F.min("form").alias("leader"), F.max("form").alias("high")).filter("leader != high")
-    pairs = keyed.join(leaders.select("key", "leader"), "key").filter("form != leader").select("form", "leader").distinct()
-    pairs = materialize(pairs, "line-pairs")
+def _settle(edges: DataFrame) -> DataFrame:
+    """(form, first): for every line that agrees with a kept one, the document that keeps it.
+
+    ``edges`` lead from a form to an earlier one that it agrees with. A form
+    without edges is kept, and forms that agree with a kept one go; a form
+    whose earlier ones all went is kept in the next turn.
+    """
+    settled = None
+    while True:
+        later = edges.select(F.col("form").alias("leader")).distinct()
+        gone = edges.join(later, "leader", "left_anti").groupBy("form").agg(F.min("first").alias("first"))
+        gone = materialize(gone, "settled-lines")
+        settled = gone if settled is None else settled.union(gone)
+        left = edges.join(gone.select("form"), "form", "left_anti")
+        edges = materialize(left.join(gone.select(F.col("form").alias("leader")), "leader", "left_anti"), "open-lines")
+        if edges.isEmpty():
+            return settled
+
+
+def _led(keyed: DataFrame, values: int) -> DataFrame:
+    """(form, leader, first) of all forms under a key and its earliest one, where ``values`` documents brought new forms."""
+    led = keyed.groupBy("key").agg(F.min(F.struct("id", "form")).alias("lead"), F.min("form").alias("low"), F.max("form").alias("high"))
+    led = led.filter("low != high").select("key", "lead")
+    if values > 2:
+        brought = keyed.groupBy("key", "form").agg(F.min("id").alias("id")).select("key", "id").distinct()
+        led = led.join(brought.groupBy("key").count().filter(F.col("count") >= values).select("key"), "key")
+    pairs = keyed.select("key", "form").join(led, "key").filter("form != lead.form")
+    return pairs.select("form", F.col("lead.form").alias("leader"), F.col("lead.id").alias("first")).distinct()
+
+
+def match_templates(filed: DataFrame, depth: int = DEPTH, agreement: float = AGREEMENT) -> DataFrame:
+    """(form, first) of the lines that agree with a different line, which document ``first`` keeps."""
+    pairs = materialize(_led(filed.select("id", "form", F.explode("leaves").alias("key")), 2), "line-pairs")
     # The members grow with the corpus, so this join is never a broadcast.
     members = pairs.select("form").union(pairs.select("leader")).distinct().hint("merge")
     words = filed.select("form", "words").join(members, "form", "left_semi").dropDuplicates(["form"])
     words = materialize(words, "line-words")
     both = pairs.join(words, "form").join(words.toDF("leader", "of_leader"), "leader")
-    return connected_components(_agreeing(both, depth, agreement)).toDF("form", "template")
+    by_field = _led(filed.select("id", "form", F.explode("fields").alias("key")), SHORT_DOCS)
+    return _settle(materialize(_agreeing(both, depth, agreement).union(by_field), "agreeing-lines"))
 
 
 def drop_recurring_lines(
@@ -229,22 +279,25 @@ def drop_recurring_lines(
     """
     slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     filed = materialize(_filed_lines(slim, depth, min_tokens, agreement), "lines")
-    named = filed.select("id", "at", "form", "needed").join(line_templates(filed, depth, agreement), "form", "left")
-    named = named.select("id", "at", "needed", F.coalesce("template", "form").alias("template"))
-    recurring = (
-        named.groupBy("template")
-        .agg(F.min("id").alias("first"), F.count_distinct("id").alias("documents"), F.min("needed").alias("needed"))
-        .filter("documents >= needed")
+    forms = (
+        filed.groupBy("form", "id").agg(F.min("needed").alias("needed"))
+        .groupBy("form").agg(F.min("id").alias("own"), F.min("needed").alias("needed"), F.count(F.lit(1)).alias("documents"))
     )
-    dropped = (
-        named.join(recurring.select("template", "first"), "template").filter("id != first")
-        .groupBy("id").agg(F.collect_set("at").alias("_dropped"))
-        .withColumnRenamed("id", "_of")
+    recurring = (
+        forms.join(match_templates(filed, depth, agreement), "form", "left")
+        .filter("first is not null or documents >= needed")
+        .select("form", F.coalesce("first", "own").alias("first"))
     )
-    dropped = materialize(dropped, "dropped-lines")
-    docs = docs.drop("dropped_lines")
+    # Written first, so that the join can split a line that very many documents have.
+    recurring = materialize(recurring, "recurring-lines").hint("merge")
+    dropped = filed.select("id", "at", "form").join(recurring, "form").filter("id != first").select("id", "at")
+    dropped = materialize(dropped.groupBy("id").agg(F.collect_set("at").alias("at")), "dropped-lines")
+    # As one column, the caller's columns cannot clash with those joined here.
+    whole = docs.drop("dropped_lines").select(F.struct("*").alias("row"))
     # The list grows with the corpus, so this join is never a broadcast.
-    joined = docs.join(dropped.hint("merge"), docs[id_col] == F.col("_of"), "left")
-    kept = F.filter(_lines(F.col(text_col)), lambda line, at: ~F.array_contains("_dropped", at))
-    text = F.when(F.col("_dropped").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
-    return joined.withColumn(text_col, text).select(*docs.columns, F.coalesce(F.size("_dropped"), F.lit(0)).alias("dropped_lines"))
+    joined = whole.join(dropped.hint("merge"), F.col("row")[id_col] == F.col("id"), "left")
+    before = F.col("row")[text_col]
+    kept = F.filter(_lines(before), lambda line, at: ~F.array_contains(F.col("at"), at))
+    text = F.when(F.col("at").isNull(), before).otherwise(F.array_join(kept, "\n"))
+    columns = [text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns if c != "dropped_lines"]
+    return joined.select(*columns, F.coalesce(F.size("at"), F.lit(0)).alias("dropped_lines"))

@@ -135,6 +135,53 @@ def test_lines_with_words_gained_lost_or_changed_recur(spark):
     assert kept_lines(spark, texts) == [texts[0], "", "", "", "", texts[5]]
 
 
+def test_chained_lines_stay_unless_they_agree_with_a_kept_one(spark):
+    line, texts = words(6, 40).split(), []
+    for i in range(14):
+        texts.append(" ".join(line))
+        line[3 * i % 39 : 3 * i % 39 + 3] = words(700 + i, 3).split()
+    kept = [t for t in kept_lines(spark, texts) if t]
+    shared = lambda a, b: sum(x == y for x, y in zip(a.split(), b.split())) / 40
+    assert kept[0] == texts[0] and len(kept) > 3
+    assert all(t in kept or max(shared(t, k) for k in kept) >= 0.8 for t in texts)
+
+
+def test_dropped_lines_match_brute_force(spark):
+    rng = random.Random(11)
+    bases = [words(800 + i, rng.randint(12, 60)).split() for i in range(12)]
+    texts = []
+    for _ in range(60):
+        lines = []
+        for base in rng.sample(bases, 2):
+            line = list(base)
+            for _ in range(rng.randint(0, max(1, len(line) // 25))):
+                line[rng.randrange(len(line))] = words(rng.randrange(10**6), 1)
+            lines.append(" ".join(line))
+        texts.append("\n".join([*lines, words(rng.randrange(10**6), 20)]))
+    agree = lambda a, b: len(a) == len(b) and sum(x == y for x, y in zip(a, b)) - 4 >= 0.8 * (len(a) - 4)
+    expected, earlier = [], []
+    for text in texts:
+        stay = [line for line in text.split("\n") if not any(agree(line.split(), e) for e in earlier)]
+        earlier += [line.split() for line in stay]
+        expected.append("\n".join(stay))
+    assert kept_lines(spark, texts) == expected
+
+
+def test_words_that_many_documents_fill_differently_are_fields(spark):
+    # Made-up bylines.
+    names = ["anna", "bela", "cora", "dina", "emil", "fred"]
+    lines = [f"posted by {n} in local news today" for n in names]
+    assert kept_lines(spark, lines) == [lines[0], *[""] * 5]
+    assert kept_lines(spark, lines[:4]) == lines[:4]
+    assert kept_lines(spark, ["\n".join(lines[:5]), lines[5]]) == ["\n".join(lines[:5]), lines[5]]
+
+
+def test_columns_named_like_those_of_the_operator_survive(spark):
+    docs = table(spark, [words(9, 30)] * 3).select("id", "text", *[F.col("node").alias(c) for c in ("at", "row", "first", "_of", "form")])
+    rows = line_templates.drop_recurring_lines(docs, "id", "text").orderBy("id").collect()
+    assert [(r["at"], r["row"], r["form"], r["dropped_lines"]) for r in rows] == [(i, i, i, int(i > 0)) for i in range(3)]
+
+
 def test_short_lines_recur_in_many_documents_or_beside_the_same_line(spark):
     own = [words(20 + i, 12) for i in range(6)]
     common = [f"{line}\nRead more" for line in own]
