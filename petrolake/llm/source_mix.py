@@ -3,9 +3,9 @@
 Each source is given a share of the corpus. Its repetition rate is the words
 it should contribute divided by the words it has; every document is emitted
 floor(rate) times, plus once more with a probability equal to the fraction.
-The draws come from a seeded hash, so reruns agree, and are spread evenly over
-short and long documents, so that a few very long ones do not push a source
-off its target.
+The draws come from a seeded hash of the document's id, so reruns agree. In a
+small source a few very long documents could push a draw off the target, so
+each source draws with the one of several fixed seeds that comes closest.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from petrolake.session import materialize
 
-# Documents of a source are drawn in groups of about this many.
-GROUP_ROWS = 4096
+# Seeds that every source can draw with.
+SEEDS = 16
 
 # A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -43,9 +43,7 @@ def source_rates(
     ``source_size``, ``source_rows``, ``target`` and ``rate`` (0 for a source without words).
     The ordered passes run on this small table, never on documents.
     """
-    per_source = sizes.groupBy(source_col).agg(
-        F.sum(size_col).cast("long").alias("source_size"), F.count(F.lit(1)).alias("source_rows")
-    )
+    per_source = sizes.groupBy(source_col).agg(F.sum(size_col).cast("long").alias("source_size"))
     turn = F.row_number().over(Window.orderBy(F.col(source_col).asc_nulls_last())) - 1
     weight = F.get(F.array(*[F.lit(w) for w in weights]), F.pmod(turn, F.lit(len(weights))).cast("int"))
     everything = Window.partitionBy()
@@ -68,11 +66,17 @@ def source_rates(
     return per_source.select(
         source_col,
         "source_size",
-        "source_rows",
         F.coalesce(target, F.col("_cap").cast("double")).alias("target"),
     ).withColumn("rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0)))
 
 
+def _drawn(id_: Column, seed: Column, rate: Column) -> Column:
+    """Whether a document gets the extra copy: true with the probability of the rate's fraction."""
+    # 53 hash bits as a number in [0, 1).
+    draw = F.shiftrightunsigned(F.xxhash64(id_, seed), 11) / F.lit(float(2**53))
+    return draw < rate - F.floor(rate)
+
+
 def mix_copies(
     docs: DataFrame,
     id_col: str,
@@ -89,21 +93,23 @@ def mix_copies(
     form one source of their own. Repeated rows are drawn alike. An empty
     table gives an empty result.
     """
-    docs = docs.drop("source_size", "target", "copies")
-    rates = source_rates(docs.select(source_col, size_col), source_col, size_col, weights, cap)
-    # Written first, so that its measured size decides how it is joined.
-    rates = materialize(rates.withColumnRenamed(source_col, "_source"), "source-rates")
-    group = F.pmod(F.xxhash64(id_col, F.lit(seed)), F.ceil(F.col("source_rows") / GROUP_ROWS))
-    joined = docs.join(rates, docs[source_col].eqNullSafe(F.col("_source"))).withColumn("_group", group)
-    # In each group, ordered by size, the fractions add up from a random start;
-    # a document is drawn when the sum passes a whole number.
-    nth = F.row_number().over(Window.partitionBy("_source", "_group").orderBy(size_col, id_col))
-    # 53 hash bits as a number in [0, 1).
-    start = F.shiftrightunsigned(F.xxhash64("_source", "_group", F.lit(seed)), 11) / F.lit(float(2**53))
-    whole = F.floor("rate")
-    part = F.col("rate") - whole
-    extra = F.floor(start + nth * part) - F.floor(start + (nth - 1) * part)
-    return joined.withColumn("copies", (whole + extra).cast("int")).select(*docs.columns, "source_size", "target", "copies")
+    slim = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.col(size_col).alias("size"))
+    slim = materialize(slim, "source-sizes")
+    # Written first, so that their measured size decides how they are joined.
+    rates = materialize(source_rates(slim, "source", "size", weights, cap).withColumnRenamed("source", "of"), "source-rates")
+    seeds = [F.lit(seed + i) for i in range(SEEDS)]
+    extra = [F.sum(F.when(_drawn(F.col("id"), s, F.col("rate")), F.col("size")).otherwise(0)) for s in seeds]
+    missing = F.first("target") - F.first(F.floor("rate") * F.col("source_size"))
+    tried = slim.join(rates, F.col("source").eqNullSafe(F.col("of"))).groupBy("of")
+    nearest = tried.agg(F.array_min(F.array(*[F.struct(F.abs(e - missing).alias("miss"), s.alias("seed")) for e, s in zip(extra, seeds)])).alias("best"))
+    best = nearest.select(F.col("of").alias("same"), F.col("best.seed").alias("seed"))
+    rates = materialize(rates.join(best, F.col("of").eqNullSafe(F.col("same"))).drop("same"), "source-seeds")
+    # As one column, the caller's columns cannot clash with those joined here.
+    columns = [c for c in docs.columns if c not in ("source_size", "target", "copies")]
+    whole = docs.select(F.struct(*columns).alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"))
+    copies = F.floor("rate") + _drawn(F.col("id"), F.col("seed"), F.col("rate")).cast("int")
+    joined = whole.join(rates, F.col("source").eqNullSafe(F.col("of")))
+    return joined.select(*[F.col("row")[c].alias(c) for c in columns], "source_size", "target", copies.cast("int").alias("copies"))
 
 
 def emit_copies(docs: DataFrame, copies_col: str = "copies") -> DataFrame:
