@@ -161,6 +161,6 @@ def encode_texts(
     encoded = overlap.encode_long(
         long.select(F.col(text_col).alias("text")), _boundaries, finish, block, shared
     )
-    encoded = encoded.withColumnRenamed("key", "_key")
-    long = long.join(encoded, overlap.text_key(F.col(text_col)) == F.col("_key")).select(*short.columns)
+    joined = long.join(encoded, overlap.text_key(long[text_col]) == encoded["key"])
+    long = joined.select(*[(encoded if c == "token_ids" else long)[c] for c in short.columns])
     return short.unionByName(long)

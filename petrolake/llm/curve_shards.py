@@ -92,19 +92,23 @@ def place_on_curve(
     first, second = categories
     # Powers of two of the size: 32 classes cover any text a row can hold.
     size_class = F.least(F.floor(F.log2(F.coalesce(F.col(size_col), F.lit(0)) + 1)), F.lit(2**AXIS_BITS - 1)).cast("int")
-    rows = docs.drop("shard", "slot").withColumns(
-        {
-            "_class": size_class,
-            "_slice": F.pmod(F.xxhash64(F.col(id_col)), F.lit(SLICES)).cast("int"),
-        }
+    columns = [c for c in docs.columns if c not in ("shard", "slot")]
+    # As one column, the caller's columns cannot clash with those added here.
+    rows = docs.select(
+        F.struct(*columns).alias("_row"),
+        F.col(id_col).alias("_id"),
+        F.col(first).alias("_first"),
+        F.col(second).alias("_second"),
+        size_class.alias("_class"),
+        F.pmod(F.xxhash64(F.col(id_col)), F.lit(SLICES)).cast("int").alias("_slice"),
     )
-    keys = [first, second, "_class"]
+    keys = ["_first", "_second", "_class"]
     slices = rows.groupBy(*keys, "_slice").agg(F.count(F.lit(1)).alias("_rows"))
     combos = slices.groupBy(*keys).agg(F.sum("_rows").alias("_combo_rows"))
 
     # Equal-depth axes for the categories: rows of smaller values, scaled to the grid.
     everything = Window.partitionBy()
-    for name, axis in ((first, "_a"), (second, "_b")):
+    for name, axis in (("_first", "_a"), ("_second", "_b")):
         upto = Window.orderBy(F.col(name).asc_nulls_first()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
         same = Window.partitionBy(name)
         combos = combos.withColumn("_below", F.sum("_combo_rows").over(upto) - F.sum("_combo_rows").over(same)).withColumn(
@@ -129,13 +133,13 @@ def place_on_curve(
     offsets = slices.join(combos, on_keys(slices)).select(
         "_k0", "_k1", "_k2", F.col("_slice").alias("_k3"), (F.col("_start") + F.col("_ahead")).alias("_offset"), "_total"
     )
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(F.col(id_col).asc_nulls_first())
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(F.col("_id").asc_nulls_first())
     ranked = rows.withColumn("_nth", F.row_number().over(in_slice) - 1)
     ranked = ranked.join(offsets, on_keys(ranked) & (F.col("_slice") == F.col("_k3")))
     rank = F.col("_offset") + F.col("_nth")
     return ranked.withColumn("_rank", rank).withColumn("shard", F.expr(f"cast(_rank * {shards} div _total as int)")).withColumn(
         "slot", F.expr(f"_rank - (shard * _total + {shards - 1}) div {shards}")
-    ).select(*[c for c in docs.columns if c not in ("shard", "slot")], "shard", "slot")
+    ).select(*[F.col("_row")[c].alias(c) for c in columns], "shard", "slot")
 
 
 def write_shards(docs: DataFrame, path: str) -> None:

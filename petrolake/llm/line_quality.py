@@ -12,16 +12,14 @@ before the field is fitted.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from petrolake.llm.batches import parts, slices
+from petrolake.llm.batches import parts
 from petrolake.llm.shingles import distinct, hash_words
 from petrolake.session import materialize
 
@@ -198,18 +196,19 @@ def fit_on(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label
     return fit_field(rows["text"].tolist(), truth)
 
 
+def score_column(text: Column, field: LineField) -> Column:
+    """Quality of every whole text, between 0 and 1; NULL and empty texts are scored as one empty line."""
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([score_texts(part, field) for part in parts(texts, BYTES_AT_ONCE)] or [np.zeros(0)]))
+
+    return score(text)
+
+
 def score_documents(docs: DataFrame, id_col: str, text_col: str, field: LineField) -> DataFrame:
     """(id, score) of every whole text.
 
-    NULL and empty texts are scored as one empty line; repeated rows get equal
-    scores; an empty table gives an empty result.
+    Repeated rows get equal scores; an empty table gives an empty result.
     """
-    field = docs.sparkSession.sparkContext.broadcast(field)
-    schema = T.StructType([docs.schema[id_col], T.StructField("score", T.DoubleType())])
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text_col, BYTES_AT_ONCE):
-            scores = pa.array(score_texts(batch.column(text_col), field.value))
-            yield pa.RecordBatch.from_arrays([batch.column(id_col), scores], names=[id_col, "score"])
-
-    return docs.select(id_col, text_col).mapInArrow(score, schema)
+    return docs.select(id_col, score_column(F.col(text_col), field).alias("score"))

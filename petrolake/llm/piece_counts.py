@@ -130,6 +130,6 @@ def count_tokens(
     counted = overlap.encode_long(
         long.select(F.col(text_col).alias("text")), lambda p, s: _offsets(p, s, model), finish, block, shared
     )
-    counted = counted.withColumnRenamed("key", "_key")
-    long = long.join(counted, overlap.text_key(F.col(text_col)) == F.col("_key")).select(*docs.columns, "n_tokens")
+    joined = long.join(counted, overlap.text_key(long[text_col]) == counted["key"])
+    long = joined.select(*[long[c] for c in docs.columns], counted["n_tokens"])
     return short.unionByName(long)
