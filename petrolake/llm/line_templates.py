@@ -257,7 +257,9 @@ def match_templates(filed: DataFrame, depth: int = DEPTH, agreement: float = AGR
     pairs = materialize(_led(filed.select("id", "form", F.explode("leaves").alias("key")), 2), "line-pairs")
     # The members grow with the corpus, so this join is never a broadcast.
     members = pairs.select("form").union(pairs.select("leader")).distinct().hint("merge")
-    words = filed.select("form", "words").join(members, "form", "left_semi").dropDuplicates(["form"])
+    # One row per form before the join, so that a very common line is one row there too.
+    words = filed.filter("octet_length(words) > 0").groupBy("form").agg(F.first("words").alias("words"))
+    words = words.join(members, "form", "left_semi")
     words = materialize(words, "line-words")
     both = pairs.join(words, "form").join(words.toDF("leader", "of_leader"), "leader")
     by_field = _led(filed.select("id", "form", F.explode("fields").alias("key")), SHORT_DOCS)
