@@ -16,10 +16,10 @@ from petrolake.operators import flow_model as fm
 from petrolake.operators import logistics as logi
 from petrolake.operators import production as prod
 from petrolake.operators import reliability as rel
-from petrolake.operators import field_report, outlook, quality, upkeep
+from petrolake.operators import field_report, outlook, quality, summaries, upkeep
 from petrolake.plans import flow, refresh
 from petrolake.schemas import SOURCE_TABLES
-from petrolake.session import flow_model_dir, lake_root, materialize
+from petrolake.session import flow_model_dir, lake_root, materialize, scratch_dir
 from petrolake.sources import lake
 from petrolake.sources.tables import read_table, read_tables
 
@@ -283,6 +283,15 @@ def failure_lead_time(spark: SparkSession, source_dir: str) -> DataFrame:
     return upkeep.failure_lead_time(_t(spark, source_dir, "pump_failures"), flags)
 
 
+def sensor_operating_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store one summary of the pump readings per date, and combine the last 30 days of each date."""
+    path = f"{scratch_dir(spark, 'summaries')}/pump_sensors"
+    daily = materialize(summaries.daily_summaries(_t(spark, source_dir, "pump_sensors")), "daily-summaries")
+    lake.write_date_partitioned(daily, path)
+    stored = lake.read_date_partitioned(spark, path, daily.columns) if lake.path_exists(spark, path) else daily
+    return summaries.operating_band(stored)
+
+
 # --- flow-rate model --------------------------------------------------------
 
 

@@ -15,6 +15,7 @@ failure at any point converges to the outputs of one clean run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from petrolake.operators import cleaning, logistics, production, reliability
 from petrolake.plans import flow
@@ -48,17 +49,33 @@ def raw_snapshot(spark: SparkSession, source_dir: str, lake_root: str) -> list[t
     return [(name, lake.write_snapshot(df, f"{lake_root}/raw/{name}")) for name, df in tables.items()]
 
 
-def write_processed(spark: SparkSession, production_rows: DataFrame, telemetry: DataFrame,
-                    lake_root: str) -> list[tuple[str, int, int]]:
-    """Clean and write the three processed datasets; returns (name, rows, dates)."""
+def processed_datasets(production_rows: DataFrame, telemetry: DataFrame) -> dict[str, DataFrame]:
+    """The three processed datasets by name."""
     clean = materialize(cleaning.clean_production(production_rows), "clean-production")
-    out = []
-    datasets = {
+    return {
         "production": clean,
         "telemetry_daily": production.telemetry_daily(telemetry),
         "daily_production": cleaning.daily_production(clean),
     }
-    for name, df in datasets.items():
+
+
+def export_changes(production_rows: DataFrame, telemetry: DataFrame, lake_root: str) -> DataFrame:
+    """Bring the processed datasets up to all rows given, leaving unchanged dates alone.
+
+    Returns (dataset, date, rows, action). A later entry can shift a median
+    and thereby change old dates; those are rewritten too.
+    """
+    done = [
+        lake.write_changed_dates(df, f"{lake_root}/processed/{name}").select(F.lit(name).alias("dataset"), "date", "rows", "action")
+        for name, df in processed_datasets(production_rows, telemetry).items()
+    ]
+    return done[0].union(done[1]).union(done[2])
+
+
+def write_processed(production_rows: DataFrame, telemetry: DataFrame, lake_root: str) -> list[tuple[str, int, int]]:
+    """Clean and write the three processed datasets; returns (name, rows, dates)."""
+    out = []
+    for name, df in processed_datasets(production_rows, telemetry).items():
         rows, parts = lake.write_date_partitioned(df, f"{lake_root}/processed/{name}")
         out.append((name, rows, parts))
     return out
@@ -68,9 +85,7 @@ def export_lake(spark: SparkSession, source_dir: str, lake_root: str) -> DataFra
     """Raw snapshots, then the processed datasets: (zone, dataset, rows, partitions)."""
     results = [("raw", name, rows, None) for name, rows in raw_snapshot(spark, source_dir, lake_root)]
     tables = read_tables(spark, source_dir, ["production", "well_telemetry"])
-    for name, rows, parts in write_processed(
-        spark, tables["production"], tables["well_telemetry"], lake_root
-    ):
+    for name, rows, parts in write_processed(tables["production"], tables["well_telemetry"], lake_root):
         results.append(("processed", name, rows, parts))
     return spark.createDataFrame(results, "zone string, dataset string, rows long, partitions long")
 

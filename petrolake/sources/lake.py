@@ -18,10 +18,11 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from petrolake.session import path_exists
+from petrolake.session import materialize, path_exists
 
 
 def write_snapshot(df: DataFrame, path: str) -> int:
@@ -64,6 +65,47 @@ def read_date_partitioned(spark: SparkSession, path: str, columns: list[str], da
     ).select(*columns)
 
 
+def _comparable(field: T.StructField) -> Column:
+    """A value in a form that is equal for doubles that agree in their first ten digits."""
+    x = F.col(field.name)
+    if not isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+        return x
+    power = F.floor(F.log10(F.abs(F.nullif(x, F.lit(0.0)))))
+    return F.struct(power, F.round(x / F.pow(F.lit(10.0), power), 9))
+
+
+def checksums(df: DataFrame, date_col: str = "date") -> DataFrame:
+    """(date, rows, checksum) per date; the checksum doesn't depend on the order of rows."""
+    row = F.xxhash64(*[_comparable(f) for f in sorted(df.schema.fields, key=lambda f: f.name)])
+    return df.filter(F.col(date_col).isNotNull()).groupBy(date_col).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(row.cast("decimal(20,0)")).alias("checksum")
+    )
+
+
+def write_changed_dates(df: DataFrame, path: str, date_col: str = "date") -> DataFrame:
+    """Bring a date-partitioned dataset up to ``df``, writing only dates whose rows differ.
+
+    Returns (date, rows, action), with the action 'added', 'rewritten' or
+    'kept'. The stored rows themselves are compared, so dates that another job
+    replaced are noticed too. Dates that ``df`` lacks stay as they are.
+    """
+    spark = df.sparkSession
+    df = materialize(df, "export")
+    new = checksums(df, date_col)
+    if path_exists(spark, path):
+        old = checksums(read_date_partitioned(spark, path, df.columns, date_col), date_col)
+    else:
+        old = new.limit(0)
+    same = (F.col("new.checksum") == F.col("old.checksum")) & (F.col("new.rows") == F.col("old.rows"))
+    action = F.when(F.col("old.rows").isNull(), "added").when(same, "kept").otherwise("rewritten")
+    compared = new.alias("new").join(old.alias("old"), date_col, "left").select(date_col, "new.rows", action.alias("action"))
+    # Written first: it describes the dataset before the write below.
+    compared = materialize(compared, "changed-dates")
+    changed = compared.filter("action != 'kept'").select(date_col)
+    write_date_partitioned(df.join(changed, date_col, "left_semi").select(*df.columns), path, date_col)
+    return compared
+
+
 def _new_version() -> str:
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"

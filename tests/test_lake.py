@@ -9,6 +9,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from petrolake.plans import refresh
 from petrolake.sources import lake
 from petrolake.sources.tables import SchemaMismatch, read_checked_tables
 
@@ -65,3 +66,40 @@ def test_snapshot_rejects_a_mistyped_column_before_writing(spark, tmp_dir, sf001
         read_checked_tables(spark, src, ["production", "wells"])
     with pytest.raises(SchemaMismatch):
         read_checked_tables(spark, f"{tmp_dir}/nowhere", ["wells"])
+
+
+def _files(path):
+    return {f: os.stat(f).st_mtime_ns for folder, _, names in os.walk(path) for f in (os.path.join(folder, n) for n in names if n.endswith(".parquet"))}
+
+
+def test_only_changed_dates_are_rewritten(spark, tmp_dir):
+    days = [dt.date(2025, 7, d) for d in range(1, 5)]
+    path = f"{tmp_dir}/processed"
+    rows = [(i, days[i % 3], i / 3) for i in range(30)] + [(99, None, 1.0)]
+    first = lake.write_changed_dates(_days(spark, rows), path)
+    assert {tuple(r) for r in first.collect()} == {(d, 10, "added") for d in days[:3]}
+    before = _files(path)
+    # Day 1 differs only in the last digits, day 2 in one value, day 3 in one repeated row; day 4 is new.
+    noise = [(i, d, v * (1 + 1e-14) if d == days[0] else v + (i == 1)) for i, d, v in rows]
+    changed = [*noise, next(r for r in rows if r[1] == days[2]), (50, days[3], None)]
+    second = {r["date"]: (r["rows"], r["action"]) for r in lake.write_changed_dates(_days(spark, changed), path).collect()}
+    assert second == {days[0]: (10, "kept"), days[1]: (10, "rewritten"), days[2]: (11, "rewritten"), days[3]: (1, "added")}
+    after = _files(path)
+    assert {f: t for f, t in after.items() if str(days[0]) in f} == {f: t for f, t in before.items() if str(days[0]) in f}
+    third = lake.write_changed_dates(_days(spark, changed), path).select("action").distinct().collect()
+    assert [r[0] for r in third] == ["kept"] and _files(path) == after
+
+
+def test_incremental_export_equals_a_full_one(spark, sf001, tmp_dir):
+    production, telemetry = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("production", "well_telemetry"))
+    middle = production.approxQuantile("prod_id", [0.99], 0.001)[0]
+    refresh.export_changes(production.filter(F.col("prod_id") < middle), telemetry, f"{tmp_dir}/steps")
+    done = refresh.export_changes(production, telemetry, f"{tmp_dir}/steps")
+    actions = {(r["dataset"], r["action"]) for r in done.collect()}
+    assert ("telemetry_daily", "kept") in actions and ("telemetry_daily", "rewritten") not in actions
+    refresh.write_processed(production, telemetry, f"{tmp_dir}/whole")
+    for name in refresh.PROCESSED:
+        steps, whole = (spark.read.parquet(f"{tmp_dir}/{run}/processed/{name}") for run in ("steps", "whole"))
+        assert steps.count() == whole.count() and steps.exceptAll(whole.select(*steps.columns)).isEmpty()
+    again = refresh.export_changes(production, telemetry, f"{tmp_dir}/steps")
+    assert again.filter("action != 'kept'").isEmpty()
