@@ -86,6 +86,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
 
 
+def folder_numbers(spark: SparkSession, path: str, key: str) -> list[int]:
+    """The numbers n of the folders ``key=n`` directly under ``path``; none if there is no such path."""
+    if not path_exists(spark, path):
+        return []
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    listed = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [entry.getPath().getName() for entry in listed]
+    return [int(n[len(key) + 1 :]) for n in names if n.startswith(f"{key}=")]
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint root and read it back.
 

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from petrolake.functions.exprs import mean_of, varies
 from petrolake.operators.production import finish_telemetry_daily
 from petrolake.schemas import SENSOR_FEATURES
-from petrolake.streaming.upsert import epoch_writer, read_latest
+from petrolake.streaming.upsert import batch_writer, read_latest
 
 TELEMETRY_DAILY_SCHEMA = (
     "well_id bigint, date date, avg_pressure_in double, avg_pressure_out double, "
@@ -61,7 +61,8 @@ def start_telemetry_daily(readings: DataFrame, table: str, checkpoint: str,
         mean_of("oil_flow_rate").alias("avg_oil_flow_rate"),
     )
     return _start(finish_telemetry_daily(daily), "update",
-                  lambda w: w.foreachBatch(epoch_writer(table)), checkpoint, trigger)
+                  lambda w: w.foreachBatch(batch_writer(table, TELEMETRY_DAILY_SCHEMA, ["well_id", "date"])),
+                  checkpoint, trigger)
 
 
 def read_telemetry_daily(spark: SparkSession, table: str) -> DataFrame:
@@ -79,7 +80,8 @@ def start_delivery_delay(deliveries: DataFrame, table: str, checkpoint: str,
             mean_of("delay_hours").alias("avg_delay"),
         )
     )
-    return _start(stats, "update", lambda w: w.foreachBatch(epoch_writer(table)), checkpoint, trigger)
+    write = batch_writer(table, DELIVERY_DELAY_SCHEMA, ["weather_conditions"])
+    return _start(stats, "update", lambda w: w.foreachBatch(write), checkpoint, trigger)
 
 
 def read_delivery_delay(spark: SparkSession, table: str) -> DataFrame:
@@ -94,7 +96,8 @@ def start_production_upsert(entries: DataFrame, table: str, checkpoint: str,
     prod_id per key, which is what an in-place update in arrival order gives.
     """
     rows = entries.filter(F.col("well_id").isNotNull()).select(*PRODUCTION_COLUMNS)
-    return _start(rows, "append", lambda w: w.foreachBatch(epoch_writer(table)), checkpoint, trigger)
+    write = batch_writer(table, PRODUCTION_SCHEMA, ["well_id", "date"], ["prod_id"])
+    return _start(rows, "append", lambda w: w.foreachBatch(write), checkpoint, trigger)
 
 
 def read_production_upsert(spark: SparkSession, table: str) -> DataFrame:

@@ -10,12 +10,12 @@ pairs
 
 so each (failure, reading) pair is counted exactly once. Per batch, the
 pairs are reduced to partial sums per failure; the profile is the sum of the
-partials. Failures and readings seen so far are kept in Parquet folders of
-the job, written per batch (``epoch=<id>``) and read with ``epoch <
-current``, which makes a replayed batch rewrite the same folders with the
-same content: restarting from the checkpoint neither loses nor
-double-counts a pair. Readings are stored partitioned by day, so pairing new
-failures with old readings reads only the days their windows touch.
+partials. Failures, readings and partials are kept in logs of the job, which
+are read up to the current batch: a replayed batch writes the same content
+again, so restarting from the checkpoint neither loses nor double-counts a
+pair. The logs are folded into snapshots while the job runs. Readings are
+stored by day, so pairing new failures with old readings reads only the days
+their windows touch.
 """
 
 from __future__ import annotations
@@ -27,12 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from petrolake.functions.exprs import day_number
 from petrolake.operators.reliability import pre_failure_windows
-from petrolake.session import path_exists
-
-PROFILE_SCHEMA = (
-    "failure_id bigint, pump_id bigint, failure_date timestamp_ntz, failure_type string, "
-    "avg_vibration double, max_vibration double, avg_temperature double"
-)
+from petrolake.streaming.log import EPOCH, FOLD_EVERY, fold_log, read_log, write_epoch
 
 _EVENT_COLUMNS = [
     ("kind", T.StringType()),
@@ -77,56 +72,58 @@ def _readings(events: DataFrame) -> DataFrame:
     )
 
 
+FAILURES = "failure_id long, pump_id long, failure_date timestamp_ntz, failure_type string"
+READINGS = "record_id long, pump_id long, timestamp timestamp_ntz, vibration decimal(5,2), temperature decimal(5,2), day int"
+PARTIALS = "failure_id long, n long, sum_vib decimal(38,2), n_vib long, max_vib decimal(5,2), sum_temp decimal(38,2), n_temp long"
+
+
 def _partials(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("failure_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum("vibration").alias("sum_vib"),
+        F.sum("vibration").cast("decimal(38,2)").alias("sum_vib"),
         F.count("vibration").alias("n_vib"),
         F.max("vibration").alias("max_vib"),
-        F.sum("temperature").alias("sum_temp"),
+        F.sum("temperature").cast("decimal(38,2)").alias("sum_temp"),
         F.count("temperature").alias("n_temp"),
     )
 
 
-def _read_epochs(spark: SparkSession, path: str, before: int, schema: T.StructType) -> DataFrame | None:
-    """Rows of earlier batches; None only before the first one, while a broken folder is an error."""
-    if not path_exists(spark, path):
-        return None
-    return spark.read.schema(schema.add("epoch", T.LongType())).parquet(path).filter(F.col("epoch") < before)
+def _totals(partials: DataFrame) -> DataFrame:
+    """One row of sums per failure."""
+    return partials.groupBy("failure_id").agg(
+        F.sum("n").alias("n"),
+        F.sum("sum_vib").cast("decimal(38,2)").alias("sum_vib"),
+        F.sum("n_vib").alias("n_vib"),
+        F.max("max_vib").alias("max_vib"),
+        F.sum("sum_temp").cast("decimal(38,2)").alias("sum_temp"),
+        F.sum("n_temp").alias("n_temp"),
+    )
 
 
-def batch_processor(state: str, hours: int = 24):
-    """The ``foreachBatch`` function maintaining the state folders."""
+def batch_processor(state: str, hours: int = 24, every: int = FOLD_EVERY):
+    """The ``foreachBatch`` function maintaining the state; it folds the state every ``every`` batches."""
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
+        fold_log(spark, f"{state}/failures", FAILURES, epoch_id, every=every)
+        fold_log(spark, f"{state}/readings", READINGS, epoch_id, partition_by=("day",), every=every)
+        fold_log(spark, f"{state}/partials", PARTIALS, epoch_id, _totals, every=every)
         batch = batch.persist()
         new_f = _failures(batch).filter(F.col("pump_id").isNotNull() & F.col("failure_date").isNotNull())
         new_s = _readings(batch).filter(F.col("pump_id").isNotNull() & F.col("timestamp").isNotNull())
-        old_f = _read_epochs(spark, f"{state}/failures", epoch_id, new_f.schema)
-        old_s = _read_epochs(spark, f"{state}/readings", epoch_id, new_s.schema.add("day", T.IntegerType()))
-        all_f = new_f if old_f is None else new_f.unionByName(old_f.drop("epoch"))
-        pairs = pre_failure_windows(all_f, new_s, hours).select("failure_id", "vibration", "temperature")
-        if old_s is not None:
-            days = sorted(
-                {
-                    d
-                    for r in new_f.select(day_number("failure_date").alias("d")).distinct().collect()
-                    for d in range(r["d"] - max(1, -(-hours // 24)), r["d"] + 1)
-                }
-            )
-            if days:
-                old_window = old_s.filter(F.col("day").isin(days)).drop("epoch", "day")
-                pairs = pairs.unionByName(
-                    pre_failure_windows(new_f, old_window, hours).select(
-                        "failure_id", "vibration", "temperature"
-                    )
-                )
-        _partials(pairs).write.mode("overwrite").parquet(f"{state}/partials/epoch={epoch_id}")
-        new_f.write.mode("overwrite").parquet(f"{state}/failures/epoch={epoch_id}")
-        new_s.withColumn("day", day_number("timestamp")).write.mode("overwrite").partitionBy("day").parquet(
-            f"{state}/readings/epoch={epoch_id}"
-        )
+        old_f = read_log(spark, f"{state}/failures", FAILURES, epoch_id).drop(EPOCH)
+        old_s = read_log(spark, f"{state}/readings", READINGS, epoch_id).drop(EPOCH)
+        columns = ["failure_id", "vibration", "temperature"]
+        pairs = pre_failure_windows(new_f.unionByName(old_f), new_s, hours).select(*columns)
+        # At most one row per calendar day.
+        failing = new_f.select(day_number("failure_date").alias("d")).distinct().collect()
+        days = sorted({d for r in failing for d in range(r["d"] - max(1, -(-hours // 24)), r["d"] + 1)})
+        if days:
+            old_window = old_s.filter(F.col("day").isin(days)).drop("day")
+            pairs = pairs.unionByName(pre_failure_windows(new_f, old_window, hours).select(*columns))
+        write_epoch(_partials(pairs), f"{state}/partials", epoch_id)
+        write_epoch(new_f, f"{state}/failures", epoch_id)
+        write_epoch(new_s.withColumn("day", day_number("timestamp")), f"{state}/readings", epoch_id, ("day",))
         batch.unpersist()
 
     return process
@@ -143,18 +140,8 @@ def start_pre_failure(failures: DataFrame, readings: DataFrame, state: str, chec
 
 def read_pre_failure(spark: SparkSession, state: str) -> DataFrame:
     """Current profile of every failure with at least one reading in its window."""
-    if not path_exists(spark, f"{state}/failures"):
-        return spark.createDataFrame([], PROFILE_SCHEMA)
-    partials = spark.read.parquet(f"{state}/partials")
-    failures = spark.read.parquet(f"{state}/failures").drop("epoch")
-    totals = partials.groupBy("failure_id").agg(
-        F.sum("n").alias("n"),
-        F.sum("sum_vib").alias("sum_vib"),
-        F.sum("n_vib").alias("n_vib"),
-        F.max("max_vib").alias("max_vib"),
-        F.sum("sum_temp").alias("sum_temp"),
-        F.sum("n_temp").alias("n_temp"),
-    ).filter(F.col("n") > 0)
+    failures = read_log(spark, f"{state}/failures", FAILURES).drop(EPOCH)
+    totals = _totals(read_log(spark, f"{state}/partials", PARTIALS)).filter(F.col("n") > 0)
     return totals.join(failures, "failure_id").select(
         "failure_id",
         "pump_id",

@@ -1,10 +1,10 @@
 """A keyed upsert table on plain Parquet, written by micro-batches.
 
-Each micro-batch writes its changed rows into its own ``epoch=<id>`` folder,
-replacing that folder if the batch is replayed after a failure, so writes
-are idempotent. Reading resolves every key to its newest version (by a
-caller-chosen order, then by epoch): merge-on-read, with the same result as
-updating rows in place. ``compact`` folds the versions into one epoch.
+Each micro-batch adds its changed rows to the table's log, replacing them if
+the batch is replayed after a failure. Reading resolves every key to its
+newest version (by a caller-chosen order, then by batch): merge-on-read, with
+the same result as updating rows in place. The log is folded while the job
+runs, so reading costs about the table's size, not its history.
 """
 
 from __future__ import annotations
@@ -13,18 +13,25 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from petrolake.session import path_exists
+from petrolake.streaming.log import EPOCH, FOLD_EVERY, fold_log, read_log, write_epoch
 
-EPOCH = "epoch"
+
+def _newest(versions: DataFrame, keys: list[str], order: list[str] | None) -> DataFrame:
+    """The newest version of every key; one task only ever holds the versions of one key."""
+    ranking = [F.desc(c) for c in (order or [])] + [F.desc(EPOCH)]
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*ranking))
+    return versions.withColumn("_rank", rank).filter(F.col("_rank") == 1).drop("_rank")
 
 
-def epoch_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch to ``path/epoch=<id>``."""
+def batch_writer(
+    path: str, schema: str, keys: list[str], order: list[str] | None = None, every: int = FOLD_EVERY
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that adds batches to the table at ``path``."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{EPOCH}={epoch_id}")
+        fold_log(batch.sparkSession, path, schema, epoch_id, lambda rows: _newest(rows, keys, order).drop(EPOCH), every=every)
+        write_epoch(batch, path, epoch_id)
 
     return write
 
@@ -36,26 +43,11 @@ def read_latest(
     keys: list[str],
     order: list[str] | None = None,
 ) -> DataFrame:
-    """The newest version of every key: highest ``order`` columns, then epoch.
-
-    The window is partitioned by the key, so one task only ever holds the
-    versions of one key.
-    """
-    empty = spark.createDataFrame([], schema)
-    if not path_exists(spark, path):
-        return empty
-    versions = spark.read.schema(T.StructType([*empty.schema.fields, T.StructField(EPOCH, T.LongType())])).parquet(path)
-    columns = empty.columns
-    ranking = [F.desc(c) for c in (order or [])] + [F.desc(EPOCH)]
-    newest = versions.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*ranking))
-    ).filter(F.col("_rank") == 1)
-    return newest.select(*columns)
+    """The newest version of every key: highest ``order`` columns, then the latest batch."""
+    return _newest(read_log(spark, path, schema), keys, order).drop(EPOCH)
 
 
 def compact(spark: SparkSession, path: str, schema: str, keys: list[str],
             order: list[str] | None, epoch_id: int, target: str) -> None:
-    """Write the resolved table as a single epoch into ``target``."""
-    read_latest(spark, path, schema, keys, order).write.mode("overwrite").parquet(
-        f"{target}/{EPOCH}={epoch_id}"
-    )
+    """Write the resolved table as a single batch into ``target``."""
+    write_epoch(read_latest(spark, path, schema, keys, order), target, epoch_id)

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal as D
 
+import pytest
+
 from petrolake.schemas import PRODUCTION, PUMP_FAILURES, PUMP_SENSORS
-from petrolake.streaming import aggregates, pre_failure
+from petrolake.streaming import aggregates, pre_failure, upsert
 from petrolake.operators import reliability
 
 TRIGGER = {"processingTime": "0 seconds"}
@@ -151,3 +154,43 @@ def test_delivery_delay_stream_counts_each_delivery_once(spark, tmp_dir):
           landing)
     got = {r["weather_conditions"]: tuple(r)[1:] for r in aggregates.read_delivery_delay(spark, table).collect()}
     assert got == {"Rain": (3, 1, 1.0), "Fog": (1, 0, -1.0)}
+
+
+def _events(spark, failures, readings):
+    return pre_failure.as_events(spark.createDataFrame(failures, PUMP_FAILURES), spark.createDataFrame(readings, PUMP_SENSORS))
+
+
+def test_state_folded_while_running_gives_the_same_profiles(spark, tmp_dir):
+    t0 = dt.datetime(2025, 8, 2, 6, 0)
+    readings = [(i, 10 + i % 2, t0 - dt.timedelta(hours=i), D("50.00"), D(i % 7), None, None, None) for i in range(40)]
+    failures = [(100 + i, 10 + i % 2, t0 - dt.timedelta(hours=9 * i), "Seal", None) for i in range(4)]
+    folded, plain = f"{tmp_dir}/folded", f"{tmp_dir}/plain"
+    for epoch in range(5):
+        batch = _events(spark, failures[epoch : epoch + 1], readings[epoch::5])
+        pre_failure.batch_processor(plain, every=1000)(batch, epoch)
+        pre_failure.batch_processor(folded, every=2)(batch, epoch)
+        if epoch == 4:
+            # As after a restart: the batch that folded is run again.
+            pre_failure.batch_processor(folded, every=2)(batch, epoch)
+    assert os.listdir(f"{folded}/readings_snapshots") and not os.path.exists(f"{plain}/readings_snapshots")
+    expected = reliability.pre_failure_with_id(spark.createDataFrame(failures, PUMP_FAILURES), spark.createDataFrame(readings, PUMP_SENSORS))
+    expected = sorted(map(tuple, expected.collect()))
+    assert len(expected) == 4
+    assert all(sorted(map(tuple, pre_failure.read_pre_failure(spark, s).collect())) == expected for s in (folded, plain))
+    # Batches that a snapshot covers aren't read any more; a damaged later one is an error, not a gap.
+    os.replace(f"{folded}/partials/epoch=0", f"{tmp_dir}/away")
+    assert sorted(map(tuple, pre_failure.read_pre_failure(spark, folded).collect())) == expected
+    for name in os.listdir(f"{folded}/partials/epoch=4"):
+        if name.endswith(".parquet"):
+            with open(f"{folded}/partials/epoch=4/{name}", "wb") as file:
+                file.write(b"damaged")
+    with pytest.raises(Exception):
+        pre_failure.read_pre_failure(spark, folded).collect()
+
+
+def test_upsert_table_folded_while_running_keeps_newest_rows(spark, tmp_dir):
+    schema = "k long, v long"
+    write = upsert.batch_writer(f"{tmp_dir}/t", schema, ["k"], every=2)
+    for epoch in [0, 1, 2, 3, 4, 4, 5]:
+        write(spark.createDataFrame([(k, 10 * epoch + k) for k in range(epoch, 7)], schema), epoch)
+    assert sorted(map(tuple, upsert.read_latest(spark, f"{tmp_dir}/t", schema, ["k"]).collect())) == [(k, 10 * min(k, 5) + k) for k in range(7)]
