@@ -111,6 +111,22 @@ class Lists:
             self.weakest[item] = self.scores[item][-1]
 
 
+def _visit(node: Items, levels: list[np.ndarray], level: int, rows: np.ndarray, docs: np.ndarray, best: Lists) -> int:
+    """Search below an item node and the document nodes ``rows`` of a level."""
+    bounds = levels[level][np.ix_(rows, node.terms)].sum(axis=1)
+    possible = bounds >= max(1, best.weakest[node.low : node.high].min())
+    rows = rows[possible]
+    if not len(rows):
+        return 0
+    if level and (not node.children or node.high - node.low <= BRANCHES**level):
+        below = (rows[:, None] * BRANCHES + np.arange(BRANCHES)).ravel()
+        return _visit(node, levels, level - 1, below[below < len(levels[level - 1])], docs, best)
+    if node.children:
+        return sum(_visit(child, levels, level, rows, docs, best) for child in node.children)
+    best.offer(node.low, bounds[possible].astype(np.int64), docs[rows])
+    return len(rows)
+
+
 def search(items: Items, weights: np.ndarray, docs: np.ndarray, best: Lists) -> int:
     """Offer every item the documents that can enter its list; returns the scores computed.
 
@@ -121,27 +137,7 @@ def search(items: Items, weights: np.ndarray, docs: np.ndarray, best: Lists) ->
     levels, docs = [weights[order]], docs[order]
     while len(levels[-1]) > BRANCHES:
         levels.append(np.maximum.reduceat(levels[-1], np.arange(0, len(levels[-1]), BRANCHES), axis=0))
-    scored = 0
-
-    def visit(node: Items, level: int, rows: np.ndarray) -> None:
-        nonlocal scored
-        bounds = levels[level][np.ix_(rows, node.terms)].sum(axis=1)
-        possible = bounds >= max(1, best.weakest[node.low : node.high].min())
-        rows = rows[possible]
-        if not len(rows):
-            return
-        if level and (not node.children or node.high - node.low <= BRANCHES**level):
-            below = (rows[:, None] * BRANCHES + np.arange(BRANCHES)).ravel()
-            visit(node, level - 1, below[below < len(levels[level - 1])])
-        elif node.children:
-            for child in node.children:
-                visit(child, level, rows)
-        else:
-            scored += len(rows)
-            best.offer(node.low, bounds[possible].astype(np.int64), docs[rows])
-
-    visit(items, len(levels) - 1, np.arange(len(levels[-1])))
-    return scored
+    return _visit(items, levels, len(levels) - 1, np.arange(len(levels[-1])), docs, best)
 
 
 def _search_parts(counted: DataFrame, items: list[np.ndarray], value: np.ndarray, n_docs: int, n_terms: int, k: int) -> DataFrame:
