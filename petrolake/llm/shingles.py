@@ -14,6 +14,8 @@ import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 INVERSE = pow(BASE, -1, 2**64)
+# Longest tables of powers that a worker keeps (8 bytes a power).
+KEPT_POWERS = 1 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -23,12 +25,19 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@functools.lru_cache(maxsize=4)
-def _powers(base: int, length: int) -> np.ndarray:
+def _new_powers(base: int, length: int) -> np.ndarray:
     with np.errstate(over="ignore"):
         return np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(length - 1, base, np.uint64)]))
 
 
+_kept_powers = functools.lru_cache(maxsize=4)(_new_powers)
+
+
+def _powers(base: int, length: int) -> np.ndarray:
+    # Those for a very long text would fill the worker's memory for good, and are quickly made.
+    return (_kept_powers if length <= KEPT_POWERS else _new_powers)(base, length)
+
+
 BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
