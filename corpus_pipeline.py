@@ -16,8 +16,12 @@ from petrolake.session import materialize
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the line model does not reject; each row is judged by its own text."""
-    score = line_quality.score_column(F.col("text"), reports.learnt_quality(spark, sf_dir))
-    return docs.filter(score >= reports.GOOD_SCORE)
+    # Equal texts have equal scores, so a text's digest tells which rows to reject.
+    digest = F.md5(F.coalesce(docs["text"], F.lit("")))
+    texts = docs.select(digest.alias("digest"), "text")
+    scores = line_quality.score_documents(texts, "digest", "text", reports.learnt_quality(spark, sf_dir))
+    rejected = materialize(scores.filter(F.col("score") < reports.GOOD_SCORE).select("digest").distinct(), "rejected")
+    return docs.join(rejected, digest == rejected["digest"], "left_anti")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
