@@ -56,8 +56,9 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Personal data in every document: counts and spans of the fixed patterns, and all spans."""
     found = contextual_pii.find_personal_data(_table(spark, sf_dir, "documents"), "doc_id", "text")
+    kinds = F.transform("base", lambda s: s["kind"])
     counts = [
-        F.size(F.filter("base", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
+        (F.size("base") - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}")
         for i, kind in enumerate(contextual_pii.KINDS)
     ]
     every = F.array_sort(F.concat("base", "found"))

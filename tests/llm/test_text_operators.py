@@ -73,6 +73,15 @@ def test_personal_data_by_pattern_and_context(spark):
     assert sum(len(r["found"]) for r in rows) == 1
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_dir):
+    # Invented addresses and numbers.
+    texts = ["a.b@c.example", "10.0.0.1 then a.b@c.example and d@e.example", "+1 555 010 1000", "4111 1111 1111 1111", None]
+    table(spark, texts).withColumnRenamed("id", "doc_id").write.parquet(f"{tmp_dir}/documents.parquet")
+    rows = reports.personal_data_spans(spark, tmp_dir).orderBy("doc_id").collect()
+    counts = [(r["n_email"], r["n_ip"], r["n_card"], r["n_phone"]) for r in rows]
+    assert counts == [(1, 0, 0, 0), (2, 1, 0, 0), (0, 0, 0, 1), (0, 0, 1, 0), (0, 0, 0, 0)]
+
+
 def test_identifiers_in_a_list_share_its_context(spark):
     # Invented numbers.
     seeds = [f"please call me on +1 (555) 010-{1000 + i} soon" for i in range(12)]
