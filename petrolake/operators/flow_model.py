@@ -6,27 +6,27 @@ telemetry means for that day with daily production as the fallback
 
 Feature building aggregates each input to (well_id, date) *before* joining,
 so the joins are one-to-one and a well with many readings does not multiply
-rows. Models are MLlib estimators (distributed normal equations for least
-squares, distributed tree induction for the forest) wrapped in a
-``PipelineModel`` together with the feature assembler, so a saved model
-scores new rows without refitting.
+rows. Least squares is an MLlib estimator (distributed normal equations),
+saved as a ``PipelineModel`` together with the feature assembler; the forest
+is that of ``flow_forest``. A saved model scores new rows without refitting.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression, RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petrolake.functions.exprs import mean_of, varies
 from petrolake.functions.stats import attach, exact_quantiles, value_at_rank
+from petrolake.operators import flow_forest
+from petrolake.operators.flow_forest import Forest
 from petrolake.schemas import FLOW_FEATURES, FLOW_LABEL
-from petrolake.session import materialize, scratch_dir, spread, task_memory_mb
+from petrolake.session import spread
 
 FEATURES = list(FLOW_FEATURES)
 KEYS = ["well_id", "date", FLOW_LABEL]
@@ -165,8 +165,8 @@ ROWS_PER_PARTITION = 100_000
 def training_rows(imputed: DataFrame) -> DataFrame:
     """Train-split rows with a label, laid out deterministically.
 
-    Bootstrap sampling in MLlib draws per partition, so hash-partitioning on
-    the key and sorting within partitions makes a fit repeatable whatever
+    Sums of floating-point numbers depend on their order, so hash-partitioning
+    on the key and sorting within partitions makes a fit repeatable whatever
     the input layout.
     """
     rows = imputed.filter((F.col("split") == "train") & F.col(FLOW_LABEL).isNotNull()).withColumn(
@@ -191,80 +191,22 @@ def fit_linear(train: DataFrame) -> PipelineModel:
     return Pipeline(stages=[_assembler(), lr]).fit(train)
 
 
-# A forest is fitted in so many parts of equal size.
-FOREST_PARTS = 5
-
-
-@dataclass(frozen=True)
-class Forest:
-    """A forest saved in parts, so that the driver never holds all its trees.
-
-    Deep trees have about as many nodes as there are training rows. All parts
-    have equally many trees, so the mean of their predictions is that of all trees.
-    """
-
-    folders: tuple[str, ...]
-
-    @classmethod
-    def at(cls, folder: str) -> Forest:
-        return cls(tuple(f"{folder}/part-{i}" for i in range(FOREST_PARTS)))
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction``, scoring and writing the rows once per part."""
-        scored = rows.withColumn("_sum", F.lit(0.0))
-        for folder in self.folders:
-            added = PipelineModel.load(folder).transform(scored).withColumn("_sum", F.col("_sum") + F.col("prediction"))
-            scored = materialize(added.drop("features", "prediction"), "forest-scores")
-        return scored.withColumn("prediction", F.col("_sum") / len(self.folders)).drop("_sum")
-
-
-def write_model(model: PipelineModel | Forest, folder: str) -> None:
+def write_model(model: PipelineModel | Forest, folder: str, spark: SparkSession) -> None:
     """Save a model, replacing an earlier one of the same kind."""
     if isinstance(model, Forest):
-        for part, target in zip(model.folders, Forest.at(folder).folders):
-            PipelineModel.load(part).write().overwrite().save(target)
+        model.save(folder, spark)
     else:
         model.write().overwrite().save(folder)
 
 
-def fit_forest(train: DataFrame, trees: int = 100, seed: int = 42, max_depth: int = 30, max_bins: int = 32) -> Forest:
-    """Bootstrap regression forest using all features at every split, grown
-    to the engine's depth limit, and saved part by part.
-
-    Tree induction runs one distributed pass per group of open nodes; the
-    group size is bounded by the split-statistics memory a task may use. It
-    is sized from the session's memory settings (half of a task's share,
-    between 32 MB and 1 GB), so a large heap needs few passes and a small
-    one still fits.
-    """
-    group_mb = min(1024, max(32, task_memory_mb(train.sparkSession) // 2))
-    forest = Forest.at(scratch_dir(train.sparkSession, "forest"))
-    train = _assembler().transform(train)
-    for part, folder in enumerate(forest.folders):
-        fitted = _grow(train, trees // FOREST_PARTS, seed + part, max_depth, max_bins, group_mb)
-        PipelineModel([_assembler(), fitted]).write().save(folder)
-    return forest
+def saved_forest(folder: str) -> Forest:
+    return Forest(folder, tuple(f"{f}_in" for f in FEATURES))
 
 
-def _grow(train: DataFrame, trees: int, seed: int, max_depth: int, max_bins: int, group_mb: int) -> RandomForestRegressionModel:
-    return RandomForestRegressor(
-        featuresCol="features",
-        labelCol="label",
-        predictionCol="prediction",
-        numTrees=trees,
-        featureSubsetStrategy="all",
-        maxDepth=max_depth,
-        maxBins=max_bins,
-        minInstancesPerNode=1,
-        subsamplingRate=1.0,
-        bootstrap=True,
-        seed=seed,
-        maxMemoryInMB=group_mb,
-        # Deep trees: keep each row's node id cached on the executors instead
-        # of shipping all trees to them at every level.
-        cacheNodeIds=True,
-        checkpointInterval=10,
-    ).fit(train)
+def fit_forest(train: DataFrame, trees: int = 100, seed: int = 42, max_depth: int = 30, max_bins: int = 32) -> Forest:
+    """Bootstrap regression forest using all features at every split, with
+    trees grown until no split lowers their error."""
+    return flow_forest.fit(train, [f"{f}_in" for f in FEATURES], "label", KEYS, trees, seed, max_depth, max_bins)
 
 
 def linear_coefficients(model: PipelineModel) -> list[tuple[str, float]]:
@@ -274,7 +216,7 @@ def linear_coefficients(model: PipelineModel) -> list[tuple[str, float]]:
     ]
 
 
-def predict(model: PipelineModel, imputed: DataFrame) -> DataFrame:
+def predict(model: PipelineModel | Forest, imputed: DataFrame) -> DataFrame:
     """Score rows: adds predicted_oil_ton, error and abs_error."""
     scored = model.transform(spread(imputed)).withColumn("predicted_oil_ton", F.col("prediction"))
     error = F.col(FLOW_LABEL).cast("double") - F.col("predicted_oil_ton")

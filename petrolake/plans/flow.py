@@ -2,7 +2,7 @@
 
 A run materialises the feature table once (it is scanned by the split, the
 median filling, both fits and the scoring), fits the requested models, and
-can save the chosen one as a ``PipelineModel`` with a metrics document next
+can save the chosen one with a metrics document next
 to it, so a later run can score new rows without refitting.
 """
 
@@ -92,7 +92,7 @@ def predictions(run: FlowRun, name: str) -> DataFrame:
 def save_model(run: FlowRun, name: str, model_dir: str) -> DataFrame:
     """Persist the chosen model and its metrics document; returns the metrics row."""
     metrics = run.comparison().filter(F.col("chosen")).select("model", "mae", "rmse", "r2")
-    fm.write_model(run.models[name], f"{model_dir}/{name}")
+    fm.write_model(run.models[name], f"{model_dir}/{name}", run.features.sparkSession)
     metrics.coalesce(1).write.mode("overwrite").json(f"{model_dir}/metrics")
     return metrics
 
@@ -100,7 +100,7 @@ def save_model(run: FlowRun, name: str, model_dir: str) -> DataFrame:
 def load_model(spark: SparkSession, model_dir: str) -> PipelineModel | fm.Forest:
     """Load the flow model that the saved metrics name; fails when none has been saved."""
     name = read_metrics(spark, model_dir).first()["model"]
-    return fm.Forest.at(f"{model_dir}/{name}") if name == fm.FOREST else PipelineModel.load(f"{model_dir}/{name}")
+    return fm.saved_forest(f"{model_dir}/{name}") if name == fm.FOREST else PipelineModel.load(f"{model_dir}/{name}")
 
 
 def read_metrics(spark: SparkSession, model_dir: str) -> DataFrame:

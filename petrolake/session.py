@@ -144,32 +144,3 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
-
-
-def _megabytes(setting: str) -> int:
-    """Parse a JVM memory setting such as ``16g`` or ``512m`` into megabytes."""
-    text = setting.strip().lower()
-    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
-    if text and text[-1] == "b":
-        text = text[:-1]
-    if text and text[-1] in units:
-        return int(float(text[:-1]) * units[text[-1]])
-    return int(float(text))  # a bare number is in megabytes
-
-
-def task_memory_mb(spark: SparkSession) -> int:
-    """Execution memory one task can count on, from the session's settings.
-
-    Executor (or, in local mode, driver) heap times the unified memory
-    fraction, divided by the tasks that run at once in one JVM.
-    """
-    sc = spark.sparkContext
-    local = _is_local(spark)
-    key = "spark.driver.memory" if local else "spark.executor.memory"
-    heap = _megabytes(sc.getConf().get(key, "1g"))
-    fraction = float(sc.getConf().get("spark.memory.fraction", "0.6"))
-    if local:
-        slots = sc.defaultParallelism
-    else:
-        slots = int(sc.getConf().get("spark.executor.cores", "1")) // int(sc.getConf().get("spark.task.cpus", "1"))
-    return max(1, int(heap * fraction / max(1, slots)))

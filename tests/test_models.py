@@ -6,11 +6,12 @@ import datetime as dt
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from petrolake.operators import flow_forest, reliability
 from petrolake.operators import flow_model as fm
-from petrolake.operators import reliability
 from petrolake.operators.iforest import average_path_length, isolation_forest_flags
 
 
@@ -100,6 +101,37 @@ def test_forest_beats_the_mean_and_stays_in_label_range(spark):
     assert test.abs_error.mean() < mean_mae
 
 
+def test_a_tree_on_all_cells_fits_every_cell():
+    rng = np.random.default_rng(1)
+    bins = rng.permutation(np.stack(np.meshgrid(*[range(6)] * 3), -1).reshape(-1, 3)).astype(np.int16)
+    rows = rng.integers(1, 5, len(bins))
+    values = rng.integers(0, 10**9, len(bins))
+    nodes = flow_forest.grow_tree(bins, rows, rows * values, 30)
+    tree = pd.Series(nodes)
+    assert (flow_forest.leaf_values(tree, bins) == values).all()
+    assert len(nodes["value"]) == 2 * len(bins) - 1
+    # The first split lowers the squared error the most.
+    def error(part):
+        mean = np.average(values[part], weights=rows[part])
+        return (rows[part] * (values[part] - mean) ** 2).sum()
+
+    errors = {(f, b): error(bins[:, f] <= b) + error(bins[:, f] > b) for f in range(3) for b in range(5)}
+    assert min(errors, key=errors.get) == (nodes["feature"][0], nodes["bin"][0])
+
+
+def test_trees_grow_from_cells_however_many_rows_there_are(spark):
+    rows = spark.range(60_000).select(
+        F.col("id").alias("well_id"), F.lit(dt.date(2025, 7, 1)).alias("date"), (F.col("id") % 7 + F.col("id") % 3).alias(fm.FLOW_LABEL),
+        (F.col("id") % 7).alias("avg_pressure"), (F.col("id") % 3).alias("avg_temperature"), F.lit(1.0).alias("power_kw"),
+        F.lit(24).alias("pump_hours"), F.lit("train").alias("split"),
+    )
+    imputed = fm.impute(rows, {f: 0.0 for f in fm.FEATURES})
+    forest = fm.fit_forest(fm.training_rows(imputed))
+    trees = spark.read.parquet(*forest.parts)
+    assert trees.count() == 100 and trees.agg(F.max(F.size("value"))).first()[0] <= 2 * 21 - 1
+    assert fm.predict(forest, imputed).agg(F.max("abs_error")).first()[0] < 1e-9
+
+
 def test_choose_prefers_forest_on_tie_or_null(spark):
     rows = [("linear_regression", 1.0, 1.0, 0.5), ("random_forest", 1.0, 1.0, 0.5)]
     df = spark.createDataFrame(rows, "model string, mae double, rmse double, r2 double")
