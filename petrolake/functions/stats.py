@@ -10,9 +10,10 @@ expressions, so no join is planned and nothing grows with the data.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 
@@ -50,6 +51,54 @@ def quantiles(counts: DataFrame, measures: Sequence[str], ps: Sequence[float], b
     return counts.groupBy(*by).agg(*columns)
 
 
+def spread_quantiles(
+    counts: DataFrame, measures: Sequence[str], p: float, buckets: int = 4096, most: int = 10_000
+) -> dict[str, float | None]:
+    """Exact interpolated quantile of every measure from ``value_counts`` without groups.
+
+    ``quantiles`` merges all distinct values in one task. Here the range that
+    holds a quantile is narrowed, for all measures at once, so no task and not
+    the driver gets more than ``buckets`` or ``most`` rows per measure.
+    ``counts`` is read a few times and should be materialised.
+    """
+    spans = counts.groupBy("measure").agg(*_span()).collect()
+    at = {r["measure"]: p * (r["n"] - 1) for r in spans}
+    lower = _values_at(counts, spans, {m: int(x) for m, x in at.items()}, buckets, most)
+    upper = _values_at(counts, spans, {m: math.ceil(x) for m, x in at.items()}, buckets, most)
+    shares = {m: x - int(x) for m, x in at.items()}
+    return {m: (1 - shares[m]) * lower[m] + shares[m] * upper[m] if m in at else None for m in measures}
+
+
+def _span() -> list[Column]:
+    """Rows, range and number of distinct values."""
+    return [F.sum("times").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"), F.count("value").alias("held")]
+
+
+def _values_at(counts: DataFrame, spans: list[Row], ranks: dict[str, int], buckets: int, most: int) -> dict[str, float]:
+    """The value at a 0-based rank of every measure."""
+    ranks, spans = dict(ranks), {r["measure"]: r for r in spans}
+    while wide := {m: r for m, r in spans.items() if r["lo"] < r["hi"]}:
+        bucket = F.coalesce(
+            *[
+                F.when(
+                    (F.col("measure") == m) & F.col("value").between(r["lo"], r["hi"]),
+                    F.floor((F.col("value") - r["lo"]) / (r["hi"] - r["lo"]) * buckets) if r["held"] > most else F.col("value"),
+                ).cast("double")
+                for m, r in wide.items()
+            ]
+        )
+        parts = counts.withColumn("_bucket", bucket).filter("_bucket IS NOT NULL").groupBy("measure", "_bucket").agg(*_span())
+        found = set()
+        for r in sorted(parts.collect(), key=lambda r: r["lo"]):
+            m = r["measure"]
+            if m not in found and ranks[m] < r["n"]:
+                spans[m] = r
+                found.add(m)
+            elif m not in found:
+                ranks[m] -= r["n"]
+    return {m: r["lo"] for m, r in spans.items()}
+
+
 def value_at_rank(
     df: DataFrame,
     column: str,

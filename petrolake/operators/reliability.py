@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from petrolake.functions.exprs import day_number, mean_of, round_half_even, varies
-from petrolake.functions.stats import attach, exact_quantile, quantiles, value_counts
+from petrolake.functions.stats import attach, exact_quantile, spread_quantiles, value_counts
 from petrolake.operators.iforest import fit_forest, score_column
 from petrolake.session import materialize, spread
 from petrolake.schemas import SENSOR_FEATURES
@@ -33,8 +33,9 @@ def sensor_stats(sensors: DataFrame, features: list[str] = FEATURES) -> dict[str
     values) whose single row is brought back once, so later stages use the
     numbers as constants instead of re-running the aggregates.
     """
-    found = quantiles(value_counts(sensors, {f: F.col(f) for f in features}), features, [0.5]).first()
-    medians = {f"_m_{f}": found[f][0] if found[f] else 0.0 for f in features}
+    counts = materialize(value_counts(sensors, {f: F.col(f) for f in features}), "sensor-values")
+    found = spread_quantiles(counts, features, 0.5)
+    medians = {f"_m_{f}": 0.0 if found[f] is None else found[f] for f in features}
     moments = sensors.agg(
         F.count(F.lit(1)).alias("_n"),
         *[

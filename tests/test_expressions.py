@@ -21,7 +21,7 @@ from petrolake.functions.exprs import (
     round_half_even,
     to_number,
 )
-from petrolake.functions.stats import exact_quantile, value_at_rank
+from petrolake.functions.stats import exact_quantile, spread_quantiles, value_at_rank, value_counts
 
 
 def test_round_half_even_scales_first(spark):
@@ -146,3 +146,14 @@ def test_value_at_rank_returns_the_next_value_from_the_same_passes(spark, values
     got = value_at_rank(df, "x", rank, buckets=3, collect_limit=2, with_next=True)
     assert got[0] == ordered[rank]
     assert got[1] == (ordered[rank + 1] if rank + 1 < len(values) else None)
+
+
+def test_quantiles_are_found_in_narrowing_ranges(spark):
+    rng = np.random.default_rng(2)
+    a = np.r_[rng.normal(size=500).round(1), 1e9 + rng.normal(size=501)]  # far apart, with repeats
+    df = spark.createDataFrame([(float(x), float(-x), None) for x in a], "a double, b double, none double")
+    counts = value_counts(df, {c: F.col(c) for c in df.columns}).cache()
+    for p in (0.5, 0.25):
+        got = spread_quantiles(counts, df.columns, p, buckets=8, most=20)
+        assert got["a"] == pytest.approx(np.quantile(a, p)) and got["b"] == pytest.approx(np.quantile(-a, p))
+        assert got["none"] is None
