@@ -123,7 +123,9 @@ def batch_processor(state: str, hours: int = 24, every: int = FOLD_EVERY):
             pairs = pairs.unionByName(pre_failure_windows(new_f, old_window, hours).select(*columns))
         write_epoch(_partials(pairs), f"{state}/partials", epoch_id)
         write_epoch(new_f, f"{state}/failures", epoch_id)
-        write_epoch(new_s.withColumn("day", day_number("timestamp")), f"{state}/readings", epoch_id, ("day",))
+        # A day's readings go into few files, whatever the number of tasks.
+        by_day = new_s.withColumn("day", day_number("timestamp")).hint("rebalance", "day")
+        write_epoch(by_day, f"{state}/readings", epoch_id, ("day",))
         batch.unpersist()
 
     return process

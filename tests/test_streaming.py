@@ -188,6 +188,13 @@ def test_state_folded_while_running_gives_the_same_profiles(spark, tmp_dir):
         pre_failure.read_pre_failure(spark, folded).collect()
 
 
+def test_readings_of_a_day_are_stored_in_one_file_however_many_tasks_a_batch_has(spark, tmp_dir):
+    readings = [(i, i % 4, dt.datetime(2025, 9, 1 + i % 3), D(1), D(2), None, None, None) for i in range(120)]
+    pre_failure.batch_processor(tmp_dir)(_events(spark, [], readings).repartition(8), 0)
+    stored = spark.read.parquet(f"{tmp_dir}/readings/epoch=0")
+    assert stored.count() == 120 and len(stored.inputFiles()) == 3
+
+
 def test_upsert_table_folded_while_running_keeps_newest_rows(spark, tmp_dir):
     schema = "k long, v long"
     write = upsert.batch_writer(f"{tmp_dir}/t", schema, ["k"], every=2)
