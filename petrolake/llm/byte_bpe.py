@@ -161,6 +161,6 @@ def encode_texts(
     encoded = overlap.encode_long(
         long.select(F.col(text_col).alias("text")), _boundaries, finish, block, shared
     )
-    joined = long.join(encoded, overlap.text_key(long[text_col]) == encoded["key"])
-    long = joined.select(*[(encoded if c == "token_ids" else long)[c] for c in short.columns])
-    return short.unionByName(long)
+    # Only the key of a long text moves to its ids, not the text.
+    keyed = long.withColumn("_text_key", overlap.text_key(F.col(text_col))).drop(text_col)
+    return short.unionByName(keyed.join(encoded.withColumnRenamed("key", "_text_key"), "_text_key").drop("_text_key"))

@@ -263,3 +263,13 @@ def test_quality_sample_is_chosen_by_id(spark):
     assert all((scores[i] > 0.5) == bool(i % 2) for i in range(60))
     field = line_quality.fit_on(docs.limit(0), labels, "id", "text", "good")
     assert [r["score"] for r in line_quality.score_documents(docs.limit(2), "id", "text", field).collect()] == [0.5, 0.5]
+
+
+@needs_tokenizers
+def test_long_texts_do_not_move_to_their_ids(spark):
+    docs = spark.createDataFrame([(1, "some words " * 50), (2, "short")], "id int, text string")
+    encoded = byte_bpe.encode_texts(docs, "text", reports.vocabulary(spark, "byte_bpe_50k.tiktoken"), block=100, shared=16)
+    joins = [line for line in encoded._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    # A join on a digest of the text would carry the text itself through the shuffle.
+    assert joins and not any("md5" in join for join in joins)
+    assert encoded.columns == ["id", "token_ids"] and encoded.count() == 2
