@@ -6,7 +6,8 @@ side is linked with every token of the other side in its group. Over a whole
 corpus the links show which ids of the two vocabularies correspond.
 
 A space after another character starts a new token under both tokenizers, so
-each distinct word is encoded and aligned once.
+each distinct word of a slice is encoded and aligned once. Many distinct words
+are encoded as one text, and their tokens are compared with NumPy.
 """
 
 from __future__ import annotations
@@ -15,9 +16,8 @@ import functools
 import hashlib
 import json
 import re
-from collections import Counter
 from collections.abc import Callable, Iterator
-from itertools import accumulate, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -31,39 +31,51 @@ from pyspark.sql import types as T
 
 from petrolake.llm.batches import slices
 from petrolake.llm.byte_bpe import SPLIT_PATTERN
-from petrolake.llm.words import flat, number_words, sums, take
+from petrolake.llm.words import number_words, sums, take
 from petrolake.session import materialize, spread
 
 # sentencepiece writes a space as this character.
 SPACE = "▁"
 # A space that ends the text stays with the last word.
 WORD_START = re.compile(r"(?s)(?<=\S)(?= .)")
-# Distinct words whose alignment a worker remembers.
-REMEMBERED = 100_000
+# Distinct words encoded at once.
+RUN = 4096
 # An id pair as one number: the first id times this, plus the second.
 SECOND = 1 << 32
 
 
-class Word(NamedTuple):
-    """A word's alignment; ``pairs`` maps linked id pairs to their number of links."""
+class Words(NamedTuple):
+    """How several words align.
 
-    same_bytes: bool
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str
-    pairs: dict[int, int]
+    Per word: whether both encodings give back its bytes, the tokens of each side, the groups, their
+    text, and the number of linked id pairs. ``pairs`` and ``times`` have, for all words in turn, the
+    linked ids and how often they are linked; a pair may stand there once for each group.
+    """
 
+    same_bytes: np.ndarray
+    n_a: np.ndarray
+    n_b: np.ndarray
+    n_groups: np.ndarray
+    groups: list[str]
+    n_pairs: np.ndarray
+    pairs: np.ndarray
+    times: np.ndarray
 
-def align(ids_a: list[int], sizes_a: list[int], ids_b: list[int], sizes_b: list[int]) -> list[tuple[list[int], list[int]]]:
-    """Cut two encodings of the same bytes into groups at the ends that both have.
+
+def common_ends(sizes_a: np.ndarray, sizes_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of each side up to every byte at which tokens of both sides end.
 
     ``sizes_a`` and ``sizes_b`` hold the number of bytes of every token.
     """
-    ends_a = dict(zip(accumulate(sizes_a), range(1, len(sizes_a) + 1)))
-    ends_b = dict(zip(accumulate(sizes_b), range(1, len(sizes_b) + 1)))
-    common = sorted(ends_a.keys() & ends_b.keys())
-    cuts = [(0, 0), *((ends_a[end], ends_b[end]) for end in common)]
+    ends_a, ends_b = np.cumsum(sizes_a, dtype=np.int64), np.cumsum(sizes_b, dtype=np.int64)
+    at = np.searchsorted(ends_b, ends_a)
+    both = np.append(ends_b, -1)[at] == ends_a
+    return np.flatnonzero(both) + 1, at[both] + 1
+
+
+def align(ids_a: list[int], sizes_a: list[int], ids_b: list[int], sizes_b: list[int]) -> list[tuple[list[int], list[int]]]:
+    """Cut two encodings of the same bytes into groups at the ends that both have."""
+    cuts = [(0, 0), *zip(*common_ends(sizes_a, sizes_b))]
     return [(ids_a[a:c], ids_b[b:d]) for (a, b), (c, d) in pairwise(cuts)]
 
 
@@ -98,30 +110,71 @@ def _pieces(content: bytes) -> tuple[sentencepiece.SentencePieceProcessor, list[
 
 
 @functools.lru_cache(maxsize=2)
-def word_aligner(vocabulary: bytes, model: bytes) -> Callable[[str], Word]:
-    """A function that encodes and aligns one word, given with the space in front of it."""
+def word_aligner(vocabulary: bytes, model: bytes) -> Callable[[list[str]], Words]:
+    """A function that encodes and aligns words, each given with the space in front of it."""
     (first, bytes_a), (second, bytes_b) = _byte_level(vocabulary), _pieces(model)
-
-    @functools.lru_cache(maxsize=REMEMBERED)
-    def aligned(word: str) -> Word:
-        ids_a, ids_b = first.encode_ordinary(word), second.encode(word[1:])
-        tokens_a, tokens_b = [bytes_a[i] for i in ids_a], [bytes_b[i] for i in ids_b]
-        if not b"".join(tokens_a) == b"".join(tokens_b) == word.encode():
-            return Word(False, 0, 0, 0, "", {})
-        pairs: dict[int, int] = {}
-        texts = []
-        groups = align(ids_a, [*map(len, tokens_a)], ids_b, [*map(len, tokens_b)])
-        for own_a, own_b in groups:
-            if len(own_a) == len(own_b) == 1:
-                links = [(own_a[0] * SECOND + own_b[0], 1)]
-                texts.append(f"{own_a[0]}|{own_b[0]}")
-            else:
-                times_b = Counter(own_b).items()
-                links = [(a * SECOND + b, n * m) for a, n in Counter(own_a).items() for b, m in times_b]
-                texts.append(f"{','.join(map(str, own_a))}|{','.join(map(str, own_b))}")
-            for pair, n in links:
-                pairs[pair] = pairs.get(pair, 0) + n
-        return Word(True, len(ids_a), len(ids_b), len(groups), ";".join(texts), pairs)
+    lengths_a, lengths_b = (np.fromiter(map(len, table), np.int64, len(table)) for table in (bytes_a, bytes_b))
+    # Every id as it is written before another id of its side, before the other side, and before the next group.
+    most = max(len(bytes_a), len(bytes_b))
+    written = [f"{i}{mark}" for mark in ",|;" for i in range(most)]
+    widths = np.fromiter(map(len, written), np.int64, len(written))
+
+    def align_run(names: list[str]) -> Words | None:
+        """Align words as one text; None if the encodings differ from it or run across the start of a word."""
+        text = "".join(names)
+        ids_a = first.encode_to_numpy(text, disallowed_special=()).astype(np.int64)
+        ids_b = np.array(second.encode(text[1:]), np.int64)
+        sides = ((bytes_a, ids_a), (bytes_b, ids_b))
+        if any(b"".join(map(table.__getitem__, ids.tolist())) != text.encode() for table, ids in sides):
+            return None
+        cuts_a, cuts_b = common_ends(lengths_a[ids_a], lengths_b[ids_b])
+        ends = np.cumsum(lengths_a[ids_a])[cuts_a - 1]
+        word_ends = np.cumsum([len(name.encode()) for name in names], dtype=np.int64)
+        last = np.searchsorted(ends, word_ends)
+        if not np.array_equal(ends[last], word_ends):
+            return None
+        n_groups = np.diff(last + 1, prepend=0)
+        in_a, in_b = np.diff(cuts_a, prepend=0), np.diff(cuts_b, prepend=0)
+        of_a, of_b = np.repeat(np.arange(len(in_a)), in_a), np.repeat(np.arange(len(in_b)), in_b)
+
+        marked = np.empty(len(ids_a) + len(ids_b), np.int64)
+        marked[np.arange(len(ids_a)) + (cuts_b - in_b)[of_a]] = ids_a + most * np.isin(np.arange(len(ids_a)), cuts_a - 1)
+        marked[np.arange(len(ids_b)) + cuts_a[of_b]] = ids_b + 2 * most * np.isin(np.arange(len(ids_b)), cuts_b - 1)
+        groups = "".join(map(written.__getitem__, marked.tolist()))
+        stops = np.cumsum(widths[marked])[(cuts_a + cuts_b)[last] - 1].tolist()
+
+        # Equal ids of a group are linked at once.
+        (own_a, times_a), (own_b, times_b) = (
+            np.unique(of * SECOND + ids, return_counts=True) for of, ids in ((of_a, ids_a), (of_b, ids_b))
+        )
+        distinct_a, distinct_b = (np.bincount(own // SECOND, minlength=len(in_a)) for own in (own_a, own_b))
+        left = np.repeat(np.arange(len(own_a)), distinct_b[own_a // SECOND])
+        right = take(distinct_b, own_a // SECOND)
+        return Words(
+            np.ones(len(names), bool),
+            np.diff(cuts_a[last], prepend=0),
+            np.diff(cuts_b[last], prepend=0),
+            n_groups,
+            [groups[start : stop - 1] for start, stop in pairwise([0, *stops])],
+            sums(distinct_a * distinct_b, n_groups),
+            own_a[left] % SECOND * SECOND + own_b[right] % SECOND,
+            times_a[left] * times_b[right],
+        )
+
+    def align_parts(names: list[str]) -> Iterator[Words]:
+        done = align_run(names)
+        if done is not None:
+            yield done
+        elif len(names) == 1:
+            none = np.zeros(1, np.int64)
+            yield Words(np.zeros(1, bool), none, none, none, [""], none, none[:0], none[:0])
+        else:
+            yield from align_parts(names[: len(names) // 2])
+            yield from align_parts(names[len(names) // 2 :])
+
+    def aligned(names: list[str]) -> Words:
+        parts = [part for at in range(0, max(1, len(names)), RUN) for part in align_parts(names[at : at + RUN])]
+        return Words(*(sum(own, []) if isinstance(own[0], list) else np.concatenate(own) for own in zip(*parts)))
 
     return aligned
 
@@ -136,39 +189,36 @@ ALIGNED = (
 )
 
 
-def _align_slice(texts: list[str | None], aligned: Callable[[str], Word]) -> list[pa.Array]:
+def _align_slice(texts: list[str | None], aligned: Callable[[list[str]], Words]) -> list[pa.Array]:
     """The columns of ``ALIGNED`` but ``slice`` for the texts of one slice.
 
     ``links`` holds positions in ``slice_pairs``, the id pairs of the slice,
     which stand in its first row with the number of texts that link them.
     """
     names, codes, sizes = number_words(map(_words, texts))
-    words = [aligned(name) for name in names]
+    words = aligned(names)
     rows = np.repeat(np.arange(len(sizes)), sizes)
-    differs = np.bincount(rows[~np.array([w.same_bytes for w in words], bool)[codes]], minlength=len(sizes)) > 0
+    differs = np.bincount(rows[~words.same_bytes[codes]], minlength=len(sizes)) > 0
     codes, rows = codes[~differs[rows]], rows[~differs[rows]]
     sizes = np.bincount(rows, minlength=len(sizes))
-    totals = [sums(np.array(values, np.int64)[codes], sizes) for values in zip(*((w.n_a, w.n_b, w.n_groups) for w in words))]
-    groups = [w.groups for w in words]
+    totals = [sums(values[codes], sizes) for values in (words.n_a, words.n_b, words.n_groups)]
     digests = [
-        hashlib.sha256(";".join(map(groups.__getitem__, own.tolist())).encode()).hexdigest() if len(own) else ""
+        hashlib.sha256(";".join(map(words.groups.__getitem__, own.tolist())).encode()).hexdigest() if len(own) else ""
         for own in np.split(codes, np.cumsum(sizes)[:-1])
     ]
     # Links per text and id pair, from the distinct words of each text.
-    used, repeats = np.unique(rows * max(1, len(words)) + codes, return_counts=True)
-    row, code = np.divmod(used, max(1, len(words)))
-    keys, lengths = flat([w.pairs for w in words])
-    times, _ = flat([w.pairs.values() for w in words])
-    pairs, keys = np.unique(keys, return_inverse=True)
-    chosen = take(lengths, code)
-    linked, where = np.unique(np.repeat(row, lengths[code]) * max(1, len(pairs)) + keys[chosen], return_inverse=True)
+    used, repeats = np.unique(rows * max(1, len(names)) + codes, return_counts=True)
+    row, code = np.divmod(used, max(1, len(names)))
+    pairs, keys = np.unique(words.pairs, return_inverse=True)
+    chosen = take(words.n_pairs, code)
+    linked, where = np.unique(np.repeat(row, words.n_pairs[code]) * max(1, len(pairs)) + keys[chosen], return_inverse=True)
     links = np.zeros(len(linked), np.int64)
-    np.add.at(links, where, times[chosen] * np.repeat(repeats, lengths[code]))
+    np.add.at(links, where, words.times[chosen] * np.repeat(repeats, words.n_pairs[code]))
     row, pair = np.divmod(linked, max(1, len(pairs)))
     bounds = np.searchsorted(row, np.arange(len(sizes) + 1))
     others = [None] * (len(sizes) - 1)
     return [
-        *map(pa.array, totals or [np.zeros(len(sizes), np.int64)] * 3),
+        *map(pa.array, totals),
         pa.array(sums(links, np.diff(bounds))),
         pa.array(digests, pa.string()),
         pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(pair, pa.int32())),

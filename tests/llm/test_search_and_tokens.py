@@ -132,6 +132,19 @@ def test_alignment_equals_that_of_whole_texts(spark):
     assert token_alignment.align_tokens(texts(spark).limit(0), "text", vocabulary, model).count() == 0
 
 
+@needs_tokenizers
+def test_words_align_together_as_they_do_alone(spark):
+    names = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+    aligned = token_alignment.word_aligner(*(reports.vocabulary(spark, name).value for name in names))
+    # Words made up here; some end in white space or start with more of it, and one is not given back byte by byte.
+    words = [" plain", " Größe", " 漢字12", "  indented", " end \n", "  next", " a▁b", " aaaaaaaaaaaaaaaaaaaa", " <s>", "   "]
+    together, alone = aligned(words), [aligned([word]) for word in words]
+    assert together.same_bytes.tolist() == [word != " a▁b" for word in words]
+    assert together.groups == [word.groups[0] for word in alone]
+    for name in ("n_a", "n_b", "n_groups", "n_pairs", "pairs", "times"):
+        assert getattr(together, name).tolist() == [x for word in alone for x in getattr(word, name).tolist()], name
+
+
 def test_numbers_of_every_length_come_back():
     numbers = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 7])
     for n in range(len(numbers) + 1):
