@@ -22,19 +22,19 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from petrolake.llm.batches import runs, slices
-from petrolake.llm.words import flat, take
+from petrolake.llm.words import flat, sums, take
 from petrolake.session import materialize, spread
 
-# Distinct words and parts of words whose ids a worker remembers.
-REMEMBERED = 200_000
+# Distinct parts of words whose ids a worker remembers.
+REMEMBERED = 50_000
 # Ids written at once.
 SLICE_IDS = 1 << 20
 # Bytes of each of the four numbers that a control byte describes.
@@ -61,37 +61,51 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
 
 
 @functools.lru_cache(maxsize=2)
-def word_encoder(content: bytes) -> Callable[[str], tuple[int, ...]]:
-    """A function that gives the ids of a word under a tokenizer that drops white space."""
+def word_encoder(content: bytes) -> Callable[[pa.StringArray], tuple[np.ndarray, np.ndarray]]:
+    """A function that gives the ids of several words in turn, and their number for each word.
+
+    The tokenizer must drop white space. Words of visible ASCII characters and accented Latin letters are
+    put into lower case and split by Arrow, and each distinct part of them is encoded once; the tokenizer
+    itself handles all other words.
+    """
     tokenizer = Tokenizer.from_str(content.decode())
-    special = re.compile("|".join(re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()))
-    pattern = regex.compile(json.loads(content)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+    special = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
+    byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
+    unusual = "|".join([r"[^!-~\x{c0}-\x{12f}\x{131}-\x{17f}]", *special])
+    part = f"({json.loads(content)['pre_tokenizer']['pretokenizers'][0]['pattern']['Regex']})"
     if tokenizer.encode(" a \n a ", add_special_tokens=False).ids != tokenizer.encode("a", add_special_tokens=False).ids * 2:
         raise ValueError("the tokenizer has tokens for white space")
 
     @functools.lru_cache(maxsize=REMEMBERED)
-    def part_ids(part: str) -> tuple[int, ...]:
-        return tuple([token.id for token in tokenizer.model.tokenize(part)])
-
-    @functools.lru_cache(maxsize=REMEMBERED)
-    def ids(word: str) -> tuple[int, ...]:
-        if special.search(word):
-            return tuple(tokenizer.encode(word, add_special_tokens=False).ids)
-        # Plain ASCII needs no more than lower case and the split, which Python does faster.
-        if word.isascii() and word.isprintable():
-            parts = pattern.findall(word.lower())
-        else:
-            parts = [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(word))]
-        return part_ids(parts[0]) if len(parts) == 1 else tuple([i for part in parts for i in part_ids(part)])
+    def part_ids(text: str) -> tuple[int, ...]:
+        if not text.isascii():
+            text = byte_level.pre_tokenize_str(text)[0][0]
+        return tuple([token.id for token in tokenizer.model.tokenize(text)])
+
+    def ids(words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        is_unusual = pc.match_substring_regex(words, unusual)
+        usual = words.filter(pc.invert(is_unusual))
+        # A line end closes every part, so the last part of each list is empty and has no ids.
+        parts = pc.split_pattern(pc.replace_substring_regex(pc.utf8_lower(usual), part, "\\1\n"), "\n")
+        distinct = parts.flatten().dictionary_encode()
+        values, lengths = flat([part_ids(text) for text in distinct.dictionary.to_pylist()], np.int32)
+        codes = distinct.indices.to_numpy()
+        others = [tokenizer.encode(word, add_special_tokens=False).ids for word in words.filter(is_unusual).to_pylist()]
+        other_values, other_lengths = flat(others, np.int32)
+        values = np.concatenate([values[take(lengths, codes)], other_values])
+        lengths = np.concatenate([sums(lengths[codes], parts.value_lengths().to_numpy()), other_lengths])
+        # Back into the order of the words.
+        order = np.argsort(np.argsort(is_unusual.to_numpy(zero_copy_only=False), kind="stable"))
+        return values[take(lengths, order)], lengths[order]
 
     return ids
 
 
-def encode_words(texts: pa.Array, ids: Callable[[str], tuple[int, ...]], end_id: int) -> pa.ListArray:
+def encode_words(texts: pa.Array, ids: Callable[[pa.StringArray], tuple[np.ndarray, np.ndarray]], end_id: int) -> pa.ListArray:
     """Ids of every text, followed by ``end_id``."""
     words = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
     distinct = words.flatten().dictionary_encode()
-    values, lengths = flat([ids(word) for word in distinct.dictionary.to_pylist()], np.int32)
+    values, lengths = ids(distinct.dictionary)
     codes = distinct.indices.to_numpy()
     ends = np.concatenate([[0], np.cumsum(lengths[codes])])[np.concatenate([[0], np.cumsum(words.value_lengths())])]
     closed = np.insert(values[take(lengths, codes)], ends[1:], end_id)

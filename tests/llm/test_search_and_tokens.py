@@ -10,6 +10,7 @@ from collections import Counter
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -166,3 +167,15 @@ def test_token_files_hold_the_ids_of_whole_texts(spark, tmp_path):
     assert [r["start"] for r in rows] == [0, *accumulate(r["n_tokens"] for r in rows)][:-1]
     token_files.write_tokens(docs.limit(0), "doc", "text", tokenizer, 1, f"{tmp_path}/none")
     assert token_files.read_tokens(spark, f"{tmp_path}/none").count() == 0
+
+
+@needs_tokenizers
+def test_words_keep_their_ids_when_encoded_together(spark):
+    content = reports.vocabulary(spark, "word_bpe_49k.json").value
+    whole = Tokenizer.from_str(content.decode())
+    # Words made up here, with every visible Latin character next to others.
+    words = ["", "It's", "<|endoftext|>x", "漢字12", "a\tb", "e\u0301", *(f"A{chr(c)}b{chr(c)}" for c in range(33, 0x180))]
+    ids, sizes = token_files.word_encoder(content)(pa.array(words))
+    expected = [whole.encode(word, add_special_tokens=False).ids for word in words]
+    assert sizes.tolist() == [len(own) for own in expected]
+    assert ids.tolist() == [i for own in expected for i in own]
