@@ -21,9 +21,12 @@ import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +43,8 @@ except (ImportError, AttributeError):
 
 # A forest is fitted and saved in so many parts of equal size.
 FOREST_PARTS = 5
+# Parts fitted at the same time.
+PARTS_AT_ONCE = 2
 # Rows, chosen by hash, whose values place the cuts between bins. All rows count in the splits.
 CUT_ROWS = 100_000
 # Chances that a row is drawn at most 0, 1, 2... times when n of n rows are drawn with replacement.
@@ -81,6 +86,16 @@ def bins_of(cells: np.ndarray, cuts: list[list[float]]) -> np.ndarray:
     return np.stack([cells // base**i % base for i in reversed(range(len(cuts)))], axis=1).astype(np.int16)
 
 
+def stable_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts non-negative integers, equal ones as they stand, and the sorted integers.
+
+    Sorting numbers that hold both key and place is several times faster than sorting places by key.
+    """
+    shift = max(1, len(keys)).bit_length()
+    both = np.sort(keys.astype(np.int64) << shift | np.arange(len(keys)))
+    return both & ((1 << shift) - 1), both >> shift
+
+
 def grow_tree(bins: np.ndarray, rows: np.ndarray, labels: np.ndarray, max_depth: int) -> dict[str, np.ndarray]:
     """Grow one tree on cells with their bins, number of rows and sum of labels, a whole level at a time.
 
@@ -88,15 +103,13 @@ def grow_tree(bins: np.ndarray, rows: np.ndarray, labels: np.ndarray, max_depth:
     """
     levels = []
     node = np.zeros(len(rows), dtype=np.int64)  # within the level; cells are kept in order of their nodes
-    first = 0
+    first, base = 0, int(bins.max()) + 1
     for depth in range(max_depth + 1):
         starts = np.flatnonzero(np.diff(node, prepend=-1))
         n, total = np.add.reduceat(rows, starts), np.add.reduceat(labels, starts)
         best, feature, last = np.zeros(len(n)), np.full(len(n), -1, np.int8), np.zeros(len(n), np.int16)
         for f in range(bins.shape[1] if depth < max_depth else 0):
-            key = node * (int(bins.max()) + 1) + bins[:, f]
-            order = np.argsort(key, kind="stable")
-            key = key[order]
+            order, key = stable_order(node * base + bins[:, f])
             # A cut may follow the last cell of a bin, if the node has further bins.
             at = np.flatnonzero((key[1:] != key[:-1]) & (node[1:] == node[:-1]))
             if len(at) == 0:
@@ -123,8 +136,8 @@ def grow_tree(bins: np.ndarray, rows: np.ndarray, labels: np.ndarray, max_depth:
             break
         parent = node[going]
         child = left[parent] - first + (bins[going, feature[parent]] > last[parent])
-        order = np.argsort(child, kind="stable")
-        node, going = child[order], going[order]
+        order, node = stable_order(child)
+        going = going[order]
         bins, rows, labels = bins[going], rows[going], labels[going]
     return dict(zip(("feature", "bin", "left", "value"), map(np.concatenate, zip(*levels))))
 
@@ -211,8 +224,7 @@ def fit(
         tree = grow_tree(bins, cells["n"].to_numpy(), cells["total"].to_numpy(), max_depth)
         return pd.DataFrame({"tree": [cells["tree"].iloc[0]], **{name: [nodes] for name, nodes in tree.items()}})
 
-    forest = Forest(scratch_dir(spark, "forest"), tuple(features))
-    for i, folder in enumerate(forest.parts):
+    def grow_part(i: int) -> None:
         numbers = F.array(*map(F.lit, range(trees * i // FOREST_PARTS, trees * (i + 1) // FOREST_PARTS))).cast("array<int>")
         cells = (
             coded.withColumn("tree", F.explode(numbers))
@@ -224,8 +236,14 @@ def fit(
         )
         # Several times as many tasks as trees, so that few trees share one.
         spread = cells.repartition(4 * max(1, trees // FOREST_PARTS), "tree")
-        spread.groupBy("tree").applyInPandas(grow, TREE).write.parquet(folder)
-    shape = spark.createDataFrame([(cuts, unit, trees)], SHAPE)
+        spread.groupBy("tree").applyInPandas(grow, TREE).write.parquet(forest.parts[i])
+
+    forest = Forest(scratch_dir(spark, "forest"), tuple(features))
+    # The next part counts its cells while the last trees of a part still grow.
+    with ThreadPool(PARTS_AT_ONCE) as pool:
+        pool.map(inheritable_thread_target(spark)(grow_part), range(FOREST_PARTS), chunksize=1)
+    lists = pa.array([cuts], pa.list_(pa.list_(pa.float64())))
+    shape = spark.createDataFrame(pa.table({"cuts": lists, "unit": [unit], "trees": pa.array([trees], pa.int32())}), SHAPE)
     shape.coalesce(1).write.parquet(f"{forest.folder}/shape")
     return forest
 

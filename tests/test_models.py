@@ -101,6 +101,12 @@ def test_forest_beats_the_mean_and_stays_in_label_range(spark):
     assert test.abs_error.mean() < mean_mae
 
 
+def test_equal_keys_keep_their_order():
+    keys = np.random.default_rng(5).integers(0, 50, 4000)
+    order, ordered = flow_forest.stable_order(keys)
+    assert (order == np.argsort(keys, kind="stable")).all() and (ordered == keys[order]).all()
+
+
 def test_a_tree_on_all_cells_fits_every_cell():
     rng = np.random.default_rng(1)
     bins = rng.permutation(np.stack(np.meshgrid(*[range(6)] * 3), -1).reshape(-1, 3)).astype(np.int16)
