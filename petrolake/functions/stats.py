@@ -28,15 +28,19 @@ def attach(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.withColumns({c: packed[c] for c in one_row.columns})
 
 
+def measure_values(rows: DataFrame, measures: dict[str, Column], by: Sequence[str] = ()) -> DataFrame:
+    """All values as rows of their own: (``by``, measure, value), without NULLs."""
+    pairs = F.array(*[F.struct(F.lit(m).alias("measure"), x.cast("double").alias("value")) for m, x in measures.items()])
+    return rows.select(*by, F.inline(pairs)).filter("value IS NOT NULL")
+
+
 def value_counts(rows: DataFrame, measures: dict[str, Column], by: Sequence[str] = ()) -> DataFrame:
     """How often each value occurs: (``by``, measure, value, times), without NULLs.
 
     Equal values are counted where they lie before anything is shuffled, so
     what follows works on the distinct values, not on the rows.
     """
-    pairs = F.array(*[F.struct(F.lit(m).alias("measure"), x.cast("double").alias("value")) for m, x in measures.items()])
-    pairs = rows.select(*by, F.inline(pairs)).filter("value IS NOT NULL")
-    return pairs.groupBy(*by, "measure", "value").agg(F.count(F.lit(1)).alias("times"))
+    return measure_values(rows, measures, by).groupBy(*by, "measure", "value").agg(F.count(F.lit(1)).alias("times"))
 
 
 def quantiles(counts: DataFrame, measures: Sequence[str], ps: Sequence[float], by: Sequence[str] = ()) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petrolake.functions.exprs import mean_of, varies
-from petrolake.functions.stats import attach, exact_quantiles, value_at_rank
+from petrolake.functions.stats import attach, measure_values, spread_quantiles, value_at_rank
 from petrolake.operators import flow_forest
 from petrolake.operators.flow_forest import Forest
 from petrolake.schemas import FLOW_FEATURES, FLOW_LABEL
@@ -138,8 +138,9 @@ def assign_split(features: DataFrame, test_fraction: float = 0.25, seed: int = 4
 
 
 def feature_medians(features: DataFrame) -> dict[str, float | None]:
-    """Exact median of each feature over all rows (distributed selection)."""
-    return exact_quantiles(features, FEATURES, 0.5)
+    """Exact median of each feature over all rows (distributed selection, for all features at once)."""
+    values = measure_values(features, {f: F.col(f) for f in FEATURES})
+    return spread_quantiles(values.withColumn("times", F.lit(1)), FEATURES, 0.5)
 
 
 def impute(df: DataFrame, medians: dict[str, float | None]) -> DataFrame:

@@ -101,6 +101,21 @@ def test_forest_beats_the_mean_and_stays_in_label_range(spark):
     assert test.abs_error.mean() < mean_mae
 
 
+def test_medians_of_all_features_are_found_together(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(20_001, 2)).tolist()
+    rows = spark.createDataFrame([(a, b, None, i % 5) for i, (a, b) in enumerate(x)], "a double, b double, c double, d long")
+    features = rows.toDF(*fm.FEATURES).localCheckpoint()
+    context = spark.sparkContext
+    context.setJobGroup("medians", "medians of all features")
+    medians = fm.feature_medians(features)
+    jobs = context.statusTracker().getJobIdsForGroup("medians")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert [medians[f] for f in fm.FEATURES] == [*np.median(x, axis=0), None, 2.0]
+    # A few passes over the rows in all, not a few for every feature.
+    assert len(jobs) <= 12
+
+
 def test_equal_keys_keep_their_order():
     keys = np.random.default_rng(5).integers(0, 50, 4000)
     order, ordered = flow_forest.stable_order(keys)
