@@ -156,25 +156,22 @@ def pack_forest(nodes: pd.DataFrame) -> dict[str, np.ndarray]:
 
 def path_lengths(x: np.ndarray, forest: dict[str, np.ndarray]) -> np.ndarray:
     """Mean path length h over all trees for each row of ``x``."""
-    n = len(x)
-    rows = np.arange(n)
+    n, width = x.shape
+    values, first = np.ascontiguousarray(x).ravel(), np.arange(n) * width
     total = np.zeros(n)
-    leaf_c = average_path_length(forest["size"].astype(float))
-    n_trees = forest["feature"].shape[0]
-    for t in range(n_trees):
-        feat, thr = forest["feature"][t], forest["threshold"][t]
-        left, right = forest["left"][t], forest["right"][t]
+    leaf = forest["feature"] < 0
+    feature = np.where(leaf, 0, forest["feature"]).astype(np.int64)
+    # The right and the left child of every node in turn; a leaf leads to itself.
+    own = np.arange(leaf.shape[1])
+    child = np.stack([np.where(leaf, own, forest["right"]), np.where(leaf, own, forest["left"])], axis=2).astype(np.int64)
+    length = forest["depth"] + average_path_length(forest["size"].astype(float))
+    for t in range(len(leaf)):
         node = np.zeros(n, dtype=np.int64)
-        while True:
-            f = feat[node]
-            internal = f >= 0
-            if not internal.any():
-                break
-            value = x[rows, np.where(internal, f, 0)]
-            nxt = np.where(value < thr[node], left[node], right[node])
-            node = np.where(internal, nxt, node)
-        total += forest["depth"][t][node] + leaf_c[t][node]
-    return total / n_trees
+        for _ in range(forest["depth"][t].max()):
+            less = values.take(first + feature[t].take(node)) < forest["threshold"][t].take(node)
+            node = child[t].ravel().take(2 * node + less)
+        total += length[t].take(node)
+    return total / len(leaf)
 
 
 def fit_forest(
@@ -204,12 +201,9 @@ def fit_forest(
         return F.xxhash64(F.lit(seed), tree, F.col(key))
 
     def candidates(limit: float) -> DataFrame:
-        admitted = F.filter(
-            F.sequence(F.lit(0), F.lit(trees - 1)),
-            lambda t: tree_hash(t).cast("double") / F.lit(2.0**64) + F.lit(0.5) <= F.lit(limit),
-        )
-        rows = df.select(key, *features, F.explode(admitted).alias("tree"))
-        return rows.withColumn("_h", tree_hash(F.col("tree")))
+        numbers = F.array(*map(F.lit, range(trees)))
+        rows = df.select(key, *features, F.explode(numbers).alias("tree")).withColumn("_h", tree_hash(F.col("tree")))
+        return rows.filter(F.col("_h").cast("double") / F.lit(2.0**64) + F.lit(0.5) <= F.lit(limit))
 
     limit = min(1.0, 4.0 * psi / n)
     cand = materialize(candidates(limit), "iforest-candidates")

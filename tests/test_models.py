@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from petrolake.operators import flow_forest, reliability
 from petrolake.operators import flow_model as fm
-from petrolake.operators.iforest import average_path_length, isolation_forest_flags
+from petrolake.operators.iforest import average_path_length, grow_tree, isolation_forest_flags, pack_forest, path_lengths
 
 
 def _points(spark, n=1500, planted=15, seed=7):
@@ -29,6 +29,23 @@ def test_average_path_length():
     assert c256 == pytest.approx(2 * (math.log(255) + 0.5772156649015329) - 2 * 255 / 256)
 
 
+def test_path_lengths_follow_every_tree_to_its_leaf():
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(300, 3))
+    trees = [grow_tree(x[rng.permutation(300)[:size]], rng, 5) for size in (32, 20, 1)]
+    x[0, 1], x[1] = math.nan, math.inf
+
+    def walk(row, tree, node=0):
+        if tree["feature"][node] < 0:
+            return tree["depth"][node] + average_path_length(np.array([float(tree["size"][node])]))[0]
+        less = row[tree["feature"][node]] < tree["threshold"][node]
+        return walk(row, tree, tree["left" if less else "right"][node])
+
+    nodes = [pd.DataFrame({"tree": i, "node": range(len(t["feature"])), **t}) for i, t in enumerate(trees)]
+    expected = [sum(walk(row, tree) for tree in trees) / 3 for row in x]
+    assert path_lengths(x, pack_forest(pd.concat(nodes))) == pytest.approx(expected, abs=1e-12)
+
+
 def test_isolation_forest_flags_planted_outliers_repeatably(spark):
     df = _points(spark)
     flags = isolation_forest_flags(df, ["a", "b", "c"]).orderBy("record_id").collect()
