@@ -75,6 +75,7 @@ def encode_long(
     finish: Callable[[DataFrame, DataFrame], DataFrame],
     block: int = BLOCK_CHARS,
     overlap: int = OVERLAP_CHARS,
+    places: bool = False,
 ) -> DataFrame:
     """Encode the column ``text`` of long texts chunk by chunk.
 
@@ -82,11 +83,15 @@ def encode_long(
     the chunks with the stitched cuts and returns one row per key. Texts whose
     neighbours do not align are tried again with blocks and overlaps four
     times as long, until a text fits in one block, which needs no cut.
+
+    The cuts come without the places proposed, unless ``finish`` needs those
+    (``places``): so small a table can be joined without moving the chunks.
     """
     done = None
     while True:
         pieces = materialize(chunks(texts, block, overlap), "chunks")
-        stitched = materialize(stitch(propose(pieces, overlap)), "cuts")
+        stitched = stitch(propose(pieces, overlap))
+        stitched = materialize(stitched if places else stitched.drop("head", "tail"), "cuts")
         result = finish(pieces, stitched.filter("aligned"))
         done = result if done is None else done.unionByName(result)
         open_keys = stitched.filter("not aligned").select("key").distinct()

@@ -128,7 +128,7 @@ def count_tokens(
         return cuts.groupBy("key").agg(F.sum(until - since).alias("n_tokens"))
 
     counted = overlap.encode_long(
-        long.select(F.col(text_col).alias("text")), lambda p, s: _offsets(p, s, model), finish, block, shared
+        long.select(F.col(text_col).alias("text")), lambda p, s: _offsets(p, s, model), finish, block, shared, places=True
     )
     joined = long.join(counted, overlap.text_key(long[text_col]) == counted["key"])
     long = joined.select(*[long[c] for c in docs.columns], counted["n_tokens"])

@@ -18,6 +18,7 @@ from petrolake.llm import (
     fingerprints,
     line_quality,
     line_templates,
+    overlap,
     piece_counts,
     reports,
     source_mix,
@@ -273,3 +274,17 @@ def test_long_texts_do_not_move_to_their_ids(spark):
     # A join on a digest of the text would carry the text itself through the shuffle.
     assert joins and not any("md5" in join for join in joins)
     assert encoded.columns == ["id", "token_ids"] and encoded.count() == 2
+
+
+def test_cuts_of_long_texts_are_small(spark):
+    def propose(pieces, shared):
+        place = F.col("at") + 2
+        # Neighbours agree on the place two characters after the start of the later one.
+        return pieces.select("key", "part", "at", "last", F.array(place).alias("head"), F.array(place + 10).alias("tail"))
+
+    def finish(pieces, cuts):
+        assert "head" not in cuts.columns and "tail" not in cuts.columns
+        return cuts.groupBy("key").agg(F.max("cut_to").alias("end"))
+
+    texts = spark.createDataFrame([("0123456789" * 3,)], "text string")
+    assert [r["end"] for r in overlap.encode_long(texts, propose, finish, 10, 4).collect()] == [22]
