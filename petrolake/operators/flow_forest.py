@@ -5,8 +5,8 @@ of them. Rows with the same bins, a cell, therefore always end up in the same
 leaf, and a tree needs no more of them than their number and the sum of their
 labels. There are at most bins^features cells however large the table is
 (about a million for four features), so the rows are summed up per tree and
-cell by Spark, and each tree is then grown from its cells in a task of its
-own, to full depth. Scoring works the same way: the trees are applied to the
+cell where they lie, and each tree is then grown from its cells in one task,
+to full depth. Scoring works the same way: the trees are applied to the
 cells that occur, and every row looks up its cell.
 
 Labels are summed as integers, so a fit gives the same trees whatever the
@@ -16,21 +16,19 @@ order of the rows.
 from __future__ import annotations
 
 import math
-import operator
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from multiprocessing.pool import ThreadPool
+from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petrolake.session import materialize, scratch_dir
+from petrolake.session import at_once, materialize, scratch_dir
 
 try:
     from pyspark import cloudpickle
@@ -43,8 +41,9 @@ except (ImportError, AttributeError):
 
 # A forest is fitted and saved in so many parts of equal size.
 FOREST_PARTS = 5
-# Parts fitted at the same time.
-PARTS_AT_ONCE = 2
+# Rows, and sums of cells, that a task adds up at once.
+ROWS_AT_ONCE = 100_000
+SUMS_AT_ONCE = 2_000_000
 # Rows, chosen by hash, whose values place the cuts between bins. All rows count in the splits.
 CUT_ROWS = 100_000
 # Chances that a row is drawn at most 0, 1, 2... times when n of n rows are drawn with replacement.
@@ -65,15 +64,16 @@ def cut_points(values: np.ndarray, bins: int) -> list[float]:
     return np.unique(np.quantile(values, np.arange(1, bins) / bins, method="lower")).tolist()
 
 
-def cell_of(features: list[str], cuts: list[list[float]]) -> Column:
-    """The number of a row's cell; its digits to the base ``cells_base(cuts)`` are the bins."""
+def cell_numbers(values: Sequence[np.ndarray], cuts: list[list[float]]) -> np.ndarray:
+    """The cells of rows given by feature; their digits to the base ``cells_base(cuts)`` are the bins."""
+    # A missing value (NaN) is larger than every cut.
+    bins = [np.searchsorted(np.array(points, dtype=float), x) for points, x in zip(cuts, values)]
+    return reduce(lambda cell, b: cell * cells_base(cuts) + b, bins).astype(np.int64)
 
-    def bin_of(feature: str, points: list[float]) -> Column:
-        x = F.coalesce(F.col(feature), F.lit(-math.inf))
-        return reduce(operator.add, [(x > F.lit(p)).cast("int") for p in points], F.lit(0))
 
-    base = cells_base(cuts)
-    return reduce(lambda cell, b: cell * base + b, map(bin_of, features, cuts)).cast("long")
+def filled(feature: str) -> Column:
+    """The feature as a double, NULL below all other values."""
+    return F.coalesce(F.col(feature).cast("double"), F.lit(-math.inf)).alias(feature)
 
 
 def cells_base(cuts: list[list[float]]) -> int:
@@ -96,6 +96,57 @@ def stable_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return both & ((1 << shift) - 1), both >> shift
 
 
+def add_up_cells(cells: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    """The distinct cells in ascending order, and the sums of their values."""
+    order, cells = stable_order(cells)
+    starts = np.flatnonzero(np.diff(cells, prepend=-1))
+    return [cells[starts], *(np.add.reduceat(v[order], starts) for v in values)]
+
+
+def draw_rows(
+    batches: Iterator[pa.RecordBatch], trees: list[int], limits: np.ndarray, cuts: list[list[float]]
+) -> Iterator[pa.RecordBatch]:
+    """Sums per tree and cell of the rows that each tree draws: as often as limits lie below the row's hash."""
+
+    def sums(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(held).combine_chunks()
+        order, cells = stable_order(cell_numbers([column.to_numpy() for column in rows.columns[2:]], cuts))
+        starts = np.flatnonzero(np.diff(cells, prepend=-1))
+        labels = rows["label"].to_numpy()[order]
+        hashes = pa.concat_arrays(rows["draws"].chunks).flatten().to_numpy().reshape(len(cells), len(trees))
+        for tree, of_tree in zip(trees, hashes.T):
+            times = np.searchsorted(limits, of_tree[order])
+            n = np.add.reduceat(times, starts)
+            drawn = n > 0
+            total = np.add.reduceat(times * labels, starts)[drawn]
+            columns = [np.full(len(total), tree, np.int32), cells[starts][drawn], n[drawn], total]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["tree", "cell", "n", "total"])
+
+    held, size = [], 0
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+            size += batch.num_rows
+        if size >= ROWS_AT_ONCE:
+            yield from sums(held)
+            held, size = [], 0
+    if held:
+        yield from sums(held)
+
+
+def joined_cells(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
+    """Cells, number of rows and sum of labels of one tree, from its sums in several places."""
+    held, size, most = [], 0, SUMS_AT_ONCE
+    for batch in batches:
+        held.append([column.to_numpy() for column in batch.columns])
+        size += batch.num_rows
+        if size >= most:
+            held = [add_up_cells(*map(np.concatenate, zip(*held)))]
+            size = len(held[0][0])
+            most = SUMS_AT_ONCE + 2 * size
+    return add_up_cells(*map(np.concatenate, zip(*held)))
+
+
 def grow_tree(bins: np.ndarray, rows: np.ndarray, labels: np.ndarray, max_depth: int) -> dict[str, np.ndarray]:
     """Grow one tree on cells with their bins, number of rows and sum of labels, a whole level at a time.
 
@@ -167,10 +218,10 @@ class Forest:
 
     def save(self, folder: str, spark: SparkSession) -> None:
         """Save a copy, replacing an earlier forest."""
-        copy = Forest(folder, self.features)
-        for part, target in zip(self.parts, copy.parts):
-            spark.read.schema(TREE).parquet(part).write.mode("overwrite").parquet(target)
-        spark.read.schema(SHAPE).parquet(f"{self.folder}/shape").write.mode("overwrite").parquet(f"{folder}/shape")
+        def copy(name: str, schema: str) -> None:
+            spark.read.schema(schema).parquet(f"{self.folder}/{name}").write.mode("overwrite").parquet(f"{folder}/{name}")
+
+        at_once(spark, partial(copy, "shape", SHAPE), *[partial(copy, f"part-{i}", TREE) for i in range(FOREST_PARTS)])
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, the mean over all trees. An incomplete forest is an error."""
@@ -180,7 +231,12 @@ class Forest:
         if shape is None or trees.count() != shape["trees"]:
             raise ValueError(f"the forest in {self.folder} is incomplete")
         cuts = shape["cuts"]
-        rows = rows.withColumn("_cell", cell_of(list(self.features), cuts))
+
+        @F.pandas_udf("long")
+        def cell(*values: pd.Series) -> pd.Series:
+            return pd.Series(cell_numbers([x.to_numpy(dtype=float) for x in values], cuts))
+
+        rows = rows.withColumn("_cell", cell(*map(filled, self.features)))
         # Bounded by the number of bins, not by the rows.
         cells = spark.sparkContext.broadcast(rows.select("_cell").distinct().toPandas()["_cell"].to_numpy(np.int64))
 
@@ -215,33 +271,30 @@ def fit(
     cuts = [cut_points(sample[f].to_numpy(dtype=float), max_bins) for f in features]
     # Labels become multiples of a power of ten, as fine as their sums allow in 64 bits.
     unit = 10.0 ** min(9, math.floor(math.log10(2.0**61 / (max(size["most"], 1.0) * size["n"]))))
-    coded = rows.select("_row", cell_of(features, cuts).alias("cell"), F.round(F.col("_label") * unit).cast("long").alias("label"))
-    drawn = reduce(operator.add, [(F.col("_draw") > F.lit(_hash_at(p))).cast("long") for p in DRAWS])
-
-    def grow(cells: pd.DataFrame) -> pd.DataFrame:
-        cells = cells.sort_values("cell")
-        bins = bins_of(cells["cell"].to_numpy(), cuts)
-        tree = grow_tree(bins, cells["n"].to_numpy(), cells["total"].to_numpy(), max_depth)
-        return pd.DataFrame({"tree": [cells["tree"].iloc[0]], **{name: [nodes] for name, nodes in tree.items()}})
+    label_sum = F.round(F.col("_label") * unit).cast("long")
+    limits = np.array([_hash_at(p) for p in DRAWS])
+
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has the sums of one tree.
+        first = next((batch for batch in batches if batch.num_rows), None)
+        if first is None:
+            return
+        cells, n, total = joined_cells(batch.select(["cell", "n", "total"]) for batch in chain([first], batches))
+        nodes = grow_tree(bins_of(cells, cuts), n, total, max_depth)
+        lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x)) for x in nodes.values()]
+        yield pa.RecordBatch.from_arrays([first["tree"][:1], *lists], names=["tree", *nodes])
 
     def grow_part(i: int) -> None:
-        numbers = F.array(*map(F.lit, range(trees * i // FOREST_PARTS, trees * (i + 1) // FOREST_PARTS))).cast("array<int>")
-        cells = (
-            coded.withColumn("tree", F.explode(numbers))
-            .withColumn("_draw", F.xxhash64("_row", "tree"))
-            .withColumn("n", drawn)
-            .filter("n > 0")
-            .groupBy("tree", "cell")
-            .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("label")).alias("total"))
+        numbers = list(range(trees * i // FOREST_PARTS, trees * (i + 1) // FOREST_PARTS))
+        hashes = F.array(*[F.xxhash64("_row", F.lit(t)) for t in numbers]).cast("array<long>")
+        drawn = rows.select(label_sum.alias("label"), hashes.alias("draws"), *map(filled, features)).mapInArrow(
+            lambda batches: draw_rows(batches, numbers, limits, cuts), "tree int, cell long, n long, total long"
         )
-        # Several times as many tasks as trees, so that few trees share one.
-        spread = cells.repartition(4 * max(1, trees // FOREST_PARTS), "tree")
-        spread.groupBy("tree").applyInPandas(grow, TREE).write.parquet(forest.parts[i])
+        by_tree = drawn.repartitionById(max(1, len(numbers)), "tree")
+        by_tree.mapInArrow(grow, TREE).write.parquet(forest.parts[i])
 
     forest = Forest(scratch_dir(spark, "forest"), tuple(features))
-    # The next part counts its cells while the last trees of a part still grow.
-    with ThreadPool(PARTS_AT_ONCE) as pool:
-        pool.map(inheritable_thread_target(spark)(grow_part), range(FOREST_PARTS), chunksize=1)
+    at_once(spark, *[partial(grow_part, i) for i in range(FOREST_PARTS)])
     lists = pa.array([cuts], pa.list_(pa.list_(pa.float64())))
     shape = spark.createDataFrame(pa.table({"cuts": lists, "unit": [unit], "trees": pa.array([trees], pa.int32())}), SHAPE)
     shape.coalesce(1).write.parquet(f"{forest.folder}/shape")

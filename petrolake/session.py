@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: AQE for runtime re-planning (partition
@@ -109,6 +112,16 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def at_once(spark: SparkSession, *steps: Callable) -> list:
+    """Run independent steps at the same time and return their results in order.
+
+    Short jobs leave most cores idle while they are planned and while their last tasks run.
+    """
+    steps = [inheritable_thread_target(spark)(step) for step in steps]
+    with ThreadPool(len(steps)) as pool:
+        return pool.map(lambda step: step(), steps, chunksize=1)
+
+
 LAKE_ROOT_CONF = "petrolake.lake.root"
 
 

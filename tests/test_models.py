@@ -7,6 +7,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -139,6 +140,24 @@ def test_equal_keys_keep_their_order():
     assert (order == np.argsort(keys, kind="stable")).all() and (ordered == keys[order]).all()
 
 
+def test_rows_are_summed_by_cell_before_they_leave_a_task():
+    cuts = [[1.5], [0.5, 2.5]]
+    columns = {
+        "label": pa.array([10, 20, 30, 40]),
+        # Per row, one hash for each of two trees.
+        "draws": pa.array([[5, 0], [15, 15], [25, 0], [0, 5]]),
+        "a": pa.array([1.0, 1.0, 2.0, -np.inf]),
+        "b": pa.array([0.0, 0.0, 3.0, np.nan]),
+    }
+    rows = pa.RecordBatch.from_pydict(columns)
+    sums = flow_forest.draw_rows(iter([rows[:3], rows[3:]]), [7, 8], np.array([1, 11, 21]), cuts)
+    assert [row for batch in sums for row in zip(*batch.to_pydict().values())] == [
+        (7, 0, 3, 10 + 2 * 20), (7, 5, 3, 3 * 30), (8, 0, 2, 2 * 20), (8, 2, 1, 40)
+    ]
+    held = [pa.RecordBatch.from_pydict({"cell": [c, 4], "n": [1, 2], "total": [5, c]}) for c in (9, 4)]
+    assert [x.tolist() for x in flow_forest.joined_cells(iter(held))] == [[4, 9], [5, 1], [18, 5]]
+
+
 def test_a_tree_on_all_cells_fits_every_cell():
     rng = np.random.default_rng(1)
     bins = rng.permutation(np.stack(np.meshgrid(*[range(6)] * 3), -1).reshape(-1, 3)).astype(np.int16)
