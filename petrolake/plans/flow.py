@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petrolake.operators import flow_model as fm
-from petrolake.session import materialize
+from petrolake.session import at_once, materialize
 from petrolake.sources.tables import read_table
 
 
@@ -57,9 +57,9 @@ class FlowRun:
         scoring the test set again.
         """
         if self._comparison is None:
-            parts = [fm.test_metrics(self.scored(n), n) for n in (fm.LINEAR, fm.FOREST)]
-            chosen = fm.choose(parts[0].unionByName(parts[1]))
             spark = self.features.sparkSession
+            linear, forest = at_once(spark, lambda: self.scored(fm.LINEAR), lambda: self.scored(fm.FOREST))
+            chosen = fm.choose(fm.test_metrics(linear, fm.LINEAR).unionByName(fm.test_metrics(forest, fm.FOREST)))
             self._comparison = spark.createDataFrame(chosen.collect(), chosen.schema)
         return self._comparison
 
@@ -70,15 +70,14 @@ class FlowRun:
 
 def prepare(spark: SparkSession, source_dir: str, models=(fm.LINEAR, fm.FOREST)) -> FlowRun:
     features = materialize(build_features(spark, source_dir), "flow-features")
-    split = materialize(fm.assign_split(features), "flow-split")
-    medians = fm.feature_medians(features)
+    split, medians = at_once(
+        spark, lambda: materialize(fm.assign_split(features), "flow-split"), lambda: fm.feature_medians(features)
+    )
     imputed = fm.impute(split, medians)
     run = FlowRun(features, split, medians, imputed)
     train = fm.training_rows(imputed)
-    if fm.LINEAR in models:
-        run.models[fm.LINEAR] = fm.fit_linear(train)
-    if fm.FOREST in models:
-        run.models[fm.FOREST] = fm.fit_forest(train)
+    fits = {fm.LINEAR: lambda: fm.fit_linear(train), fm.FOREST: lambda: fm.fit_forest(train)}
+    run.models.update(zip(models, at_once(spark, *[fits[name] for name in models]) if models else []))
     return run
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,3 +59,10 @@ def test_rescore_with_an_incomplete_model_fails(spark, sf001, run, tmp_dir):
     os.rename(f"{tmp_dir}/{fm.FOREST}/part-3", f"{tmp_dir}/part-3")
     with pytest.raises(Exception, match="part-3"):
         flow.rescore(spark, sf001, tmp_dir)
+
+
+def test_both_models_are_fitted_at_the_same_time(spark, sf001, monkeypatch):
+    both = threading.Barrier(2, timeout=60)
+    monkeypatch.setattr(fm, "fit_linear", lambda train: both.wait() >= 0 and "linear")
+    monkeypatch.setattr(fm, "fit_forest", lambda train: both.wait() >= 0 and "forest")
+    assert flow.prepare(spark, sf001).models == {fm.LINEAR: "linear", fm.FOREST: "forest"}
