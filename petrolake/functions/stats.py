@@ -67,10 +67,11 @@ def spread_quantiles(
     """
     spans = counts.groupBy("measure").agg(*_span()).collect()
     at = {r["measure"]: p * (r["n"] - 1) for r in spans}
-    lower = _values_at(counts, spans, {m: int(x) for m, x in at.items()}, buckets, most)
-    upper = _values_at(counts, spans, {m: math.ceil(x) for m, x in at.items()}, buckets, most)
+    ranks = [(m, rank) for m, x in at.items() for rank in (int(x), math.ceil(x))]
+    values = _values_at(counts, spans, ranks, buckets, most)
     shares = {m: x - int(x) for m, x in at.items()}
-    return {m: (1 - shares[m]) * lower[m] + shares[m] * upper[m] if m in at else None for m in measures}
+    around = dict(zip(at, zip(values[::2], values[1::2])))
+    return {m: (1 - shares[m]) * around[m][0] + shares[m] * around[m][1] if m in at else None for m in measures}
 
 
 def _span() -> list[Column]:
@@ -78,29 +79,36 @@ def _span() -> list[Column]:
     return [F.sum("times").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"), F.count("value").alias("held")]
 
 
-def _values_at(counts: DataFrame, spans: list[Row], ranks: dict[str, int], buckets: int, most: int) -> dict[str, float]:
-    """The value at a 0-based rank of every measure."""
-    ranks, spans = dict(ranks), {r["measure"]: r for r in spans}
-    while wide := {m: r for m, r in spans.items() if r["lo"] < r["hi"]}:
+def _values_at(counts: DataFrame, spans: list[Row], ranks: list[tuple[str, int]], buckets: int, most: int) -> list[float]:
+    """The values at 0-based ranks of measures, all found in the same passes."""
+    whole = {r["measure"]: r for r in spans}
+    at = [(whole[m], rank) for m, rank in ranks]
+    while wide := {(r["measure"], r["lo"]): r for r, _ in at if r["lo"] < r["hi"]}:
         bucket = F.coalesce(
             *[
                 F.when(
-                    (F.col("measure") == m) & F.col("value").between(r["lo"], r["hi"]),
-                    F.floor((F.col("value") - r["lo"]) / (r["hi"] - r["lo"]) * buckets) if r["held"] > most else F.col("value"),
-                ).cast("double")
-                for m, r in wide.items()
+                    (F.col("measure") == m) & F.col("value").between(lo, r["hi"]),
+                    F.struct(
+                        F.lit(lo).alias("span"),
+                        (F.floor((F.col("value") - lo) / (r["hi"] - lo) * buckets) if r["held"] > most else F.col("value"))
+                        .cast("double")
+                        .alias("number"),
+                    ),
+                )
+                for (m, lo), r in wide.items()
             ]
         )
         parts = counts.withColumn("_bucket", bucket).filter("_bucket IS NOT NULL").groupBy("measure", "_bucket").agg(*_span())
-        found = set()
+        parts_of = {key: [] for key in wide}
         for r in sorted(parts.collect(), key=lambda r: r["lo"]):
-            m = r["measure"]
-            if m not in found and ranks[m] < r["n"]:
-                spans[m] = r
-                found.add(m)
-            elif m not in found:
-                ranks[m] -= r["n"]
-    return {m: r["lo"] for m, r in spans.items()}
+            parts_of[r["measure"], r["_bucket"]["span"]].append(r)
+        for i, (span, rank) in enumerate(at):
+            for r in parts_of.get((span["measure"], span["lo"]), []):
+                if rank < r["n"]:
+                    at[i] = (r, rank)
+                    break
+                rank -= r["n"]
+    return [r["lo"] for r, _ in at]
 
 
 def value_at_rank(

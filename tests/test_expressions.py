@@ -157,3 +157,15 @@ def test_quantiles_are_found_in_narrowing_ranges(spark):
         got = spread_quantiles(counts, df.columns, p, buckets=8, most=20)
         assert got["a"] == pytest.approx(np.quantile(a, p)) and got["b"] == pytest.approx(np.quantile(-a, p))
         assert got["none"] is None
+
+
+def test_both_values_around_a_quantile_are_found_in_the_same_passes(spark):
+    counts = spark.range(1000).selectExpr("'x' AS measure", "double(id * id) AS value", "1L AS times").localCheckpoint()
+    context = spark.sparkContext
+    context.setJobGroup("quantile", "one quantile")
+    found = spread_quantiles(counts, ["x"], 0.5, buckets=50, most=30)
+    jobs = context.statusTracker().getJobIdsForGroup("quantile")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert found == {"x": (499**2 + 500**2) / 2}
+    # The range, the bucket and the values, each with one shuffle.
+    assert len(jobs) <= 6
