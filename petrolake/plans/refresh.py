@@ -14,13 +14,15 @@ failure at any point converges to the outputs of one clean run.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petrolake.operators import cleaning, logistics, production, reliability
 from petrolake.plans import flow
 from petrolake.schemas import SOURCE_TABLES
-from petrolake.session import flow_model_dir, materialize
+from petrolake.session import at_once, flow_model_dir, materialize
 from petrolake.sources import lake
 from petrolake.sources.tables import read_checked_tables, read_tables
 
@@ -105,10 +107,16 @@ def build_marts(spark: SparkSession, source_dir: str) -> tuple[dict[str, DataFra
     """The nine marts, computed from the source tables."""
     t = read_tables(spark, source_dir, SOURCE_TABLES)
     detail = production.production_detail(t["production"], t["wells"])
-    run = flow.prepare(spark, source_dir)
-    chosen = run.chosen_name()
-    flags = reliability.scored_readings(t["pump_sensors"])
-    risk = materialize(reliability.pump_risk(flags), "pump-risk")
+
+    def flow_run() -> tuple[flow.FlowRun, str]:
+        run = flow.prepare(spark, source_dir)
+        return run, run.chosen_name()
+
+    def pump_flags() -> tuple[DataFrame, DataFrame]:
+        flags = reliability.scored_readings(t["pump_sensors"])
+        return flags, materialize(reliability.pump_risk(flags), "pump-risk")
+
+    (run, chosen), (flags, risk) = at_once(spark, flow_run, pump_flags)
     marts = {
         "mart_production": production.well_kpi(detail),
         "mart_production_daily": production.daily_oil(detail),
@@ -130,11 +138,10 @@ def refresh_marts(spark: SparkSession, source_dir: str, lake_root: str) -> DataF
     _, rows = lake.publish_marts(spark, marts, root)
     # Only marts that are published get their model: after a failure, the old ones stay in use together.
     flow.save_model(run, chosen, flow_model_dir(spark))
-    for name in marts:
-        committed = lake.read_mart(spark, root, name)
-        committed.createOrReplaceTempView(name)
-        if name in MART_FILES:
-            committed.write.mode("overwrite").parquet(f"{lake_root}/files/{name}")
+    committed = {name: lake.read_mart(spark, root, name) for name in marts}
+    for name, mart in committed.items():
+        mart.createOrReplaceTempView(name)
+    at_once(spark, *[partial(lake.write_snapshot, committed[name], f"{lake_root}/files/{name}") for name in MART_FILES])
     return spark.createDataFrame(list(rows.items()), "mart string, rows long")
 
 

@@ -17,12 +17,13 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from petrolake.session import materialize, path_exists
+from petrolake.session import at_once, materialize, path_exists
 
 
 def write_snapshot(df: DataFrame, path: str) -> int:
@@ -120,9 +121,8 @@ def publish_marts(
     nothing is committed and readers keep seeing the previous version.
     """
     version = _new_version()
-    rows: dict[str, int] = {}
-    for name, df in marts.items():
-        rows[name] = write_snapshot(df, f"{root}/_versions/{version}/{name}")
+    staged = [partial(write_snapshot, df, f"{root}/_versions/{version}/{name}") for name, df in marts.items()]
+    rows = dict(zip(marts, at_once(spark, *staged)))
     commit = spark.createDataFrame(
         [(version, name, n) for name, n in rows.items()],
         "version string, mart string, rows long",

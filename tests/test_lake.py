@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import shutil
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,3 +104,9 @@ def test_incremental_export_equals_a_full_one(spark, sf001, tmp_dir):
         assert steps.count() == whole.count() and steps.exceptAll(whole.select(*steps.columns)).isEmpty()
     again = refresh.export_changes(production, telemetry, f"{tmp_dir}/steps")
     assert again.filter("action != 'kept'").isEmpty()
+
+
+def test_marts_are_written_at_the_same_time(spark, tmp_dir, monkeypatch):
+    both = threading.Barrier(2, timeout=60)
+    monkeypatch.setattr(lake, "write_snapshot", lambda df, path: both.wait() >= 0 and df)
+    assert lake.publish_marts(spark, {"a": 3, "b": 5}, tmp_dir)[1] == {"a": 3, "b": 5}
